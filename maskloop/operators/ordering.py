@@ -48,3 +48,32 @@ def with_group_rank(df: DataFrame, group: list[str], order: list[Column | str],
     return (ranked.join(starts, group)
             .withColumn(name, (F.col("_g") - F.col("_start") + 1).cast("long"))
             .drop("_g", "_start"))
+
+
+def exact_percentiles(df: DataFrame, group: list[str], value: str,
+                      quantiles: dict[str, float]) -> DataFrame:
+    """Linear-interpolated exact percentiles of ``value`` per group, without holding a group
+    in one task: rows are ranked inside their group (:func:`with_group_rank`) and only the two
+    rows around each percentile position are kept.  One row per group with one column per
+    entry of ``quantiles``; nulls are ignored.
+    """
+    rows = df.select(*group, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    ranked = with_group_rank(rows, group, ["_v"], "_pos")
+    n = F.col("_group_n")
+    picks = []
+    for name, q in quantiles.items():
+        pos = (n - 1) * F.lit(q)
+        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
+        picks.append((name, lo, hi, pos - F.floor(pos)))
+    keep = F.lit(False)
+    for _, lo, hi, _ in picks:
+        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+    near = ranked.where(keep)
+    aggs = []
+    for name, lo, hi, frac in picks:
+        aggs += [F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when(F.col("_pos") == hi, F.col("_v"))).alias(f"_{name}_hi"),
+                 F.max(frac).alias(f"_{name}_f")]
+    out = near.groupBy(*group).agg(*aggs)
+    return out.select(*group, *[(F.col(f"_{k}_lo") + (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))
+                                 * F.col(f"_{k}_f")).alias(k) for k in quantiles])

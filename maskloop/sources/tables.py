@@ -31,3 +31,16 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def read_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table as a file stream under its declared schema.
+
+    A file source watches a folder, so the table is addressed by a pattern inside its folder;
+    new files written there later arrive as new micro-batches.
+    """
+    folder = folder.rstrip("/")
+    reader = spark.readStream.schema(TABLES[name]).option("basePath", folder)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{folder}/{name}.parque[t]")
