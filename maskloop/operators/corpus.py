@@ -127,13 +127,14 @@ def bbox_stats(parsed: DataFrame) -> DataFrame:
     boxes = F.transform(F.col("_anns"), lambda a: _numbers(
         F.try_variant_get(a, "$.bbox", "array<variant>"), True))
     rows = rows.withColumn("_boxes", F.filter(boxes, lambda b: (F.size(b) == 4)
-                                              & (b[2] > 0) & (b[3] > 0) & ~F.isnan(b[2]) & ~F.isnan(b[3])))
-    ratios = F.transform(F.col("_boxes"), lambda b: F.try_divide(b[2] * b[3], F.col("_W") * F.col("_H")))
+                                              & (F.get(b, 2) > 0) & (F.get(b, 3) > 0)
+                                              & ~F.isnan(F.get(b, 2)) & ~F.isnan(F.get(b, 3))))
+    ratios = F.transform(F.col("_boxes"), lambda b: F.try_divide(F.get(b, 2) * F.get(b, 3), F.col("_W") * F.col("_H")))
     rows = rows.withColumn("_ratios", ratios)
     n = F.size("_boxes")
     total = F.aggregate(F.col("_ratios"), F.lit(0.0), lambda acc, r: acc + r)
-    outside = F.exists(F.col("_boxes"), lambda b: (b[0] + b[2] < 0) | (b[1] + b[3] < 0)
-                       | (b[0] > F.col("_W")) | (b[1] > F.col("_H")))
+    outside = F.exists(F.col("_boxes"), lambda b: (F.get(b, 0) + F.get(b, 2) < 0) | (F.get(b, 1) + F.get(b, 3) < 0)
+                       | (F.get(b, 0) > F.col("_W")) | (F.get(b, 1) > F.col("_H")))
     return rows.select(
         "stem", F.size("_anns").alias("annotation_count"), n.alias("valid_bbox_count"),
         F.when(n > 0, F.array_min("_ratios")).alias("ratio_min"),
@@ -356,7 +357,7 @@ def route_samples(report: DataFrame) -> DataFrame:
     """Target of every file of every sample: accepted files to ``images/`` and
     ``annotations/``; failures to ``quarantine/<first reason>/images|annotations/``; orphans
     straight to ``quarantine/<reason>/``.  One row per (sample, file)."""
-    first = F.col("hard_reasons")[0]
+    first = F.get(F.col("hard_reasons"), 0)
     accepted = F.col("status") != "hard_fail"
     orphan = F.col("orphan_reason").isNotNull()
     files = report.select(

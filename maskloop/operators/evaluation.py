@@ -95,7 +95,7 @@ def subset_scores(scores: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _squeezed(shape: Column) -> Column:
-    return F.when((F.size(shape) == 4) & (shape[0] == 1), F.slice(shape, 2, 3)).otherwise(shape)
+    return F.when((F.size(shape) == 4) & (F.get(shape, 0) == 1), F.slice(shape, 2, 3)).otherwise(shape)
 
 
 def embedding_agreement(encoder_maps: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def embedding_agreement(encoder_maps: DataFrame) -> DataFrame:
     na = F.sqrt(F.aggregate("values", zero, lambda s, v: s + v * v))
     nb = F.sqrt(F.aggregate("_t", zero, lambda s, v: s + v * v))
     cos = F.when((na == 0) | (nb == 0), zero).otherwise(dot / (na * nb))
-    positions = F.col("shape")[1] * F.col("shape")[2]
+    positions = F.get(F.col("shape"), 1) * F.get(F.col("shape"), 2)
     per_pair = pairs.select("producer", sq.alias("_sq"), positions.alias("_pos"), cos.alias("_cos"))
     return (per_pair.groupBy("producer")
             .agg(F.sqrt(F.sum("_sq") / F.sum("_pos")).alias("loss"),

@@ -109,13 +109,13 @@ def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = Non
     out = []
     for name, q in quantiles.items():
         rank = F.lit(q) * F.col("count")
-        idx = F.filter(F.sequence(F.lit(0), F.size(le) - 1), lambda i: le[i] >= rank)[0]
-        prev = F.when(idx > 0, le[idx - 1]).otherwise(F.lit(0))
-        lower = F.when(idx > 0, b[idx - 1]).otherwise(F.lit(0.0))
+        idx = F.get(F.filter(F.sequence(F.lit(0), F.size(le) - 1), lambda i: F.get(le, i) >= rank), 0)
+        prev = F.coalesce(F.get(le, idx - 1), F.lit(0))
+        lower = F.coalesce(F.get(b, idx - 1), F.lit(0.0))
         in_inf = idx >= F.size(b)
-        upper = b[F.least(idx, F.size(b) - 1)]
-        est = lower + (upper - lower) * (rank - prev) / (le[idx] - prev)
-        value = F.when(F.col("count") == 0, F.lit(None)).when(in_inf, b[F.size(b) - 1]).otherwise(est)
+        upper = F.get(b, F.least(idx, F.size(b) - 1))
+        est = lower + (upper - lower) * (rank - prev) / (F.get(le, idx) - prev)
+        value = F.when(F.col("count") == 0, F.lit(None)).when(in_inf, F.get(b, F.size(b) - 1)).otherwise(est)
         out.append(value.cast("double").alias(name))
     return df.select("hour", "metric", *out)
 
