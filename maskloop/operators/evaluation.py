@@ -101,7 +101,9 @@ def _squeezed(shape: Column) -> Column:
 def embedding_agreement(encoder_maps: DataFrame) -> DataFrame:
     """Per student producer: distillation loss (root mean over positions of the squared error
     summed over channels), mean cosine, and the number of pairs used."""
-    maps = encoder_maps.dropDuplicates(["producer", "sample_id"]).withColumn("shape", _squeezed(F.col("shape")))
+    maps = (encoder_maps.dropDuplicates(["producer", "sample_id"])
+            .withColumn("shape", _squeezed(F.col("shape")))
+            .withColumn("values", F.col("values").cast("array<double>")))
     teacher = (maps.where(F.col("producer") == "teacher")
                .select("sample_id", F.col("shape").alias("_tshape"), F.col("values").alias("_t")))
     pairs = (maps.where(F.col("producer") != "teacher").join(teacher, "sample_id")
