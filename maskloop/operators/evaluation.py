@@ -8,12 +8,15 @@ built-in expressions, joins and aggregates.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from maskloop.config import RETRAINING_GATES, ModelGates
 from maskloop.functions.jsonfields import parse_json_text
-from maskloop.functions.maskops import edge_match, rle_overlap
+from maskloop.functions.maskops import decode_grid, edge_match, rle_overlap
 from maskloop.functions.paths import stem_of
 from maskloop.functions.rle import same_size
 
@@ -273,3 +276,41 @@ def check_result_contract(results: DataFrame, require_passed: bool | None = None
     errors = F.when(~_is_object(d), F.array(F.lit("result payload must be an object"))).otherwise(errors)
     return doc.select("run_id", errors.alias("violations"),
                       (F.size(errors) == 0).alias("valid"))
+
+
+LOSS_PARTS = "struct<ce:double,dice_loss:double>"
+
+
+@pandas_udf(LOSS_PARTS)
+def loss_parts(logits: pd.Series, lh: pd.Series, lw: pd.Series, counts: pd.Series,
+               th: pd.Series, tw: pd.Series) -> pd.DataFrame:
+    """Per instance: mean binary cross-entropy with logits and soft Dice loss against the
+    truth mask resized to the logit grid by nearest neighbour."""
+    ce, dice = [], []
+    for lg, h, w, c, mh, mw in zip(logits, lh, lw, counts, th, tw):
+        x = np.asarray(lg, dtype=np.float64).reshape(int(h), int(w))
+        grid = decode_grid(c, int(mh), int(mw))
+        ys = np.minimum((np.arange(int(h)) * int(mh) / int(h)).astype(int), int(mh) - 1)
+        xs = np.minimum((np.arange(int(w)) * int(mw) / int(w)).astype(int), int(mw) - 1)
+        t = grid[ys][:, xs].astype(np.float64)
+        ce.append(float(np.mean(np.maximum(x, 0) - x * t + np.log1p(np.exp(-np.abs(x))))))
+        p = 1 / (1 + np.exp(-x))
+        dice.append(float(1 - (2 * (p * t).sum() + EPS) / ((p * p).sum() + (t * t).sum() + EPS)))
+    return pd.DataFrame({"ce": ce, "dice_loss": dice})
+
+
+def segmentation_loss(logits: DataFrame, truth: DataFrame, group: str) -> DataFrame:
+    """Mean cross-entropy plus mean soft Dice loss of stored logits against truth, per group.
+
+    ``logits`` has group, sample_id, ann_idx, height, width and ``values`` (row-major logits);
+    ``truth`` has sample_id, ann_idx and mask, resized to the logit grid by nearest neighbour.
+    Both terms are per-instance means (p = sigmoid(logit); ε = 1e-6).
+    """
+    t = unique_instances(truth).select("sample_id", "ann_idx", F.col("mask").alias("_t"))
+    pairs = logits.join(t, ["sample_id", "ann_idx"])
+    parts = pairs.withColumn("_l", loss_parts(F.col("values"), F.col("height"), F.col("width"),
+                                                  F.col("_t.counts"), F.col("_t.height"), F.col("_t.width")))
+    return (parts.groupBy(group)
+            .agg(F.avg("_l.ce").alias("cross_entropy"), F.avg("_l.dice_loss").alias("dice_loss"),
+                 F.count(F.lit(1)).alias("instances"))
+            .withColumn("loss", F.col("cross_entropy") + F.col("dice_loss")))
