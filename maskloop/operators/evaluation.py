@@ -12,6 +12,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from maskloop.config import RETRAINING_GATES, ModelGates
@@ -278,7 +279,7 @@ def check_result_contract(results: DataFrame, require_passed: bool | None = None
                       (F.size(errors) == 0).alias("valid"))
 
 
-LOSS_PARTS = "struct<ce:double,dice_loss:double>"
+LOSS_PARTS = T.StructType([T.StructField("ce", T.DoubleType()), T.StructField("dice_loss", T.DoubleType())])
 
 
 @pandas_udf(LOSS_PARTS)
