@@ -126,7 +126,10 @@ def alert_conditions(spark: SparkSession, data_dir: str, cfg: Rollback = Rollbac
     ready = fb.ready_rows(t.generations, t.app_users, t.assets).agg(F.count(F.lit(1)).alias("ready"))
     rollbacks = (t.deployments.where(F.col("rollback_count") > 0)
                  .select(F.col("deployed_at").alias("_rb")))
-    flags = drift.drift_flag_minutes(spark, data_dir)
+    try:
+        flags = drift.drift_flag_minutes(spark, data_dir)
+    except ValueError:  # too few training annotations for a drift reference: no drift events
+        flags = spark.createDataFrame([], "minute timestamp")
     base = decisions.join(p99, "minute", "left").crossJoin(F.broadcast(ready))
     rb_recent = (base.select("minute").join(F.broadcast(rollbacks), (F.col("_rb") <= F.col("minute"))
                                             & (F.col("_rb") > F.col("minute") - F.expr("INTERVAL 60 MINUTES")))
