@@ -8,7 +8,9 @@ bytes are attached last so they never travel through a shuffle they do not need.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -69,13 +71,24 @@ def _with_content(paths: DataFrame, objects: DataFrame, path_col: str) -> DataFr
     return paths.join(files, F.col(path_col) == F.col("_path"), "left").drop("_path")
 
 
+def annotation_docs(objects: DataFrame) -> DataFrame:
+    """Every annotation file parsed where it is read: ``(stem, path, doc)`` (doc null when the
+    file is empty or not one JSON document).  No shuffle touches the file bytes."""
+    return annotation_files(objects).select(
+        stem_of(F.col("path")).alias("stem"), "path",
+        parse_json_text(F.col("content").cast("string")).alias("doc"))
+
+
+def winning_annotations(objects: DataFrame) -> DataFrame:
+    """The first annotation path (binary order) of each stem: ``(stem, path)``."""
+    return _first_per_stem(annotation_files(objects).select("path"), "path").withColumnRenamed(
+        "sample_id", "stem")
+
+
 def parsed_annotation_files(objects: DataFrame) -> DataFrame:
     """Winning annotation file per stem with its parsed document: ``(stem, path, doc)``."""
-    winners = _first_per_stem(annotation_files(objects).select("path"), "path").withColumnRenamed(
-        "sample_id", "stem")
-    with_bytes = _with_content(winners, objects, "path")
-    return with_bytes.select("stem", "path",
-                             parse_json_text(F.col("content").cast("string")).alias("doc"))
+    return annotation_docs(objects).join(winning_annotations(objects).select("path"), "path",
+                                         "left_semi")
 
 
 def _annotation_list(doc: Column) -> Column:
@@ -113,34 +126,52 @@ def scan_annotations(parsed: DataFrame) -> DataFrame:
         "annotation")
 
 
-def bbox_stats(parsed: DataFrame) -> DataFrame:
-    """Per annotation file with an 'annotations' list: counts, box area ratios, outside flag.
+def annotation_profile(docs: DataFrame) -> DataFrame:
+    """Per annotation file: whether it parses, its annotation count and box statistics.
 
-    All per-file work is array functions over the file's own list: no shuffle.
+    Valid boxes are lists of four numbers with w, h > 0; ratios are box area over image area
+    (image.width × image.height); ``outside`` flags a valid box beyond the image.  Counts and
+    ratios are null when the document has no 'annotations' list.  All per-file work is array
+    functions over the file's own list, so no shuffle is needed.
     """
     doc = F.col("doc")
     anns = F.try_variant_get(doc, "$.annotations", "array<variant>")
     width = F.try_variant_get(doc, "$.image.width", "double")
     height = F.try_variant_get(doc, "$.image.height", "double")
-    rows = parsed.select("stem", anns.alias("_anns"), width.alias("_W"), height.alias("_H")).where(
-        F.col("_anns").isNotNull())
+    rows = docs.select("stem", "path", doc.isNotNull().alias("json_ok"), anns.alias("_anns"),
+                       width.alias("_W"), height.alias("_H"))
     boxes = F.transform(F.col("_anns"), lambda a: _numbers(
         F.try_variant_get(a, "$.bbox", "array<variant>"), True))
     rows = rows.withColumn("_boxes", F.filter(boxes, lambda b: (F.size(b) == 4)
                                               & (F.get(b, 2) > 0) & (F.get(b, 3) > 0)
                                               & ~F.isnan(F.get(b, 2)) & ~F.isnan(F.get(b, 3))))
-    ratios = F.transform(F.col("_boxes"), lambda b: F.try_divide(F.get(b, 2) * F.get(b, 3), F.col("_W") * F.col("_H")))
+    ratios = F.transform(F.col("_boxes"), lambda b: F.try_divide(F.get(b, 2) * F.get(b, 3),
+                                                                 F.col("_W") * F.col("_H")))
     rows = rows.withColumn("_ratios", ratios)
     n = F.size("_boxes")
     total = F.aggregate(F.col("_ratios"), F.lit(0.0), lambda acc, r: acc + r)
     outside = F.exists(F.col("_boxes"), lambda b: (F.get(b, 0) + F.get(b, 2) < 0) | (F.get(b, 1) + F.get(b, 3) < 0)
                        | (F.get(b, 0) > F.col("_W")) | (F.get(b, 1) > F.col("_H")))
+    listed = F.col("_anns").isNotNull()
     return rows.select(
-        "stem", F.size("_anns").alias("annotation_count"), n.alias("valid_bbox_count"),
-        F.when(n > 0, F.array_min("_ratios")).alias("ratio_min"),
-        F.when(n > 0, F.array_max("_ratios")).alias("ratio_max"),
-        F.when(n > 0, total / n).alias("ratio_mean"),
-        F.coalesce(outside, F.lit(False)).alias("outside"))
+        "stem", "path", "json_ok", listed.alias("has_list"),
+        F.when(listed, F.size("_anns")).alias("annotation_count"),
+        F.when(listed, n).alias("valid_bbox_count"),
+        F.when(listed & (n > 0), F.array_min("_ratios")).alias("ratio_min"),
+        F.when(listed & (n > 0), F.array_max("_ratios")).alias("ratio_max"),
+        F.when(listed & (n > 0), total / n).alias("ratio_mean"),
+        F.when(listed, F.coalesce(outside, F.lit(False))).alias("outside"))
+
+
+BBOX_COLUMNS = ["annotation_count", "valid_bbox_count", "ratio_min", "ratio_max", "ratio_mean", "outside"]
+
+
+def bbox_stats(objects: DataFrame) -> DataFrame:
+    """Box statistics of the winning annotation file of each stem that has an 'annotations'
+    list.  Files are profiled where they are read; only the small profiles are joined."""
+    profiles = annotation_profile(annotation_docs(objects)).where(F.col("has_list"))
+    return (profiles.join(winning_annotations(objects).select("path"), "path", "left_semi")
+            .select("stem", *BBOX_COLUMNS))
 
 
 def exact_duplicates(images: DataFrame) -> DataFrame:
@@ -162,27 +193,42 @@ def sign_hash(values: Column) -> Column:
                        lambda acc, b: F.shiftleft(acc, 1).bitwiseOR(b))
 
 
-def near_duplicates(hashes: DataFrame, max_bits: int = 3) -> DataFrame:
+def _block_keys(hash_col: Column, max_bits: int, blocks: int) -> Column:
+    """Array of (combination, key) for every choice of ``blocks − max_bits`` of the hash's
+    ``blocks`` bit blocks; two hashes within ``max_bits`` bits agree on at least one key."""
+    sizes = [64 // blocks + (1 if i < 64 % blocks else 0) for i in range(blocks)]
+    starts = [sum(sizes[:i]) for i in range(blocks)]
+    parts = [F.shiftrightunsigned(hash_col, 64 - starts[i] - sizes[i]).bitwiseAND((1 << sizes[i]) - 1)
+             for i in range(blocks)]
+    keys = []
+    for combo_id, combo in enumerate(combinations(range(blocks), blocks - max_bits)):
+        key = F.lit(0).cast("long")
+        for i in combo:
+            key = F.shiftleft(key, sizes[i]).bitwiseOR(parts[i])
+        keys.append(F.struct(F.lit(combo_id).alias("_combo"), key.alias("_key")))
+    return F.array(*keys)
+
+
+def near_duplicates(hashes: DataFrame, max_bits: int = 3, blocks: int | None = None) -> DataFrame:
     """``hashes`` has sample_id and hash (bigint).  Adds ``nearest_earlier`` (smallest sample_id
     among samples with a hash within ``max_bits`` bits and a smaller id) and ``flagged``.
 
     Hashes are first collapsed to distinct values with their smallest sample, so a hash shared
-    by many samples (every flat image hashes alike) is one row.  Two hashes within d bits agree
-    on at least one of d + 1 bands, so an equi-join on (band, band value) finds every pair; the
-    exact distance is then checked with ``bit_count``.
+    by many samples (every flat image hashes alike) is one row.  The 64 bits are cut into
+    ``blocks`` blocks; two hashes within d bits agree on at least blocks − d of them, so an
+    equi-join on every combination of blocks − d blocks finds every pair, and ``bit_count``
+    of the XOR checks it exactly.  With d + 1 blocks the keys are 16 bits wide; once there are
+    millions of distinct hashes, 2d blocks give keys of half the hash and far fewer chance
+    collisions per key (Manku, Jain and Das Sarma, 2007).
     """
-    bands = max_bits + 1
-    width = 64 // bands
     distinct = hashes.groupBy("hash").agg(F.min("sample_id").alias("_min_id"))
-    banded = distinct.select(
-        "hash", "_min_id",
-        F.posexplode(F.array(*[
-            F.shiftrightunsigned(F.col("hash"), 64 - width * (b + 1)).bitwiseAND((1 << width) - 1)
-            if b < bands - 1 else F.col("hash").bitwiseAND((1 << (64 - width * b)) - 1)
-            for b in range(bands)])).alias("_band", "_value"))
-    other = banded.select(F.col("hash").alias("_h2"), F.col("_min_id").alias("_m2"),
-                          F.col("_band"), F.col("_value"))
-    pairs = (banded.join(other, ["_band", "_value"])
+    if blocks is None:
+        blocks = max_bits + 1 if distinct.count() <= 1 << 20 else 2 * max_bits
+    banded = distinct.select("hash", "_min_id",
+                             F.explode(_block_keys(F.col("hash"), max_bits, blocks)).alias("_k"))
+    banded = banded.select("hash", "_min_id", "_k._combo", "_k._key")
+    other = banded.select(F.col("hash").alias("_h2"), F.col("_min_id").alias("_m2"), "_combo", "_key")
+    pairs = (banded.join(other, ["_combo", "_key"])
              .where(F.bit_count(F.col("hash").bitwiseXOR(F.col("_h2"))) <= max_bits))
     nearest = pairs.groupBy("hash").agg(F.min("_m2").alias("_near"))
     out = hashes.join(nearest, "hash", "left")
@@ -217,6 +263,7 @@ IMAGE_STATS = T.StructType([
     T.StructField("height", T.IntegerType()), T.StructField("aspect", T.DoubleType()),
     T.StructField("brightness", T.DoubleType()), T.StructField("blur", T.DoubleType()),
     T.StructField("ahash", T.LongType()), T.StructField("decode_error", T.StringType()),
+    T.StructField("sha256", T.StringType()),
 ])
 
 
@@ -236,6 +283,8 @@ def _shrink(g: np.ndarray, size: int = 8) -> np.ndarray:
 
 def profile_image(data: bytes | None) -> tuple:
     """(width, height, aspect, brightness, blur, ahash, decode_error) of one encoded image."""
+    if not data:
+        return None, None, None, None, None, None, "empty file"
     try:
         px = decode_png(data or b"")
     except Exception as exc:  # any unreadable file is a decode failure, reported as data
@@ -259,19 +308,20 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         cols = list(zip(*[profile_image(c) for c in contents])) or [[]] * 7
+        digests = [hashlib.sha256(c).hexdigest() if c else None for c in contents]
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int32()),
              pa.array(cols[2], pa.float64()), pa.array(cols[3], pa.float64()),
              pa.array(cols[4], pa.float64()), pa.array(cols[5], pa.int64()),
-             pa.array(cols[6], pa.string())], schema=pa.schema([
+             pa.array(cols[6], pa.string()), pa.array(digests, pa.string())], schema=pa.schema([
                  ("path", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
                  ("aspect", pa.float64()), ("brightness", pa.float64()), ("blur", pa.float64()),
-                 ("ahash", pa.int64()), ("decode_error", pa.string())]))
+                 ("ahash", pa.int64()), ("decode_error", pa.string()), ("sha256", pa.string())]))
 
 
 def image_stats(images: DataFrame) -> DataFrame:
     """Profile ``(path, content)`` rows in Arrow batches: size, aspect, brightness, blur,
-    64-bit average hash and the decode error of unreadable files.
+    64-bit average hash, SHA-256 of the bytes and the decode error of unreadable files.
 
     Grey is 8-bit luma; blur is the variance of the four-neighbour Laplacian with wrap-around
     edges; the hash shrinks grey to 8 × 8 by area averaging and sets a bit, row by row, where a
@@ -289,25 +339,24 @@ def stop_reason(df: DataFrame) -> Column:
             .when(F.col("decode_error").isNotNull(), F.lit("image_decode_failed")))
 
 
-def classify_samples(pairs: DataFrame, stats: DataFrame, parsed: DataFrame, boxes: DataFrame,
+def classify_samples(pairs: DataFrame, stats: DataFrame, profiles: DataFrame,
                      rules: IngestRules = IngestRules()) -> DataFrame:
     """Reasons and status per sample, rules in order; a stopping rule skips all later ones.
 
     ``pairs`` comes from :func:`pair_by_stem` with ``image_length``/``annotation_length``;
-    ``stats`` from :func:`image_stats` (plus ``sha256``/``exact_dup``/``near_dup`` marks);
-    ``parsed`` gives the annotation document per stem and ``boxes`` the :func:`bbox_stats`.
+    ``stats`` from :func:`image_stats` (plus ``exact_dup``/``near_dup`` marks) and ``profiles``
+    from :func:`annotation_profile`, all keyed by sample_id.
     """
-    df = (pairs.join(stats, "sample_id", "left").join(parsed, "sample_id", "left")
-          .join(boxes, "sample_id", "left"))
+    df = pairs.join(stats, "sample_id", "left").join(profiles, "sample_id", "left")
     r = rules
     W, H = F.col("width"), F.col("height")
-    bad_json = F.col("doc").isNull()
+    bad_json = ~F.coalesce(F.col("json_ok"), F.lit(False))
     stop = stop_reason(df)
     is_list = F.col("annotation_count").isNotNull()
     hard = F.array(
         F.when((W < r.min_side) | (H < r.min_side), F.lit("image_too_small")),
         F.when((W > r.max_side) | (H > r.max_side), F.lit("image_too_large")),
-        F.when(~is_list, F.lit("annotations_not_list")),
+        F.when(~F.coalesce(is_list, F.lit(False)), F.lit("annotations_not_list")),
         F.when(F.coalesce(F.col("annotation_count"), F.lit(0)) < r.min_annotations,
                F.lit("too_few_annotations")),
         F.when(F.col("ratio_min") < r.hard_min_bbox_ratio, F.lit("bbox_area_too_small")),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from maskloop.config import Rollback
 from maskloop.functions.jsonfields import _element_double, with_json_list
 from maskloop.operators.ordering import exact_percentiles, with_global_rank
+from maskloop.session import broadcast_if_small
 
 MINUTE_US = 60 * 1_000_000
 
@@ -127,10 +128,17 @@ def latency_summary(requests: DataFrame) -> DataFrame:
     counts = r.groupBy("day").agg(F.count(F.lit(1)).alias("requests"),
                                   F.count_if(F.col("status") != "ok").alias("_bad"))
     ok = r.where(F.col("status") == "ok")
-    lat = exact_percentiles(ok, ["day"], "inference_ms", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
-    enc = exact_percentiles(ok, ["day"], "encoder_ms", {"encoder_p50": 0.5})
-    dec = exact_percentiles(ok, ["day"], "decoder_ms", {"decoder_p50": 0.5})
-    out = counts.join(lat, "day", "left").join(enc, "day", "left").join(dec, "day", "left")
+    # The three timings share one ranking pass: (day, metric) groups over a long table.
+    long = ok.select("day", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"))
+        for m in ("inference_ms", "encoder_ms", "decoder_ms")])).alias("_m")).select("day", "_m.*")
+    pct = exact_percentiles(long, ["day", "metric"], "value", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    pick = lambda m, q: F.max(F.when(F.col("metric") == m, F.col(q)))
+    wide = pct.groupBy("day").agg(pick("inference_ms", "p50").alias("p50"), pick("inference_ms", "p95").alias("p95"),
+                                  pick("inference_ms", "p99").alias("p99"),
+                                  pick("encoder_ms", "p50").alias("encoder_p50"),
+                                  pick("decoder_ms", "p50").alias("decoder_p50"))
+    out = counts.join(wide, "day", "left")
     return out.select("day", "requests", (F.col("_bad") / F.col("requests")).alias("error_rate"),
                       "p50", "p95", "p99", "encoder_p50", "decoder_p50",
                       (F.col("requests") / F.lit(86400.0)).alias("requests_per_s"),
@@ -161,10 +169,10 @@ def deploy_baselines(deployments: DataFrame, requests: DataFrame, feedback: Data
     """Per deployment at D: median model IoU of ok requests in (D − 10 min, D] and edited-pixel
     p75 of the 200 newest saved rows created up to D.
 
-    ``deployments`` is a fixed-size table (one row per change), so it is broadcast into the
-    range joins; the per-deployment groups hold ten minutes of traffic.
+    ``deployments`` has one row per model change; it is broadcast into the range joins after
+    its size is checked.  The per-deployment groups hold ten minutes of traffic.
     """
-    d = F.broadcast(deployments.select("deployed_at"))
+    d = broadcast_if_small(deployments.select("deployed_at"))
     ok = dedupe_events(requests).where((F.col("status") == "ok") & F.col("iou_score").isNotNull())
     near = ok.join(d, (ok.ts > d.deployed_at - F.expr(f"INTERVAL {window_minutes} MINUTES"))
                    & (ok.ts <= d.deployed_at))
@@ -193,7 +201,7 @@ def rollback_decisions(requests: DataFrame, deployments: DataFrame, feedback: Da
     bounds = (r.agg(F.max("ts").alias("_hi"))
               .crossJoin(deployments.agg(F.min("deployed_at").alias("_lo"))))
     grid = minute_grid(ceil_minute(F.col("_lo")), floor_minute(F.col("_hi")), bounds, "minute")
-    ranges = F.broadcast(deployment_ranges(deployments))
+    ranges = broadcast_if_small(deployment_ranges(deployments))
     in_force = grid.join(ranges, (grid.minute >= ranges.deployed_at)
                          & (ranges._until.isNull() | (grid.minute < ranges._until)))
     per_minute = (r.groupBy(ceil_minute(F.col("ts")).alias("_m"))

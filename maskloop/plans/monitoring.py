@@ -9,7 +9,7 @@ from maskloop.config import Retraining, Rollback
 from maskloop.operators import feedback as fb
 from maskloop.operators import generations as gs
 from maskloop.operators import monitoring as mo
-from maskloop.session import run_folder, stage
+from maskloop.session import broadcast_if_small, run_folder, stage
 from maskloop.sources.tables import Tables, read_stream
 from maskloop.streaming import jobs
 
@@ -131,7 +131,7 @@ def alert_conditions(spark: SparkSession, data_dir: str, cfg: Rollback = Rollbac
     except ValueError:  # too few training annotations for a drift reference: no drift events
         flags = spark.createDataFrame([], "minute timestamp")
     base = decisions.join(p99, "minute", "left").crossJoin(F.broadcast(ready))
-    rb_recent = (base.select("minute").join(F.broadcast(rollbacks), (F.col("_rb") <= F.col("minute"))
+    rb_recent = (base.select("minute").join(broadcast_if_small(rollbacks), (F.col("_rb") <= F.col("minute"))
                                             & (F.col("_rb") > F.col("minute") - F.expr("INTERVAL 60 MINUTES")))
                  .groupBy("minute").agg(F.lit(True).alias("_rb_any")))
     drift_recent = (flags.select(F.explode(F.sequence(F.lit(0), F.lit(29))).alias("_k"), "minute")

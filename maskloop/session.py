@@ -59,3 +59,11 @@ def stage(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     path = run_folder(spark, kind)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Broadcast ``df`` only after counting it: at most ``max_rows`` rows gives a broadcast
+    hint; anything larger is returned as it is and Spark plans a shuffle join instead."""
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -112,10 +112,11 @@ def test_near_duplicates_match_brute_force(spark):
     hashes.append(("s999", 0))
     hashes.append(("s998", 0))  # made-up flat images share hash 0
     df = spark.createDataFrame(hashes, "sample_id string, hash bigint")
-    got = {r.sample_id: r.nearest_earlier for r in co.near_duplicates(df).collect()}
-    for sid, h in hashes:
-        near = [t for t, g in hashes if t < sid and bin((h ^ g) & (2**64 - 1)).count("1") <= 3]
-        assert got[sid] == (min(near) if near else None)
+    for blocks in (4, 6):
+        got = {r.sample_id: r.nearest_earlier for r in co.near_duplicates(df, 3, blocks).collect()}
+        for sid, h in hashes:
+            near = [t for t, g in hashes if t < sid and bin((h ^ g) & (2**64 - 1)).count("1") <= 3]
+            assert got[sid] == (min(near) if near else None)
 
 
 def test_global_and_group_rank_are_exact_under_skew(spark):
