@@ -22,6 +22,7 @@ from maskloop.config import IngestRules
 from maskloop.functions.jsonfields import _element_double, parse_json_text
 from maskloop.functions.paths import ext_of, file_name, parent_of, stem_of
 from maskloop.functions.png import decode_png, grey
+from maskloop.session import spread_for_cpu
 
 
 def scan_objects(objects: DataFrame, prefix: str = "") -> DataFrame:
@@ -327,7 +328,7 @@ def image_stats(images: DataFrame) -> DataFrame:
     edges; the hash shrinks grey to 8 × 8 by area averaging and sets a bit, row by row, where a
     cell is above the mean.
     """
-    return images.select("path", "content").mapInArrow(_profile_batches, IMAGE_STATS)
+    return spread_for_cpu(images.select("path", "content")).mapInArrow(_profile_batches, IMAGE_STATS)
 
 
 def stop_reason(df: DataFrame) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from maskloop.functions.maskops import decode_grid, encode_grid
 from maskloop.functions.png import decode_png, encode_png
+from maskloop.session import spread_for_cpu
 
 SIDE = 1024
 TARGET = 256
@@ -37,11 +38,11 @@ def bilinear(img: np.ndarray, nh: int, nw: int) -> np.ndarray:
     xs = np.clip((np.arange(nw) + 0.5) * w / nw - 0.5, 0, w - 1)
     y0, x0 = np.floor(ys).astype(int), np.floor(xs).astype(int)
     y1, x1 = np.minimum(y0 + 1, h - 1), np.minimum(x0 + 1, w - 1)
-    fy, fx = (ys - y0)[:, None, None], (xs - x0)[None, :, None]
-    a = img.astype(np.float64)
-    top = a[y0][:, x0] * (1 - fx) + a[y0][:, x1] * fx
-    bottom = a[y1][:, x0] * (1 - fx) + a[y1][:, x1] * fx
-    return top * (1 - fy) + bottom * fy
+    fy = (ys - y0).astype(np.float32)[:, None, None]
+    fx = (xs - x0).astype(np.float32)[None, :, None]
+    a = img.astype(np.float32)
+    rows = a[y0] * (1 - fy) + a[y1] * fy  # separable: rows first, then columns
+    return rows[:, x0] * (1 - fx) + rows[:, x1] * fx
 
 
 def nearest(grid: np.ndarray, nh: int, nw: int) -> np.ndarray:
@@ -60,13 +61,12 @@ def model_input(rgb: np.ndarray, training: bool = True) -> tuple[np.ndarray, int
     h, w = rgb.shape[:2]
     nh, nw = resized_size(h, w, SIDE, half_even=training)
     resized = bilinear(rgb[:, :, :3], nh, nw)
-    out = np.zeros((SIDE, SIDE, 3))
-    if training:
-        out[:nh, :nw] = (resized - PIXEL_MEAN) / PIXEL_STD
-    else:
-        out[:nh, :nw] = resized
-        out = (out - PIXEL_MEAN) / PIXEL_STD
-    return out.transpose(2, 0, 1).astype(np.float32), nh, nw
+    mean, std = PIXEL_MEAN.astype(np.float32), PIXEL_STD.astype(np.float32)
+    out = np.zeros((3, SIDE, SIDE), dtype=np.float32)
+    if not training:
+        out[:] = (-mean / std)[:, None, None]  # raw zero padding, normalised afterwards
+    out[:, :nh, :nw] = ((resized - mean) / std).transpose(2, 0, 1)
+    return out, nh, nw
 
 
 INPUTS = T.StructType([
@@ -99,7 +99,7 @@ def preprocess_images(images: DataFrame, training: bool = True, keep_tensor: boo
                              hashlib.sha1(raw).hexdigest(), raw if keep_tensor else None, None))
             yield pd.DataFrame(rows, columns=[f.name for f in INPUTS.fields])
 
-    return images.select("path", "content").mapInPandas(run, INPUTS)
+    return spread_for_cpu(images.select("path", "content")).mapInPandas(run, INPUTS)
 
 
 TARGETS = T.StructType([
@@ -126,18 +126,25 @@ def training_targets(instances: DataFrame) -> DataFrame:
                 h, w = int(m["height"]), int(m["width"])
                 grid = decode_grid(m["counts"], h, w)
                 nh, nw = resized_size(h, w)
-                big = np.zeros((SIDE, SIDE), dtype=bool)
-                big[:nh, :nw] = nearest(grid, nh, nw)
-                small = nearest(big, TARGET, TARGET)
+                # Source row/column of every model-space pixel (nearest neighbour).
+                ys = np.minimum((np.arange(nh) * h / nh).astype(int), h - 1)
+                xs = np.minimum((np.arange(nw) * w / nw).astype(int), w - 1)
+                # The 256² target samples every fourth pixel of the padded 1024² canvas.
+                ty = np.arange(TARGET) * (SIDE // TARGET)
+                tx = np.arange(TARGET) * (SIDE // TARGET)
+                small = np.zeros((TARGET, TARGET), dtype=bool)
+                iy, ix = ty[ty < nh], tx[tx < nw]
+                small[: iy.size, : ix.size] = grid[ys[iy]][:, xs[ix]]
                 targets.append({"height": TARGET, "width": TARGET, "counts": encode_grid(small)})
                 areas.append(int(small.sum()))
-                ys, xs = np.nonzero(big)
-                boxes.append(None if ys.size == 0 else
-                             [float(xs.min()), float(ys.min()), float(xs.max()), float(ys.max())])
+                rows_on = np.flatnonzero(grid.any(axis=1)[ys])
+                cols_on = np.flatnonzero(grid.any(axis=0)[xs])
+                boxes.append(None if rows_on.size == 0 else
+                             [float(cols_on.min()), float(rows_on.min()), float(cols_on.max()), float(rows_on.max())])
             yield pd.DataFrame({"sample_id": pdf["sample_id"], "ann_idx": pdf["ann_idx"], "split": pdf["split"],
                                 "target": targets, "target_area": areas, "box": boxes})
 
-    return instances.select("sample_id", "ann_idx", "split", "mask").mapInPandas(run, TARGETS)
+    return spread_for_cpu(instances.select("sample_id", "ann_idx", "split", "mask")).mapInPandas(run, TARGETS)
 
 
 CUTOUTS = T.StructType([
@@ -184,4 +191,4 @@ def render_cutouts(rows: DataFrame) -> DataFrame:
                 out.append((gid, x1 - x0, y1 - y0, encode_png(rgba), None))
             yield pd.DataFrame(out, columns=[f.name for f in CUTOUTS.fields])
 
-    return rows.select("generationId", "content", "box", "mask").mapInPandas(run, CUTOUTS)
+    return spread_for_cpu(rows.select("generationId", "content", "box", "mask")).mapInPandas(run, CUTOUTS)

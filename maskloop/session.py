@@ -67,3 +67,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     from pyspark.sql import functions as F
 
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Before CPU-heavy per-row work, make sure there are at least as many partitions as task
+    slots.  Large inputs already have many splits and pass through untouched; a small table
+    with heavy rows (a few hundred images in one file) is spread round-robin."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

@@ -148,3 +148,28 @@ def test_cvm_matches_pooled_definition():
     values, counts = np.unique(ref, return_counts=True)
     z = cvm_z(Reference(values, counts), wins)
     assert np.allclose(z, [cvm_z_brute(ref, w) for w in wins])
+
+
+def test_model_input_and_targets_follow_the_canvas(spark):
+    from maskloop.operators import imaging as im
+    rng = np.random.default_rng(6)
+    img = rng.integers(0, 256, size=(30, 50, 3), dtype=np.uint8)
+    x, nh, nw = im.model_input(img, training=True)
+    assert (nh, nw) == (614, 1024) and x.shape == (3, 1024, 1024)
+    assert np.all(x[:, nh:, :] == 0)
+    served, _, _ = im.model_input(img, training=False)
+    assert np.allclose(served[:, nh:, :], (-im.PIXEL_MEAN / im.PIXEL_STD)[:, None, None])
+    flat = np.full((4, 4, 3), 100, np.uint8)
+    assert np.allclose(im.bilinear(flat, 9, 7), 100)
+    grid = random_grid(rng, 30, 50, 0.3)
+    rows = [("s", 0, "train", (30, 50, encode_grid(grid)))]
+    df = spark.createDataFrame(rows, f"sample_id string, ann_idx int, split string, mask {MASK_DDL}")
+    got = im.training_targets(df).first()
+    ys = np.minimum((np.arange(614) * 30 / 614).astype(int), 29)
+    xs = np.minimum((np.arange(1024) * 50 / 1024).astype(int), 49)
+    big = np.zeros((1024, 1024), bool)
+    big[:614, :] = grid[ys][:, xs]
+    small = big[::4, ::4]
+    assert (decode_grid(got.target.counts, 256, 256) == small).all()
+    yy, xx = np.nonzero(big)
+    assert got.box == [xx.min(), yy.min(), xx.max(), yy.max()]
