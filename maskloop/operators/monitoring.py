@@ -65,7 +65,8 @@ def error_rate(requests: DataFrame, minutes: int = 10) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("requests"),
                        F.count_if(F.col("status") == "error").alias("errors")))
     windows = _spread(per_minute, ["requests", "errors"], minutes)
-    bounds = r.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
+    # Repeated deliveries do not move the first or last time, so bounds skip the de-duplication.
+    bounds = requests.agg(F.min("ts").alias("_lo"), F.max("ts").alias("_hi"))
     grid = minute_grid(floor_minute(F.col("_lo")) + F.expr("INTERVAL 1 MINUTE"),
                        floor_minute(F.col("_hi")) + F.expr("INTERVAL 1 MINUTE"), bounds)
     out = grid.join(windows, "t", "left")
