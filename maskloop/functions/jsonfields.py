@@ -141,8 +141,10 @@ def with_rle_mask_check(df: DataFrame, source: str, target: str) -> DataFrame:
     size = F.col(p + "size")
     df = (df.withColumn(p + "h", F.try_variant_get(F.try_element_at(size, F.lit(1)), "$", "bigint"))
           .withColumn(p + "w", F.try_variant_get(F.try_element_at(size, F.lit(2)), "$", "bigint"))
-          .withColumn(p + "counts", F.transform(F.col(p + "cv"),
-                                                lambda e: F.try_variant_get(e, "$", "bigint"))))
+          # One cast of the whole list is the fast path; element by element only where it fails.
+          .withColumn(p + "counts", F.coalesce(
+              F.try_variant_get(parsed, "$.counts", "array<bigint>"),
+              F.transform(F.col(p + "cv"), lambda e: F.try_variant_get(e, "$", "bigint")))))
     counts, h, w = F.col(p + "counts"), F.col(p + "h"), F.col(p + "w")
     first_bad = F.try_element_at(
         F.filter(F.transform(counts, lambda c: F.when(c.isNull(), F.lit("invalid_count_value"))
