@@ -45,3 +45,19 @@ def test_serving_metrics_and_event_rates_streams_equal_batch(spark, sf001, tmp_p
     events = Tables(spark, sf001).interactions
     rates = jobs.event_rates_stream(spark, read_stream(spark, sf001, "interactions"), str(tmp_path / "rates"))
     assert _rows(rates) == _rows(jobs.event_rates_batch(events))
+
+
+def test_serving_minutes_finalise_behind_the_watermark(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "serving")
+    requests, second = _two_deliveries(spark, sf001, "serving_requests", src)
+    jobs.serving_metrics_stream(spark, read_stream(spark, src, "serving_requests"), out)
+    second.write.mode("append").parquet(os.path.join(src, "serving_requests.parquet"))
+    final = jobs.serving_metrics_stream(spark, read_stream(spark, src, "serving_requests"), out)
+    finished = spark.read.parquet(os.path.join(out, "final")).drop("batch_id")
+    corrected = jobs.recompute_late_minutes(spark, out)
+    keys = ["minute", "status"]
+    merged = finished.join(corrected.select(*keys), keys, "left_anti").unionByName(corrected)
+    # Every finished minute, with late corrections applied, equals the batch result.
+    batch = jobs.serving_metrics_batch(requests)
+    assert _rows(merged) == _rows(batch.join(merged.select(*keys), keys, "left_semi"))
+    assert merged.count() > 0 and final.count() == batch.count()
