@@ -173,3 +173,24 @@ def test_model_input_and_targets_follow_the_canvas(spark):
     assert (decode_grid(got.target.counts, 256, 256) == small).all()
     yy, xx = np.nonzero(big)
     assert got.box == [xx.min(), yy.min(), xx.max(), yy.max()]
+
+
+def test_serving_prompts_and_expand_only_noise(spark):
+    rows = [(1, 200, 100, [10.0, 20.0, 30.0, 40.0], [[5.0, 6.0]]),
+            (2, 200, 100, [-1.0, 0.0, 5.0, 5.0], None),
+            (3, 200, 100, None, [[50.0, 60.0], [1.0, 1.0]])]
+    df = spark.createDataFrame(rows, "key int, height int, width int, box array<double>, points array<array<double>>")
+    got = {r.key: r for r in mk.serving_prompts(df).collect()}
+    s = 1024 / 200
+    assert got[1].point_coords == [[10 * s, 20 * s], [40 * s, 60 * s]] and got[1].point_labels == [2, 3]
+    assert got[2].point_coords == [[50 * s, 100 * s]] and got[2].point_labels == [1]
+    assert got[3].point_coords == [[50 * s, 60 * s]] and got[3].point_labels == [1]
+    boxes = spark.createDataFrame([(i, [10.0, 10.0, 20.0, 30.0], 50, 60) for i in range(400)],
+                                  "key int, box array<double>, width int, height int")
+    out = mk.expand_boxes(boxes).collect()
+    changed = [r for r in out if r.noisy_box != r.box]
+    assert 0.2 < len(changed) / len(out) < 0.4
+    for r in changed:
+        x, y, w, h = r.noisy_box
+        assert x <= 10 and y <= 10 and x + w >= 30 and y + h >= 40
+        assert x >= 0 and y >= 0 and x + w <= 50 + 1e-9 and y + h <= 60 + 1e-9

@@ -61,3 +61,12 @@ def test_serving_minutes_finalise_behind_the_watermark(spark, sf001, tmp_path):
     batch = jobs.serving_metrics_batch(requests)
     assert _rows(merged) == _rows(batch.join(merged.select(*keys), keys, "left_semi"))
     assert merged.count() > 0 and final.count() == batch.count()
+
+
+def test_sliding_event_rates_count_each_window(spark, sf001):
+    events = Tables(spark, sf001).interactions
+    got = jobs.sliding_event_rates(events, "10 minutes", "1 minute").collect()
+    pdf = events.toPandas().drop_duplicates("event_id")
+    for r in got[:200]:
+        n = ((pdf["ts"] >= r.window_start) & (pdf["ts"] < r.window_end) & (pdf["kind"] == r.kind)).sum()
+        assert r.events == n and r.per_minute == n / 10
