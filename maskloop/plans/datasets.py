@@ -33,7 +33,7 @@ def merge_manifests(spark: SparkSession, data_dir: str, root: str = "/data") ->
     return ds.merge_manifests(Tables(spark, data_dir).manifests, root)
 
 
-def take_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.5,
+def take_fraction(spark: SparkSession, data_dir: str, fraction: float = 0.05,
                   root: str = "/data") -> DataFrame:
     return ds.take_fraction(scan_manifest(spark, data_dir, root), fraction)
 

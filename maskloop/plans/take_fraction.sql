@@ -16,4 +16,4 @@ WITH lines AS (
   FROM lines
 )
 SELECT manifest, image_path, annotation_path, CAST(position AS INTEGER) AS position
-FROM ranked WHERE position <= greatest(1, floor(0.5 * n))
+FROM ranked WHERE position <= greatest(1, floor(0.05 * n))
