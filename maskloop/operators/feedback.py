@@ -16,6 +16,7 @@ from maskloop.functions.jsonfields import (is_blank, with_bbox_check, with_box_n
                                            with_json_list, with_points_check, with_rle_mask_check)
 from maskloop.functions.numbers import python_fixed
 from maskloop.functions.rle import fg_area
+from maskloop.operators.ordering import exact_percentiles
 from maskloop.session import stage
 
 CANDIDATE_COLUMNS = ["generationId", "userId", "assetId", "createdAt", "bbox", "pointCoords",
@@ -301,16 +302,22 @@ def feedback_daily_funnel(generations: DataFrame) -> DataFrame:
 
 
 def user_edit_profile(generations: DataFrame, users: DataFrame) -> DataFrame:
-    """Per user: generations, saves, mean edited pixels, p90 tries, heavy-edit share, opt-in."""
+    """Per user: generations, saves, mean edited pixels, p90 tries, heavy-edit share, opt-in.
+
+    The p90 is exact and distributed (a user with a tenth of all rows is ranked across many
+    tasks, not collected into one).
+    """
     u = users.select(F.col("id").alias("_uid"), F.col("mlTrainingOptIn"))
     g = generations.join(u, F.col("userId") == F.col("_uid"), "inner")
-    return (g.groupBy("userId")
+    p90 = exact_percentiles(g, ["userId"], "numTries", {"p90_tries": 0.9})
+    base = (g.groupBy("userId")
             .agg(F.count(F.lit(1)).alias("generations"),
                  F.count_if(F.col("saved") == F.lit(True)).alias("saved"),
                  F.avg(F.when(F.col("editedPixels") >= 0, F.col("editedPixels"))).alias("mean_edited_pixels"),
-                 F.percentile(F.col("numTries").cast("double"), 0.9).alias("p90_tries"),
                  (F.count_if(F.col("editedPixels") > 1500) / F.count(F.lit(1))).alias("heavy_edit_share"),
                  F.coalesce(F.max(F.col("mlTrainingOptIn") == F.lit(True)), F.lit(False)).alias("opted_in")))
+    return base.join(p90, "userId", "left").select(
+        "userId", "generations", "saved", "mean_edited_pixels", "p90_tries", "heavy_edit_share", "opted_in")
 
 
 def retrain_lineage_report(generations: DataFrame) -> DataFrame:
