@@ -66,7 +66,7 @@ def complete_pairs(objects: DataFrame) -> DataFrame:
     return images.intersect(annotations)
 
 
-def _with_content(paths: DataFrame, objects: DataFrame, path_col: str) -> DataFrame:
+def with_content(paths: DataFrame, objects: DataFrame, path_col: str) -> DataFrame:
     """Attach the bytes of ``path_col`` (a join on path; bytes come last)."""
     files = objects.select(F.col("path").alias("_path"), F.col("content"))
     return paths.join(files, F.col(path_col) == F.col("_path"), "left").drop("_path")
@@ -161,7 +161,8 @@ def annotation_profile(docs: DataFrame) -> DataFrame:
         F.when(listed & (n > 0), F.array_min("_ratios")).alias("ratio_min"),
         F.when(listed & (n > 0), F.array_max("_ratios")).alias("ratio_max"),
         F.when(listed & (n > 0), total / n).alias("ratio_mean"),
-        F.when(listed, F.coalesce(outside, F.lit(False))).alias("outside"))
+        F.when(listed, F.coalesce(outside, F.lit(False))).alias("outside"),
+        F.when(listed, F.col("_boxes")).alias("valid_boxes"))
 
 
 BBOX_COLUMNS = ["annotation_count", "valid_bbox_count", "ratio_min", "ratio_max", "ratio_mean", "outside"]
@@ -348,9 +349,16 @@ def classify_samples(pairs: DataFrame, stats: DataFrame, profiles: DataFrame,
     ``stats`` from :func:`image_stats` (plus ``exact_dup``/``near_dup`` marks) and ``profiles``
     from :func:`annotation_profile`, all keyed by sample_id.
     """
-    df = pairs.join(stats, "sample_id", "left").join(profiles, "sample_id", "left")
+    df = (pairs.join(stats, "sample_id", "left")
+          .join(profiles.drop("ratio_min", "ratio_max", "ratio_mean", "outside"), "sample_id", "left"))
     r = rules
     W, H = F.col("width"), F.col("height")
+    # Box checks measure boxes against the decoded image, whatever the file claims.
+    ratios = F.transform("valid_boxes", lambda b: F.try_divide(F.get(b, 2) * F.get(b, 3), W * H))
+    df = (df.withColumn("ratio_min", F.array_min(ratios)).withColumn("ratio_max", F.array_max(ratios))
+          .withColumn("outside", F.exists("valid_boxes", lambda b: (F.get(b, 0) + F.get(b, 2) < 0)
+                                          | (F.get(b, 1) + F.get(b, 3) < 0) | (F.get(b, 0) > W)
+                                          | (F.get(b, 1) > H))))
     bad_json = ~F.coalesce(F.col("json_ok"), F.lit(False))
     stop = stop_reason(df)
     is_list = F.col("annotation_count").isNotNull()
