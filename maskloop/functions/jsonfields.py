@@ -34,7 +34,7 @@ def parse_json_text(col: Column) -> Column:
     return F.when(~unbalanced, parsed)
 
 
-def _element_double(e: Column, allow_bool: bool = True) -> Column:
+def element_double(e: Column, allow_bool: bool = True) -> Column:
     kind = F.schema_of_variant(e)
     ok = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL") | (kind == "STRING")
     if allow_bool:
@@ -66,7 +66,7 @@ def with_bbox_check(df: DataFrame, source: str, target: str) -> DataFrame:
     """
     p = f"_{target}_"
     df = with_json_list(df, source, p)
-    df = df.withColumn(p + "nums", F.transform(F.col(p + "items"), lambda e: _element_double(e)))
+    df = df.withColumn(p + "nums", F.transform(F.col(p + "items"), lambda e: element_double(e)))
     nums = F.col(p + "nums")
     w, h = F.try_element_at(nums, F.lit(3)), F.try_element_at(nums, F.lit(4))
     err = (F.when(F.col(p + "lerr").isNotNull(), F.col(p + "lerr"))
@@ -87,7 +87,7 @@ def with_box_numbers(df: DataFrame, source: str, target: str) -> DataFrame:
     p = f"_{target}_"
     df = with_json_list(df, source, p)
     df = df.withColumn(p + "nums", F.transform(F.col(p + "items"),
-                                               lambda e: _element_double(e, allow_bool=False)))
+                                               lambda e: element_double(e, allow_bool=False)))
     ok = (F.size(F.col(p + "items")) == 4) & ~F.exists(F.col(p + "nums"), lambda v: v.isNull())
     return (df.withColumn(target, F.when(ok, F.col(p + "nums")))
             .drop(p + "items", p + "lerr", p + "nums"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from maskloop.config import IngestRules
-from maskloop.functions.jsonfields import _element_double, parse_json_text
+from maskloop.functions.jsonfields import element_double, parse_json_text
 from maskloop.functions.paths import ext_of, file_name, parent_of, stem_of
 from maskloop.functions.png import decode_png, grey
 from maskloop.session import spread_for_cpu
@@ -105,7 +105,7 @@ def _annotation_list(doc: Column) -> Column:
 def _numbers(items: Column, allow_text: bool) -> Column:
     """Doubles of a variant list, or null when any element is not a number."""
     if allow_text:
-        nums = F.transform(items, lambda e: _element_double(e))
+        nums = F.transform(items, lambda e: element_double(e))
     else:
         nums = F.transform(items, lambda e: F.when(
             F.schema_of_variant(e).isin("BIGINT", "DOUBLE", "FLOAT")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from maskloop.config import Rollback
-from maskloop.functions.jsonfields import _element_double, with_json_list
+from maskloop.functions.jsonfields import element_double, with_json_list
 from maskloop.operators.ordering import exact_percentiles, with_global_rank
 from maskloop.session import broadcast_if_small
 
@@ -242,7 +242,7 @@ def admit_requests(interactions: DataFrame, assets: DataFrame) -> DataFrame:
     gen = dedupe_events(interactions.where(F.col("kind") == "generate"))
     gen = with_json_list(gen, "bbox", "_b")
     gen = with_json_list(gen, "pointCoords", "_p")
-    nums = F.transform(F.col("_bitems"), lambda e: _element_double(e))
+    nums = F.transform(F.col("_bitems"), lambda e: element_double(e))
     box_ok = F.coalesce((F.size("_bitems") == 4) & ~F.exists(nums, lambda v: v.isNull()), F.lit(False))
     owners = assets.select(F.col("id").alias("_aid"), F.col("ownerId").alias("_owner"))
     joined = gen.join(owners, F.col("assetId") == F.col("_aid"), "left")
