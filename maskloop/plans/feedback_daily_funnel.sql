@@ -1,7 +1,7 @@
 WITH hot AS (
   SELECT userId FROM generations GROUP BY userId ORDER BY count(*) DESC, userId LIMIT 1
 )
-SELECT CAST(createdAt AS DATE) AS day,
+SELECT CAST(timezone('UTC', createdAt) AS DATE) AS day,
        count(*) AS created,
        count(*) FILTER (WHERE saved = TRUE) AS saved,
        count(*) FILTER (WHERE saved = FALSE) AS unsaved,

@@ -1,5 +1,5 @@
 WITH r AS (SELECT DISTINCT * FROM serving_requests)
-SELECT CAST(ts AS DATE) AS day, count(*) AS requests,
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS requests,
   (count(*) FILTER (WHERE status <> 'ok'))::DOUBLE / count(*) AS error_rate,
   quantile_cont(inference_ms, 0.5) FILTER (WHERE status = 'ok') AS p50,
   quantile_cont(inference_ms, 0.95) FILTER (WHERE status = 'ok') AS p95,
