@@ -132,3 +132,52 @@ def test_mark_used_is_idempotent(spark):
     again, lineage2 = ds.mark_used(snap, ids, "R", F.lit(datetime(2024, 3, 1, tzinfo=timezone.utc)))
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, snap.collect()))
     assert lineage2.first().selectedForRetrainingAt == lineage.first().selectedForRetrainingAt
+
+
+def _compile_reason(row):
+    """The compile rules walked in plain Python (first failing check wins)."""
+    path = row.originalPath
+    if path is None or not path.strip():
+        return "missing_original_image"
+    try:
+        box = json.loads(row.bbox)
+        ok = isinstance(box, list) and len(box) == 4
+        vals = [float(v) for v in box] if ok else None
+        if not ok or not (vals[2] > 0 and vals[3] > 0):
+            return "invalid_row:bbox"
+    except (TypeError, ValueError):
+        return "invalid_row:bbox"
+    text = row.userSavedMask
+    try:
+        mask = json.loads(text) if text is not None and text.lstrip().startswith("{") else None
+        size, counts = mask.get("size"), mask.get("counts")
+        h, w = int(size[0]), int(size[1])
+        runs = [int(c) for c in counts]
+        if len(size) != 2 or h <= 0 or w <= 0 or min(runs, default=0) < 0 or sum(runs) != h * w:
+            return "invalid_row:mask"
+        if any(isinstance(c, float) and c != int(c) for c in counts) or any(isinstance(c, str) for c in counts):
+            return "invalid_row:mask"
+    except (TypeError, ValueError, AttributeError, IndexError):
+        return "invalid_row:mask"
+    if row.pointCoords is not None:
+        pts = json.loads(row.pointCoords) if row.pointCoords.strip() else None
+        pairs_ok = isinstance(pts, list) and all(
+            isinstance(p, list) and len(p) == 2 and all(isinstance(v, (int, float)) and not isinstance(v, bool)
+                                                        for v in p) for p in pts)
+        if pts is not None and not pairs_ok:
+            return "invalid_row:points"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compile_matches_rule_walk(spark, data_root, folder):
+    import os
+    from maskloop.operators import feedback as fb
+    from maskloop.sources.tables import Tables
+    d = os.path.join(data_root, folder)
+    t = Tables(spark, d)
+    batch = fb.select_training_batch(t.generations, t.app_users, t.assets, 5000)
+    rows = {r.generationId: r for r in batch.collect()}
+    got = {r.generationId: r.skip_reason for r in ds.compile_annotations(batch, "R").collect()}
+    want = {gid: _compile_reason(r) for gid, r in rows.items()}
+    assert got == want
