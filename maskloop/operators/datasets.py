@@ -218,32 +218,43 @@ def mark_used(generations: DataFrame, ids: DataFrame, run_id: str,
     return snapshot, lineage
 
 
-def dataset_metadata(compiled: DataFrame, splits: DataFrame, run_id: str,
-                     fanout: int = 4096) -> DataFrame:
+def _json_string(col: Column) -> Column:
+    """A string column as a JSON string literal (quotes and escapes included)."""
+    return F.regexp_extract(F.to_json(F.array(col)), r"^\[(.*)\]$", 1)
+
+
+def dataset_metadata(compiled: DataFrame, splits: DataFrame, run_id: str, uri_prefix: str = "",
+                     order: tuple[str, ...] = ("createdAt", "generationId"), fanout: int = 8192) -> DataFrame:
     """One row: requested, accepted, skipped, train and val counts, and a content SHA-1.
 
-    The hash covers the accepted rows in generationId order.  Rows are hashed in blocks of
-    ``fanout`` consecutive ranks and the block digests are hashed again, level by level, so no
-    group ever holds more than ``fanout`` values however large the dataset.
+    The hash covers the accepted rows in selection order, each written as the JSON object
+    ``{"annotation_uri": …, "generationId": …, "image_uri": …}`` (keys sorted, ``", "`` and
+    ``": "`` separators) with the targets under ``uri_prefix``.  Up to ``fanout`` rows this is
+    the SHA-1 of the JSON array of those objects; beyond that, blocks of ``fanout`` consecutive
+    rows are hashed and the block digests are hashed the same way, level by level, so no group
+    ever holds more than ``fanout`` values however large the dataset.
     """
     accepted = compiled.where(F.col("skip_reason").isNull())
-    text = F.to_json(F.struct("generationId", "image_target", "annotation_target", "area"))
-    level = with_global_rank(accepted.select("generationId", text.alias("_t")), ["generationId"], "_r")
+    prefix = F.lit(uri_prefix)
+    text = F.format_string('{"annotation_uri": %s, "generationId": %s, "image_uri": %s}',
+                           _json_string(F.concat(prefix, F.col("annotation_target"))),
+                           _json_string(F.col("generationId")),
+                           _json_string(F.concat(prefix, F.col("image_target"))))
+    level = with_global_rank(accepted.select(*order, text.alias("_t")), list(order), "_r")
     level = level.select((F.col("_r") - 1).alias("_r"), "_t")
-    digest = None
     while True:
         blocks = (level.groupBy(F.floor(F.col("_r") / fanout).alias("_b"))
-                  .agg(F.sha1(F.array_join(
+                  .agg(F.sha1(F.concat(F.lit("["), F.array_join(
                       F.transform(F.array_sort(F.collect_list(F.struct("_r", "_t"))),
-                                  lambda s: s.getField("_t")), "\n")).alias("_t")))
+                                  lambda s: s.getField("_t")), ", "), F.lit("]"))).alias("_t")))
         n_blocks = blocks.count()
         if n_blocks == 0:
-            digest = compiled.sparkSession.range(1).select(F.sha1(F.lit("")).alias("content_sha1"))
+            digest = compiled.sparkSession.range(1).select(F.sha1(F.lit("[]")).alias("content_sha1"))
             break
         if n_blocks == 1:
             digest = blocks.select(F.col("_t").alias("content_sha1"))
             break
-        level = blocks.select(F.col("_b").alias("_r"), "_t")
+        level = blocks.select(F.col("_b").alias("_r"), _json_string(F.col("_t")).alias("_t"))
     counts = compiled.agg(F.count(F.lit(1)).alias("requested"),
                           F.count_if(F.col("skip_reason").isNull()).alias("accepted"),
                           F.count_if(F.col("skip_reason").isNotNull()).alias("skipped"))

@@ -181,3 +181,25 @@ def test_compile_matches_rule_walk(spark, data_root, folder):
     got = {r.generationId: r.skip_reason for r in ds.compile_annotations(batch, "R").collect()}
     want = {gid: _compile_reason(r) for gid, r in rows.items()}
     assert got == want
+
+
+def test_content_hash_is_the_digest_of_the_accepted_rows(spark, sf001):
+    import hashlib
+    from maskloop.operators import feedback as fb
+    from maskloop.sources.tables import Tables
+    t = Tables(spark, sf001)
+    batch = fb.select_training_batch(t.generations, t.app_users, t.assets, 5000)
+    compiled = ds.compile_annotations(batch, "R")
+    rows = sorted((r.createdAt, r.generationId, r.image_target, r.annotation_target)
+                  for r in compiled.where("skip_reason IS NULL").collect())
+    accepted = [{"generationId": g, "image_uri": "s3://raw/" + i, "annotation_uri": "s3://raw/" + a}
+                for _, g, i, a in rows]
+    splits = compiled.select("generationId", F.lit("train").alias("split"))
+    meta = ds.dataset_metadata(compiled, splits, "R", uri_prefix="s3://raw/").first()
+    assert meta.content_sha1 == hashlib.sha1(json.dumps(accepted, sort_keys=True).encode()).hexdigest()
+    # Above the block size, block digests are hashed as a JSON list of their hex strings.
+    blocks = [hashlib.sha1(json.dumps(accepted[i:i + 50], sort_keys=True).encode()).hexdigest()
+              for i in range(0, len(accepted), 50)]
+    small = ds.dataset_metadata(compiled, splits, "R", uri_prefix="s3://raw/", fanout=50).first()
+    if len(blocks) <= 50:
+        assert small.content_sha1 == hashlib.sha1(json.dumps(blocks).encode()).hexdigest()
