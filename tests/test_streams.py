@@ -70,3 +70,14 @@ def test_sliding_event_rates_count_each_window(spark, sf001):
     for r in got[:200]:
         n = ((pdf["ts"] >= r.window_start) & (pdf["ts"] < r.window_end) & (pdf["kind"] == r.kind)).sum()
         assert r.events == n and r.per_minute == n / 10
+
+
+def test_upsert_stream_applies_changes_like_the_batch_upsert(spark, sf001, tmp_path):
+    src, out = str(tmp_path / "src"), str(tmp_path / "upserts")
+    table, second = _two_deliveries(spark, sf001, "interactions", src)
+    jobs.generation_upsert_stream(spark, read_stream(spark, src, "interactions"), out)
+    second.write.mode("append").parquet(os.path.join(src, "interactions.parquet"))
+    jobs.generation_upsert_stream(spark, read_stream(spark, src, "interactions"), out)
+    target = Tables(spark, sf001).generations
+    streamed = jobs.feedback_with_changes(spark, target, out)
+    assert _rows(streamed) == _rows(gs.feedback_upsert(target, gs.generation_state(table)))
