@@ -96,7 +96,24 @@ def split_seeded(stems: DataFrame, n: int, seed: int = 42,
     The order is ``md5(seed:stem)`` then the stem, so it repeats for the same seed and stems
     whatever the partitioning.
     """
-    a, b, _ = split_counts(n, fractions)
+    return split_by_counts(stems, split_counts(n, fractions), seed, names)
+
+
+def two_stage_counts(n: int, fractions: tuple[float, float, float] = (0.7, 0.15, 0.15)) -> tuple[int, int, int]:
+    """Part sizes of a split made in two stages: the first part takes floor(f1 n), then the
+    second takes floor(f2 / (f2 + f3) × rest) of what is left, and the third the remainder."""
+    if abs(sum(fractions) - 1.0) > 1e-9:
+        raise ValueError("split fractions must sum to 1")
+    first = int(n * fractions[0])
+    rest = n - first
+    second = int(rest * fractions[1] / (fractions[1] + fractions[2]))
+    return first, second, rest - second
+
+
+def split_by_counts(stems: DataFrame, counts: tuple[int, int, int], seed: int,
+                    names: tuple[str, str, str]) -> DataFrame:
+    """Assign parts of the given sizes in the seeded hash order of the stems."""
+    a, b, _ = counts
     ranked = with_global_rank(
         stems.withColumn("_h", F.md5(F.concat(F.lit(f"{seed}:"), F.col("stem")))), ["_h", "stem"])
     r = F.col("rank")

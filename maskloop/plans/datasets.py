@@ -44,6 +44,30 @@ def split_seeded(spark: SparkSession, data_dir: str, seed: int = 42,
     return ds.split_seeded(stems, stems.count(), seed, fractions)
 
 
+def write_split_manifests(spark: SparkSession, data_dir: str, out_path: str, seed: int = 42,
+                          fractions: tuple[float, float, float] = (0.7, 0.15, 0.15),
+                          names: tuple[str, str, str] = ("train", "val", "prod"),
+                          bucket: str = "raw") -> dict:
+    """Split the complete pairs of the object store in two stages and write one CSV manifest
+    per split (``image_uri, annotation_uri``) plus a JSON record of seed, fractions and counts."""
+    t = Tables(spark, data_dir)
+    stems = stage(spark, corpus.complete_pairs(t.objects), "pair_stems")
+    n = stems.count()
+    counts = ds.two_stage_counts(n, fractions)
+    split = ds.split_by_counts(stems, counts, seed, names)
+    objects = t.objects.select("path", "stem", "ext")
+    images = objects.where(F.col("ext") == ".jpg").groupBy("stem").agg(F.min("path").alias("_img"))
+    anns = objects.where(F.col("ext") == ".json").groupBy("stem").agg(F.min("path").alias("_ann"))
+    rows = split.join(images, "stem").join(anns, "stem").select(
+        "split", F.concat(F.lit(f"s3://{bucket}/"), "_img").alias("image_uri"),
+        F.concat(F.lit(f"s3://{bucket}/"), "_ann").alias("annotation_uri"))
+    rows.write.mode("overwrite").partitionBy("split").option("header", True).csv(f"{out_path}/manifests")
+    record = {"seed": seed, "fractions": dict(zip(names, fractions)), "counts": dict(zip(names, counts))}
+    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string").write.mode(
+        "overwrite").text(f"{out_path}/split_record")
+    return record
+
+
 def _passed(spark: SparkSession, data_dir: str) -> DataFrame:
     g = Tables(spark, data_dir).generations
     return g.where(F.col("qualityStatus") == "pass").select(F.col("id").alias("generationId"))
@@ -74,13 +98,17 @@ def filter_existing_objects(spark: SparkSession, data_dir: str,
 
 
 def retraining_selection(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
-                         cfg: Retraining = Retraining()) -> DataFrame | None:
+                         cfg: Retraining = Retraining(), existing_first: bool = False) -> DataFrame | None:
     """Compiled and split rows of one retraining run, or None when too few rows are ready.
 
     The ready count is the one number read on the driver; it decides whether the run starts.
     """
     t = Tables(spark, data_dir)
     ready = fb.ready_rows(t.generations, t.app_users, t.assets)
+    if existing_first:
+        # Optionally drop rows whose photo is missing before the batch is cut, so one missing
+        # file does not abort a run that selects exactly the threshold.
+        ready = ready.join(t.objects.select(F.col("path").alias("originalPath")), "originalPath", "left_semi")
     if ready.count() < cfg.threshold:
         return None
     batch = fb.as_feedback_rows(ready.orderBy("createdAt", "id").limit(cfg.threshold))

@@ -203,3 +203,22 @@ def test_content_hash_is_the_digest_of_the_accepted_rows(spark, sf001):
     small = ds.dataset_metadata(compiled, splits, "R", uri_prefix="s3://raw/", fanout=50).first()
     if len(blocks) <= 50:
         assert small.content_sha1 == hashlib.sha1(json.dumps(blocks).encode()).hexdigest()
+
+
+def test_two_stage_split_and_written_manifests(spark, sf001, tmp_path):
+    from maskloop.plans import datasets as plans_ds
+    assert ds.two_stage_counts(100) == (70, 15, 15)
+    assert ds.two_stage_counts(57) == (39, 9, 9)
+    record = plans_ds.write_split_manifests(spark, sf001, str(tmp_path))
+    manifests = spark.read.option("header", True).csv(str(tmp_path / "manifests"))
+    got = {r.split: r["count"] for r in manifests.groupBy("split").count().collect()}
+    assert got == record["counts"] and sum(got.values()) == 57
+    assert manifests.where(~F.col("image_uri").startswith("s3://raw/")).count() == 0
+
+
+def test_existing_objects_can_be_required_before_the_limit(spark, sf001):
+    from maskloop.config import Retraining
+    from maskloop.plans import datasets as plans_ds
+    # No library photo is in the object table, so requiring them leaves nothing ready.
+    assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1), existing_first=True) is None
+    assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1)) is not None
