@@ -31,6 +31,11 @@ class Reference:
 
 def cvm_z(ref: Reference, windows: np.ndarray) -> np.ndarray:
     """Standardised statistic of each row of ``windows`` (shape W × m) against ``ref``."""
+    return cvm_t_z(ref, windows)[1]
+
+
+def cvm_t_z(ref: Reference, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Raw statistic T and its standardised value for each row of ``windows``."""
     w = np.sort(np.asarray(windows, dtype=np.float64), axis=1)
     rows, m = w.shape
     n = ref.n
@@ -47,7 +52,7 @@ def cvm_z(ref: Reference, windows: np.ndarray) -> np.ndarray:
     t = n * m / big_n ** 2 * total
     mean = (1 + 1 / big_n) / 6
     var = (big_n + 1) * (4 * n * m * big_n - 3 * (n * n + m * m) - 2 * n * m) / (180 * big_n ** 2 * n * m)
-    return (t - mean) / np.sqrt(var)
+    return t, (t - mean) / np.sqrt(var)
 
 
 def cvm_z_brute(reference: np.ndarray, window: np.ndarray) -> float:

@@ -194,3 +194,26 @@ def test_serving_prompts_and_expand_only_noise(spark):
         x, y, w, h = r.noisy_box
         assert x <= 10 and y <= 10 and x + w >= 30 and y + h >= 40
         assert x >= 0 and y >= 0 and x + w <= 50 + 1e-9 and y + h <= 60 + 1e-9
+
+
+def test_window_scores_match_direct_windows(spark):
+    from maskloop.operators import drift as dr
+    rng = np.random.default_rng(8)
+    ref = {f: Reference(*np.unique(np.round(rng.normal(size=300), 1), return_counts=True)) for f in dr.FEATURES}
+    n = 120
+    vals = np.round(rng.normal(0.5, 1, size=(n, len(dr.FEATURES))), 1)
+    rows = [(i, None, i + 1, *map(float, vals[i])) for i in range(n)]
+    schema = "event_id long, ts timestamp, rank long, " + ", ".join(f"{f} float" for f in dr.FEATURES)
+    df = spark.createDataFrame(rows, schema)
+    bc = spark.sparkContext.broadcast(ref)
+    limits = {f: 2.0 for f in dr.FEATURES}
+    got = {r.rank: r for r in dr.score_windows(df, bc, limits, window=25, block=40).collect()}
+    vals32 = vals.astype(np.float32).astype(np.float64)
+    for r in range(1, n + 1):
+        if r < 25:
+            assert got[r].scores is None and not got[r].drift
+            continue
+        win = vals32[r - 25:r]
+        exp = [cvm_z(ref[f], win[None, :, j])[0] for j, f in enumerate(dr.FEATURES)]
+        assert got[r].scores == pytest.approx(exp)
+        assert got[r].drift == any(e > 2.0 for e in exp)

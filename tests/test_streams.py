@@ -81,3 +81,10 @@ def test_upsert_stream_applies_changes_like_the_batch_upsert(spark, sf001, tmp_p
     target = Tables(spark, sf001).generations
     streamed = jobs.feedback_with_changes(spark, target, out)
     assert _rows(streamed) == _rows(gs.feedback_upsert(target, gs.generation_state(table)))
+
+
+def test_drift_stream_equals_batch_scores_in_one_micro_batch(spark, sf001):
+    from maskloop.plans import drift
+    batch = drift.drift_scores(spark, sf001).select("event_id", "rank", "scores", "drift")
+    streamed = drift.drift_monitor_stream(spark, sf001).select("event_id", "rank", "scores", "drift")
+    assert _rows(batch) == _rows(streamed)
