@@ -13,6 +13,7 @@ from maskloop.config import Retraining
 from maskloop.plans import corpus, datasets, evaluation, monitoring
 
 NOW = datetime(2024, 3, 2, tzinfo=timezone.utc)
+# A made-up accepted training report for the tests.
 ACCEPTED = {"status": "passed", "metrics": {"dice": 0.9}, "qualityGate": {"passed": True},
             "mlflow": {"runId": "m1", "registered": True, "modelName": "seg", "modelVersion": "7"}}
 
