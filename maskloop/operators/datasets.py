@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from maskloop.functions.jsonfields import (is_blank, parse_json_text, with_bbox_check,
                                            with_rle_mask_check)
-from maskloop.functions.paths import ext_of, file_name, resolve_uri, stem_of
+from maskloop.functions.paths import ext_of, resolve_uri, stem_of
 from maskloop.functions.rle import fg_area
 from maskloop.operators.ordering import with_global_rank, with_group_rank
 

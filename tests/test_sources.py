@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from maskloop.operators import corpus as co
 from maskloop.sources.files import list_objects, read_manifest_files
