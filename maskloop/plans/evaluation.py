@@ -142,8 +142,11 @@ def write_instance_index(spark: SparkSession, data_dir: str, out_path: str,
     if stored is not None and stored != settings:
         raise ValueError(f"stored instance index was built with {stored}, not {settings}")
     if stored is None:
-        instance_index(spark, data_dir).write.partitionBy("split").parquet(f"{out_path}/index")
-        spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "value string").write.text(settings_path)
+        # The settings file is written last and marks the index complete; a run that died
+        # before it simply rewrites the index.
+        instance_index(spark, data_dir).write.mode("overwrite").partitionBy("split").parquet(f"{out_path}/index")
+        (spark.createDataFrame([(json.dumps(settings, sort_keys=True),)], "value string")
+         .write.mode("overwrite").text(settings_path))
     return f"{out_path}/index"
 
 
