@@ -10,6 +10,7 @@ from maskloop.operators import feedback as fb
 from maskloop.operators import generations as gs
 from maskloop.operators import monitoring as mo
 from maskloop.session import broadcast_if_small, run_folder, stage
+from maskloop.sinks.audit import append_run_partition
 from maskloop.sources.tables import Tables, read_stream
 from maskloop.streaming import jobs
 
@@ -46,8 +47,12 @@ def upload_dedupe_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return mo.dedupe_uploads(t.uploads, t.assets, t.app_users).select("upload_id", "outcome", "asset_id")
 
 
-def run_upload_dedupe(spark: SparkSession, data_dir: str, assets_out: str) -> DataFrame:
-    """Resolve uploads and append one new asset per new (owner, content) to ``assets_out``."""
+def run_upload_dedupe(spark: SparkSession, data_dir: str, assets_out: str, run_id: str = "uploads") -> DataFrame:
+    """Resolve uploads and append one new asset per new (owner, content) to ``assets_out``.
+
+    New assets go to the run's own partition, so a retried run replaces what it wrote instead
+    of adding the assets twice.
+    """
     t = Tables(spark, data_dir)
     resolved = stage(spark, mo.dedupe_uploads(t.uploads, t.assets, t.app_users), "uploads_resolved")
     new = resolved.where(F.col("outcome") == "new_asset").select(
@@ -56,7 +61,7 @@ def run_upload_dedupe(spark: SparkSession, data_dir: str, assets_out: str) -> Da
         F.concat(F.lit("library/"), F.col("userId"), F.lit("/"), F.col("fileName")).alias("originalPath"),
         F.col("fileName").alias("originalFileName"), F.unhex("_sha").alias("checksum"),
         F.col("ts").alias("fileCreatedAt"))
-    new.write.mode("append").parquet(assets_out)
+    append_run_partition(new.withColumn("run_id", F.lit(run_id)), assets_out, run_id)
     return resolved.select("upload_id", "outcome", "asset_id")
 
 

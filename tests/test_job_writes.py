@@ -60,7 +60,8 @@ def test_corpus_ingest_routes_every_file(spark, sf001, out_dir):
 
 
 def test_upload_dedupe_appends_new_assets(spark, sf001, out_dir):
-    out = monitoring.run_upload_dedupe(spark, sf001, f"{out_dir}/assets")
+    out = monitoring.run_upload_dedupe(spark, sf001, f"{out_dir}/assets", "u1")
+    monitoring.run_upload_dedupe(spark, sf001, f"{out_dir}/assets", "u1")  # a retry
     new = spark.read.parquet(f"{out_dir}/assets")
     assert new.count() == out.where(F.col("outcome") == "new_asset").count()
     assert new.where(F.length("checksum") != 20).count() == 0
