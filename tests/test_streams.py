@@ -88,3 +88,11 @@ def test_drift_stream_equals_batch_scores_in_one_micro_batch(spark, sf001):
     batch = drift.drift_scores(spark, sf001).select("event_id", "rank", "scores", "drift")
     streamed = drift.drift_monitor_stream(spark, sf001).select("event_id", "rank", "scores", "drift")
     assert _rows(batch) == _rows(streamed)
+
+
+def test_stored_detector_scores_like_a_fitted_one(spark, sf001, tmp_path):
+    from maskloop.plans import drift
+    path = drift.write_drift_model(spark, sf001, str(tmp_path / "detector"))
+    fitted = drift.drift_scores(spark, sf001).select("event_id", "scores", "drift")
+    stored = drift.drift_scores(spark, sf001, model_path=path).select("event_id", "scores", "drift")
+    assert _rows(fitted) == _rows(stored)
