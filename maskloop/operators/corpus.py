@@ -247,9 +247,12 @@ def attach_sidecars(objects: DataFrame, encoder_maps: DataFrame) -> DataFrame:
     teacher = (encoder_maps.where(F.col("producer") == "teacher")
                .select("sample_id", "shape").dropDuplicates(["sample_id"]))
     paired = images.join(teacher, "sample_id")
+    name = F.concat(F.col("sample_id"), F.lit(".json"))
     folder = parent_of(F.col("image_path"))
-    near = F.concat(folder, F.lit("/"), F.col("sample_id"), F.lit(".json"))
-    up = F.concat(parent_of(folder), F.lit("/"), F.col("sample_id"), F.lit(".json"))
+    inside = lambda f: F.when(f == "", name).otherwise(F.concat(f, F.lit("/"), name))
+    near = inside(folder)
+    # An image at the top level has no folder above its own.
+    up = F.when(folder != "", inside(parent_of(folder)))
     paired = paired.withColumn("_near", near).withColumn("_up", up)
     anns = objects.where(F.col("ext") == ".json").select("path")
     a1 = anns.select(F.col("path").alias("_a1"))

@@ -13,5 +13,7 @@ WITH files AS (
 SELECT f.sample_id, f.image_path, f.shape,
   coalesce(a1.path, a2.path) AS annotation_path
 FROM folders f
-LEFT JOIN anns a1 ON a1.path = f.folder || '/' || f.sample_id || '.json'
-LEFT JOIN anns a2 ON a2.path = regexp_extract(f.folder, '^(.*)/[^/]*$', 1) || '/' || f.sample_id || '.json'
+LEFT JOIN anns a1 ON a1.path = CASE WHEN f.folder = '' THEN '' ELSE f.folder || '/' END || f.sample_id || '.json'
+LEFT JOIN anns a2 ON f.folder <> '' AND a2.path =
+  CASE WHEN regexp_extract(f.folder, '^(.*)/[^/]*$', 1) = '' THEN ''
+       ELSE regexp_extract(f.folder, '^(.*)/[^/]*$', 1) || '/' END || f.sample_id || '.json'

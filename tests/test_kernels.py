@@ -217,3 +217,14 @@ def test_window_scores_match_direct_windows(spark):
         exp = [cvm_z(ref[f], win[None, :, j])[0] for j, f in enumerate(dr.FEATURES)]
         assert got[r].scores == pytest.approx(exp)
         assert got[r].drift == any(e > 2.0 for e in exp)
+
+
+def test_sidecar_lookup_next_to_and_above_the_image(spark):
+    paths = ["a.jpg", "a.json", "d1/b.jpg", "b.json", "d1/d2/c.jpg", "d1/c.json", "d1/d2/c.json",
+             "d3/e.jpg", "x/e.json"]
+    rows = [(p, p.rsplit("/", 1)[-1].rsplit(".", 1)[0], "." + p.rsplit(".", 1)[1], 1, b"x") for p in paths]
+    objects = spark.createDataFrame(rows, "path string, stem string, ext string, length bigint, content binary")
+    maps = spark.createDataFrame([(s, "teacher", [4, 4, 4], [0.0] * 64) for s in "abce"],
+                                 "sample_id string, producer string, shape array<int>, values array<float>")
+    got = {r.sample_id: r.annotation_path for r in co.attach_sidecars(objects, maps).collect()}
+    assert got == {"a": "a.json", "b": "b.json", "c": "d1/d2/c.json", "e": None}
