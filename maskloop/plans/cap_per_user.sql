@@ -9,4 +9,4 @@ WITH pending AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY userId ORDER BY createdAt, generationId, assetId) AS INTEGER) AS rank
   FROM pending
 )
-SELECT generationId, userId, createdAt, rank FROM ranked WHERE rank <= 10
+SELECT generationId, userId, timezone('UTC', createdAt) AS createdAt, rank FROM ranked WHERE rank <= 10

@@ -11,5 +11,5 @@ ranked AS (
   FROM deployments d JOIN r ON r.ts > d.deployed_at - INTERVAL 10 MINUTE AND r.ts <= d.deployed_at
   GROUP BY 1
 )
-SELECT d.deployed_at, iou.iou_median, p75.edit_p75
+SELECT timezone('UTC', d.deployed_at) AS deployed_at, iou.iou_median, p75.edit_p75
 FROM deployments d LEFT JOIN iou USING (deployed_at) LEFT JOIN p75 USING (deployed_at)

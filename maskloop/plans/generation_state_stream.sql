@@ -11,7 +11,7 @@ gen AS (
   SELECT generationId, count(*) AS n, sum(coalesce(editedPixels, 0)) AS px, sum(coalesce(elapsedMs, 0)) AS ms
   FROM e WHERE kind = 'edit' GROUP BY generationId
 )
-SELECT g.generationId, g.userId, g.assetId, g.bbox, g.pointCoords, g.ts AS createdAt,
+SELECT g.generationId, g.userId, g.assetId, g.bbox, g.pointCoords, timezone('UTC', g.ts) AS createdAt,
   CAST(1 + coalesce(x.n, 0) AS INTEGER) AS numTries,
   CAST(coalesce(x.px, 0) AS BIGINT) AS editedPixels,
   CAST(coalesce(g.elapsedMs, 0) + coalesce(x.ms, 0) AS BIGINT) AS processingTimeMs,

@@ -1,6 +1,6 @@
 SELECT retrainRunId, count(*) AS rows, count(DISTINCT userId) AS users,
-       min(usedForTrainingAt) AS first_used, max(usedForTrainingAt) AS last_used,
-       min(createdAt) AS first_created, max(createdAt) AS last_created
+       timezone('UTC', min(usedForTrainingAt)) AS first_used, timezone('UTC', max(usedForTrainingAt)) AS last_used,
+       timezone('UTC', min(createdAt)) AS first_created, timezone('UTC', max(createdAt)) AS last_created
 FROM generations
 WHERE usedForTraining = TRUE
 GROUP BY retrainRunId
