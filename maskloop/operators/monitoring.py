@@ -85,7 +85,10 @@ def bucket_histogram(requests: DataFrame) -> DataFrame:
     for m, bounds in HISTOGRAM_BOUNDS.items():
         v = F.col(m)
         aggs += [F.count_if(v <= F.lit(b)).alias(f"{m}__{i}") for i, b in enumerate(bounds)]
-        aggs += [F.count(v).alias(f"{m}__n"), F.sum(v).alias(f"{m}__sum")]
+        # Summed as exact decimals (the values carry at most a few decimals), so the total does
+        # not depend on the order in which partial sums meet.
+        aggs += [F.count(v).alias(f"{m}__n"),
+                 F.sum(v.cast("decimal(38,6)")).cast("double").alias(f"{m}__sum")]
     wide = r.groupBy("hour").agg(*aggs)
     rows = F.array(*[F.struct(
         F.lit(m).alias("metric"),
