@@ -62,18 +62,20 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
     n = F.col("_group_n")
     picks = []
     for name, q in quantiles.items():
-        pos = (n - 1) * F.lit(q)
-        lo, hi = F.floor(pos) + 1, F.ceil(pos) + 1
-        picks.append((name, lo, hi, pos - F.floor(pos)))
+        pos = (n - 1).cast("double") * F.lit(q)
+        picks.append((name, F.floor(pos), F.ceil(pos), pos))
     keep = F.lit(False)
     for _, lo, hi, _ in picks:
-        keep = keep | (F.col("_pos") == lo) | (F.col("_pos") == hi)
+        keep = keep | (F.col("_pos") == lo + 1) | (F.col("_pos") == hi + 1)
     near = ranked.where(keep)
     aggs = []
-    for name, lo, hi, frac in picks:
-        aggs += [F.max(F.when(F.col("_pos") == lo, F.col("_v"))).alias(f"_{name}_lo"),
-                 F.max(F.when(F.col("_pos") == hi, F.col("_v"))).alias(f"_{name}_hi"),
-                 F.max(frac).alias(f"_{name}_f")]
+    for name, lo, hi, pos in picks:
+        aggs += [F.max(F.when(F.col("_pos") == lo + 1, F.col("_v"))).alias(f"_{name}_lo"),
+                 F.max(F.when(F.col("_pos") == hi + 1, F.col("_v"))).alias(f"_{name}_hi"),
+                 F.max(lo).alias(f"_{name}_l"), F.max(hi).alias(f"_{name}_h"), F.max(pos).alias(f"_{name}_p")]
     out = near.groupBy(*group).agg(*aggs)
-    return out.select(*group, *[(F.col(f"_{k}_lo") + (F.col(f"_{k}_hi") - F.col(f"_{k}_lo"))
-                                 * F.col(f"_{k}_f")).alias(k) for k in quantiles])
+    # The same interpolation as Spark's percentile: (h − p)·v_l + (p − l)·v_h.
+    value = lambda k: F.when(F.col(f"_{k}_h") == F.col(f"_{k}_l"), F.col(f"_{k}_lo")).otherwise(
+        (F.col(f"_{k}_h") - F.col(f"_{k}_p")) * F.col(f"_{k}_lo")
+        + (F.col(f"_{k}_p") - F.col(f"_{k}_l")) * F.col(f"_{k}_hi"))
+    return out.select(*group, *[value(k).alias(k) for k in quantiles])
