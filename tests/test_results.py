@@ -223,3 +223,22 @@ def test_existing_objects_can_be_required_before_the_limit(spark, sf001):
     # No library photo is in the object table, so requiring them leaves nothing ready.
     assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1), existing_first=True) is None
     assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1)) is not None
+
+
+def test_reference_sql_agrees_on_edge_reports(spark):
+    import duckdb
+    from maskloop.plans.oracle import load
+    docs = [GOOD, variant(status="failed"), variant(status=...), variant(mlflow=...),
+            variant(mlflow__runId=""), variant(mlflow__registered="true"), variant(mlflow__modelVersion=None),
+            variant(qualityGate=[]), variant(qualityGate={"passed": False, "reason": "dice_low"}),
+            variant(qualityGate={"passed": 0, "failReason": "x"}), variant(metrics={}),
+            variant(status=True), variant(metrics__iou="0.9"), variant(metrics__dice=None), "{"]
+    df = results(spark, docs)
+    con = duckdb.connect()
+    con.execute("CREATE TABLE training_results AS SELECT * FROM (VALUES " + ", ".join(
+        "(?, ?)" for _ in docs) + ") t(run_id, payload)", [x for r in df.collect() for x in r])
+    for name, fn in (("accept_training_results", ev.accept_training_results),
+                     ("model_quality_gates", ev.model_quality_gates)):
+        want = sorted(con.execute(load(name)).fetchall())
+        got = sorted(tuple(r) for r in fn(df).collect())
+        assert got == want, name
