@@ -1,0 +1,21 @@
+WITH v AS (SELECT run_id, CASE WHEN json_valid(payload) THEN payload END AS p FROM training_results),
+c AS (
+  SELECT run_id,
+    CASE WHEN NOT coalesce(json_type(p) = 'OBJECT', FALSE) THEN ['result payload must be an object']
+    ELSE list_filter([
+    CASE WHEN NOT coalesce(json_type(p, '$.status') = 'VARCHAR' AND json_extract_string(p, '$.status') IN ('passed', 'failed'), FALSE) THEN 'status must be ''passed'' or ''failed''' END,
+    CASE WHEN NOT coalesce(json_type(p, '$.metrics') = 'OBJECT', FALSE) THEN 'metrics must be an object' END,
+    CASE WHEN coalesce(json_type(p, '$.metrics') = 'OBJECT', FALSE) AND NOT (json_type(p, '$.metrics.dice') IS NOT NULL) THEN 'metrics.dice is required' END,
+    CASE WHEN coalesce(json_type(p, '$.metrics') = 'OBJECT', FALSE) AND NOT (json_type(p, '$.metrics.iou') IS NOT NULL) THEN 'metrics.iou is required' END,
+    CASE WHEN coalesce(json_type(p, '$.metrics') = 'OBJECT', FALSE) AND NOT (json_type(p, '$.metrics.runtimeSeconds') IS NOT NULL) THEN 'metrics.runtimeSeconds is required' END,
+    CASE WHEN NOT coalesce(json_type(p, '$.qualityGate') = 'OBJECT', FALSE) THEN 'qualityGate must be an object' END,
+    CASE WHEN coalesce(json_type(p, '$.qualityGate') = 'OBJECT', FALSE) AND NOT (json_type(p, '$.qualityGate.passed') IS NOT NULL) THEN 'qualityGate.passed is required' END,
+    CASE WHEN NOT coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) THEN 'mlflow must be an object' END,
+    CASE WHEN coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) AND NOT coalesce(CASE WHEN json_type(p, '$.mlflow.trackingUri') IS NULL OR json_type(p, '$.mlflow.trackingUri') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.trackingUri') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.trackingUri')::BOOLEAN WHEN json_type(p, '$.mlflow.trackingUri') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.trackingUri')) > 0 WHEN json_type(p, '$.mlflow.trackingUri') = 'ARRAY' THEN json_array_length(p, '$.mlflow.trackingUri') > 0 WHEN json_type(p, '$.mlflow.trackingUri') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.trackingUri')) > 0 ELSE json_extract(p, '$.mlflow.trackingUri')::DOUBLE <> 0 END, FALSE) THEN 'mlflow.trackingUri is required' END,
+    CASE WHEN coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) AND NOT coalesce(CASE WHEN json_type(p, '$.mlflow.runId') IS NULL OR json_type(p, '$.mlflow.runId') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.runId') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.runId')::BOOLEAN WHEN json_type(p, '$.mlflow.runId') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.runId')) > 0 WHEN json_type(p, '$.mlflow.runId') = 'ARRAY' THEN json_array_length(p, '$.mlflow.runId') > 0 WHEN json_type(p, '$.mlflow.runId') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.runId')) > 0 ELSE json_extract(p, '$.mlflow.runId')::DOUBLE <> 0 END, FALSE) THEN 'mlflow.runId is required' END,
+    CASE WHEN coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) AND NOT (json_type(p, '$.mlflow.registered') IS NOT NULL) THEN 'mlflow.registered is required' END,
+    CASE WHEN (coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) AND (json_type(p, '$.mlflow.registered') IS NOT NULL)) AND coalesce(CASE WHEN json_type(p, '$.mlflow.registered') IS NULL OR json_type(p, '$.mlflow.registered') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.registered') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.registered')::BOOLEAN WHEN json_type(p, '$.mlflow.registered') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.registered')) > 0 WHEN json_type(p, '$.mlflow.registered') = 'ARRAY' THEN json_array_length(p, '$.mlflow.registered') > 0 WHEN json_type(p, '$.mlflow.registered') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.registered')) > 0 ELSE json_extract(p, '$.mlflow.registered')::DOUBLE <> 0 END, FALSE) AND NOT coalesce(CASE WHEN json_type(p, '$.mlflow.modelName') IS NULL OR json_type(p, '$.mlflow.modelName') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.modelName') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.modelName')::BOOLEAN WHEN json_type(p, '$.mlflow.modelName') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.modelName')) > 0 WHEN json_type(p, '$.mlflow.modelName') = 'ARRAY' THEN json_array_length(p, '$.mlflow.modelName') > 0 WHEN json_type(p, '$.mlflow.modelName') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.modelName')) > 0 ELSE json_extract(p, '$.mlflow.modelName')::DOUBLE <> 0 END, FALSE) THEN 'mlflow.modelName is required when registered=true' END,
+    CASE WHEN (coalesce(json_type(p, '$.mlflow') = 'OBJECT', FALSE) AND (json_type(p, '$.mlflow.registered') IS NOT NULL)) AND coalesce(CASE WHEN json_type(p, '$.mlflow.registered') IS NULL OR json_type(p, '$.mlflow.registered') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.registered') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.registered')::BOOLEAN WHEN json_type(p, '$.mlflow.registered') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.registered')) > 0 WHEN json_type(p, '$.mlflow.registered') = 'ARRAY' THEN json_array_length(p, '$.mlflow.registered') > 0 WHEN json_type(p, '$.mlflow.registered') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.registered')) > 0 ELSE json_extract(p, '$.mlflow.registered')::DOUBLE <> 0 END, FALSE) AND NOT coalesce(CASE WHEN json_type(p, '$.mlflow.modelVersion') IS NULL OR json_type(p, '$.mlflow.modelVersion') = 'NULL' THEN FALSE WHEN json_type(p, '$.mlflow.modelVersion') = 'BOOLEAN' THEN json_extract(p, '$.mlflow.modelVersion')::BOOLEAN WHEN json_type(p, '$.mlflow.modelVersion') = 'VARCHAR' THEN length(json_extract_string(p, '$.mlflow.modelVersion')) > 0 WHEN json_type(p, '$.mlflow.modelVersion') = 'ARRAY' THEN json_array_length(p, '$.mlflow.modelVersion') > 0 WHEN json_type(p, '$.mlflow.modelVersion') = 'OBJECT' THEN len(json_keys(p, '$.mlflow.modelVersion')) > 0 ELSE json_extract(p, '$.mlflow.modelVersion')::DOUBLE <> 0 END, FALSE) THEN 'mlflow.modelVersion is required when registered=true' END], lambda x: x IS NOT NULL) END AS violations
+  FROM v
+)
+SELECT run_id, violations, len(violations) = 0 AS valid FROM c

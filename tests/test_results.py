@@ -238,7 +238,8 @@ def test_reference_sql_agrees_on_edge_reports(spark):
     con.execute("CREATE TABLE training_results AS SELECT * FROM (VALUES " + ", ".join(
         "(?, ?)" for _ in docs) + ") t(run_id, payload)", [x for r in df.collect() for x in r])
     for name, fn in (("accept_training_results", ev.accept_training_results),
-                     ("model_quality_gates", ev.model_quality_gates)):
-        want = sorted(con.execute(load(name)).fetchall())
-        got = sorted(tuple(r) for r in fn(df).collect())
+                     ("model_quality_gates", ev.model_quality_gates),
+                     ("check_result_contract", ev.check_result_contract)):
+        want = sorted(tuple(list(x) if isinstance(x, list) else x for x in r) for r in con.execute(load(name)).fetchall())
+        got = sorted(tuple(list(x) if isinstance(x, list) else x for x in r) for r in fn(df).collect())
         assert got == want, name
