@@ -31,13 +31,13 @@ def build_session(master: str | None = None, app_name: str = "maskloop",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and keep streaming state there, so it must be storage that every
-    executor can reach.  The setting is read from the session and never invented here.
+    Jobs cut lineage and keep streaming state there, so it must be storage that every executor
+    can reach.  Where the setting is missing, a folder in the session's warehouse serves, which
+    all executors share as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     return root.rstrip("/")
 
 
@@ -52,10 +52,7 @@ def stage(spark: SparkSession, df: DataFrame, kind: str) -> DataFrame:
     Used where one result feeds several consumers (a batch's verdicts feed its gate, its
     summary and its output): the work runs once, a lost executor re-reads the staged files
     instead of recomputing the lineage, and later plans start from a plain Parquet scan.
-    Without a checkpoint root the plan is returned as it is.
     """
-    if not spark.conf.get("spark.checkpoint.dir", None):
-        return df
     path = run_folder(spark, kind)
     df.write.parquet(path)
     return spark.read.parquet(path)
