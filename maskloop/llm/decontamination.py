@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskloop.llm.membership import bitmap, may_hold
 from maskloop.llm.words import hash_words, read_table, split_words, window_hashes
 from maskloop.session import stage
 
@@ -26,14 +28,12 @@ from maskloop.session import stage
 class Leak:
     """Template window in words (items that are shorter are compared as a whole, from ``shortest``
     words on), least share of a window that must be plain words, and least share of an item's
-    windows that a document must have.  ``filter_bits`` sizes the bitmap of benchmark windows
-    that every worker holds (one byte for each of its 2^bits places)."""
+    windows that a document must have."""
 
     window: int = 8
     shortest: int = 4
     plain: float = 0.5
     coverage: float = 0.5
-    filter_bits: int = 22
 
 
 #: Number words and units of measure that become placeholders (units only behind a number).
@@ -68,7 +68,7 @@ class _Forms(dict):
             flags |= _ENDS_SENTENCE
         if plain in _UNITS:
             flags |= _IS_UNIT
-        known = self[word] = int(hash_words([plain])[0]) & ~15 | flags
+        known = self[word] = int.from_bytes(blake2b(plain, digest_size=8).digest(), "little") & ~15 | flags
         return known
 
 
@@ -96,14 +96,13 @@ def template(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.select([unit, number, name], [_PLACEHOLDERS[2], _PLACEHOLDERS[0], _PLACEHOLDERS[1]], hashes), slots
 
 
-def _windows(words: list[bytes], size: int, plain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows with enough plain words, and the slots of the text."""
-    hashes, slots = template(words)
+def _windows(hashes: np.ndarray, slots: np.ndarray, size: int, plain: float) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of a template with enough plain words."""
     found = window_hashes(hashes, size)
     filled = np.concatenate([[0], np.cumsum(slots)])
     enough = filled[size:] - filled[:-size] <= size * (1 - plain)
     starts = np.flatnonzero(enough)
-    return starts, found[starts], slots
+    return starts, found[starts]
 
 
 def _rows(words: list[bytes], starts: np.ndarray, hashes: np.ndarray, slots: np.ndarray, size: int) -> list[dict]:
@@ -126,7 +125,9 @@ def benchmark_windows(benchmark: DataFrame, rule: Leak, id: str = "item_id", tex
         for text in texts:
             words = split_words(text)
             size = min(len(words), rule.window)
-            found.append(_rows(words, *_windows(words, size, rule.plain), size) if size >= rule.shortest else [])
+            hashes, slots = template(words)
+            found.append(_rows(words, *_windows(hashes, slots, size, rule.plain), slots, size)
+                         if size >= rule.shortest else [])
         return pd.Series(found, dtype=object)
 
     cut_windows = F.pandas_udf(cut, _WINDOW)
@@ -140,25 +141,18 @@ def matching_windows(docs: DataFrame, windows: DataFrame, rule: Leak, text: str,
 
     A fixed-size bitmap of benchmark hashes drops nearly all others where they are made.
     """
-    shift = np.uint64(64 - rule.filter_bits)
-    used = windows.select("size", F.shiftrightunsigned("hash", 64 - rule.filter_bits).alias("place")).distinct().toPandas()
-    bitmaps = {}
-    for size, places in used.groupby("size")["place"]:
-        bitmaps[int(size)] = np.zeros(1 << rule.filter_bits, bool)
-        bitmaps[int(size)][places.to_numpy()] = True
-    shared = docs.sparkSession.sparkContext.broadcast({size: np.packbits(b) for size, b in bitmaps.items()})
-    unpacked: dict[int, np.ndarray] = {}
+    sizes = [row[0] for row in windows.select("size").distinct().orderBy("size").collect()]
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap(windows.select("hash")))
 
     def match(texts: pd.Series) -> pd.Series:
-        for size, bits in shared.value.items():
-            unpacked.setdefault(size, np.unpackbits(bits).view(bool))
         found = []
         for text in texts:
             words, rows = split_words(text), []
-            for size, bitmap in unpacked.items():
+            plain, slots = template(words)
+            for size in sizes:
                 if len(words) >= size:
-                    starts, hashes, slots = _windows(words, size, rule.plain)
-                    hit = bitmap[hashes >> shift]
+                    starts, hashes = _windows(plain, slots, size, rule.plain)
+                    hit = may_hold(shared.value, hashes)
                     if hit.any():
                         rows += _rows(words, starts[hit], hashes[hit], slots, size)
             found.append(rows)
