@@ -7,9 +7,8 @@ probability that rises with their edit similarity, not only with their common vo
 that share a sketch are compared with the bucket's leaders, and a banded alignment of the labelled
 shingles decides.  Verified links are joined into classes.
 
-Nothing is quadratic in the size of a bucket: every member meets two leaders per sketch and draw.
-Texts of a bucket that are still in different classes meet newly drawn leaders, until a draw
-finds no further link.
+Nothing is quadratic in the size of a bucket: every member meets a few leaders, drawn anew for
+each of its many sketches, and similar texts come together through any of them.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskloop.llm.components import connected_components
+from maskloop.llm.membership import may_be_in
 from maskloop.llm.words import hash_words, mix, read_table, split_words, window_hashes
 from maskloop.session import stage
 
@@ -33,7 +33,8 @@ class Similarity:
     """Shingle length in words, least similarity of a link, and the sketches of a text.
 
     ``minima`` shingles make one sketch.  Texts with at most ``short`` shingles get as many
-    sketches again with two minima only, because few of their shingles can be common.
+    sketches again with two minima only, because few of their shingles can be common.  Texts
+    of different classes that share a bucket meet the two leaders of each of ``draws`` draws.
     """
 
     words: int = 5
@@ -41,6 +42,7 @@ class Similarity:
     sketches: int = 24
     minima: int = 5
     short: int = 60
+    draws: int = 4
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -176,61 +178,59 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket").distinct()
 
 
-def candidate_pairs(shared: DataFrame, draw: int) -> DataFrame:
-    """Distinct pairs (a, b) of each text with the two leaders of its buckets.
+def candidate_pairs(shared: DataFrame, draws: int, seed: int) -> DataFrame:
+    """Distinct pairs (a, b) of each text with the leaders of its buckets, as long as they are in
+    different classes (column ``root``).
 
-    The leaders are the smallest and the largest key after flipping the bits of a constant that
-    differs from draw to draw, so every draw elects others.
+    A draw elects the smallest and the largest key of a bucket after flipping the bits of a
+    constant of its own, so every draw elects others.
     """
-    flip = F.lit(int(np.random.default_rng(draw).integers(-2**63, 2**63 - 1)) if draw else 0)
-    drawn = F.col("text_key").bitwiseXOR(flip)
-    leaders = shared.groupBy("bucket").agg(F.min(drawn).alias("low"), F.max(drawn).alias("high"))
-    leader = F.explode(F.array(F.col("low").bitwiseXOR(flip), F.col("high").bitwiseXOR(flip)))
-    return (shared.join(leaders, "bucket").select("text_key", leader.alias("leader"))
-            .where(F.col("leader") != F.col("text_key"))
+    flips = np.random.default_rng(seed).integers(-2**63, 2**63 - 1, draws).tolist()
+    elected = []
+    for flip in flips:
+        drawn = F.col("text_key").bitwiseXOR(F.lit(flip))
+        elected += [F.struct(choose("root", drawn).alias("root"), choose_key(drawn).bitwiseXOR(F.lit(flip)).alias("key"))
+                    for choose, choose_key in ((F.min_by, F.min), (F.max_by, F.max))]
+    leaders = shared.groupBy("bucket").agg(F.array_distinct(F.array(*elected)).alias("leaders"))
+    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
+    return (shared.join(leaders, "bucket").select("text_key", F.explode(F.transform(others, lambda leader: leader["key"])).alias("leader"))
             .select(F.least("leader", "text_key").alias("a"), F.greatest("leader", "text_key").alias("b"))
             .distinct())
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, settings: Similarity, text: str = "text") -> DataFrame:
-    """The pairs (a, b) of text keys whose aligned similarity is high enough, with it."""
-    spark = docs.sparkSession
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("text_key")).distinct()
-    texts = (docs.select(text_key(text).alias("text_key"), F.col(text).alias("text"))
-             .join(involved, "text_key", "left_semi").dropDuplicates(["text_key"]))
-    texts = stage(spark, texts, "near_duplicate_texts")
-    left = texts.select(F.col("text_key").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("text_key").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b")
-            .select("a", "b", _verify(settings)("text_a", "text_b").alias("similarity"))
-            .where(F.col("similarity") >= settings.least))
+def _shared_texts(docs: DataFrame, shared: DataFrame, text: str) -> DataFrame:
+    """``text_key`` and ``text`` of every text in a shared bucket, once."""
+    keys = stage(docs.sparkSession, shared.select("text_key").distinct(), "near_duplicate_keys")
+    texts = docs.select(text_key(text).alias("text_key"), F.col(text).alias("text")).where(may_be_in(keys, "text_key"))
+    return stage(docs.sparkSession, texts.join(keys, "text_key", "left_semi").dropDuplicates(["text_key"]),
+                 "near_duplicate_texts")
 
 
-def linked_texts(docs: DataFrame, sketched: DataFrame, settings: Similarity, text: str = "text") -> DataFrame:
-    """``node`` and ``root`` of every text that is similar to another one.
+def _verified(pairs: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
+    """The pairs whose texts are similar enough."""
+    spark = pairs.sparkSession
+    sides = [texts.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
+    compared = stage(spark, pairs, "near_duplicate_pairs").join(sides[0], "a").join(sides[1], "b").select(
+        "a", "b", _verify(settings)("text_a", "text_b").alias("similarity"))
+    return stage(spark, compared.where(F.col("similarity") >= settings.least), "near_duplicate_links")
 
-    Texts of one bucket that are in different classes after a draw meet new leaders in the next,
-    until a draw finds no further link.
+
+def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similarity, text: str = "text") -> DataFrame:
+    """Verified links (a, b, similarity) between the 64-bit keys of different texts.
+
+    Texts that share a bucket but are in different classes after the first links, such as many
+    texts around one common passage, meet more leaders.
     """
-    spark = docs.sparkSession
-    shared = stage(spark, shared_sketches(sketched), "near_duplicate_buckets")
-    links = roots = tested = None
-    draw = 0
-    while True:
-        pairs = candidate_pairs(shared, draw)
-        if tested is not None:
-            of = {side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}")) for side in "ab"}
-            pairs = (pairs.join(of["a"], "a", "left").join(of["b"], "b", "left")
-                     .where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-                     .join(tested, ["a", "b"], "left_anti"))
-        pairs = stage(spark, pairs, "near_duplicate_pairs")
-        found = stage(spark, verified_links(docs, pairs, settings, text), "near_duplicate_links").select("a", "b")
-        if tested is not None and found.isEmpty():
-            return roots
-        links = found if links is None else links.union(found)
-        tested = pairs if tested is None else tested.union(pairs)
-        roots = connected_components(links)
-        draw += 1
+    shared = stage(docs.sparkSession, shared_sketches(sketched), "near_duplicate_buckets")
+    texts = _shared_texts(docs, shared, text)
+    first = _verified(candidate_pairs(shared.withColumn("root", F.col("text_key")), 1, 1), texts, settings)
+    roots = connected_components(first.select("a", "b"))
+    placed = shared.join(roots, F.col("node") == F.col("text_key"), "left").select(
+        "bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
+    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    mixed = stage(docs.sparkSession, placed.join(mixed.select("bucket"), "bucket"), "near_duplicate_mixed")
+    more = (candidate_pairs(mixed, settings.draws, 2).join(first, ["a", "b"], "left_anti"))
+    return first.union(_verified(more, texts, settings))
 
 
 def sketch_documents(docs: DataFrame, settings: Similarity, text: str = "text", *keep: str) -> DataFrame:
@@ -250,7 +250,8 @@ def near_duplicate_classes(docs: DataFrame, settings: Similarity = Similarity(),
     """
     rows = docs.select(F.col(id).alias("doc_id"), F.col(text).alias("text"))
     sketched = sketch_documents(rows, settings, "text", "doc_id")
-    roots = linked_texts(rows, sketched, settings)
+    links = near_duplicate_links(rows, sketched, settings)
+    roots = connected_components(links.select("a", "b"))
     placed = (sketched.select("doc_id", "text_key")
               .join(roots.select(F.col("node").alias("text_key"), "root"), "text_key", "left")
               .withColumn("root", F.coalesce("root", "text_key")))
