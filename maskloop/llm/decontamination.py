@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskloop.llm.membership import bitmap, may_hold
-from maskloop.llm.words import hash_words, read_table, split_words, window_hashes
+from maskloop.llm.words import bound_batches, hash_words, read_table, split_words, window_hashes
 from maskloop.session import stage
 
 
@@ -55,7 +55,7 @@ class _Forms(dict):
     """Word → hash of its plain form, with what the word can be in the lowest four bits."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= 300_000:
+        if len(self) >= 150_000:
             self.clear()
         core = word.strip(_EDGES)
         plain = core.lower()
@@ -169,6 +169,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id:
 
     Null and very short texts or items match nothing; equal rows are reported once.
     """
+    bound_batches(docs.sparkSession)
     windows = stage(docs.sparkSession, benchmark_windows(benchmark.distinct(), rule), "benchmark_windows")
     found = stage(docs.sparkSession, matching_windows(
         docs, windows, rule, text, F.col(id).alias("doc_id"), F.xxhash64(text).alias("text_key")), "benchmark_matches")

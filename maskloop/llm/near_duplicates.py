@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from maskloop.llm.components import connected_components
 from maskloop.llm.membership import may_be_in
-from maskloop.llm.words import hash_words, mix, read_table, split_words, window_hashes
+from maskloop.llm.words import bound_batches, hash_words, mix, read_table, split_words, window_hashes
 from maskloop.session import stage
 
 
@@ -77,7 +77,7 @@ def order_sketches(shingles: np.ndarray, count: int, minima: int, seed: int) ->
     take = min(minima, len(shingles))
     found = []
     # A few orders at a time keep the work array small for very long texts.
-    per_step = max(1, min(count, 2_000_000 // len(shingles)))
+    per_step = max(1, min(count, 500_000 // len(shingles)))
     multipliers = _orders(count, seed)
     for start in range(0, count, per_step):
         keys = multipliers[start:start + per_step, None] * shingles[None, :]
@@ -235,6 +235,7 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similar
 
 def sketch_documents(docs: DataFrame, settings: Similarity, text: str = "text", *keep: str) -> DataFrame:
     """``text_key``, number of shingles and sketches of every row, with the columns ``keep``."""
+    bound_batches(docs.sparkSession)
     sketch = docs.select(*keep, text_key(text).alias("text_key"), _sketch(settings)(F.col(text)).alias("s"))
     return stage(docs.sparkSession, sketch.select(*keep, "text_key", "s.*"), "near_duplicate_sketches")
 

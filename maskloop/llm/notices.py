@@ -15,7 +15,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maskloop.llm.words import read_table
+from maskloop.llm.words import bound_batches, read_table
 
 #: Phrases that are looked for word by word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -118,6 +118,7 @@ def with_notices(docs: DataFrame, text: str = "text", phrases: dict[str, str] =
             rows.append((words.count(" ") - 1, *spans))
         return pd.DataFrame(rows, columns=["n_words", "phrases", "notices"])
 
+    bound_batches(docs.sparkSession)
     found = F.pandas_udf(search, f"n_words long, phrases array<{_SPAN}>, notices array<{_SPAN}>")
     return docs.withColumn("_found", found(F.col(text))).select(
         *[c for c in docs.columns if c not in ("n_words", "phrases", "notices")], "_found.*")

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskloop.llm.folds import held_out, known_labels
-from maskloop.llm.words import read_table, split_words
+from maskloop.llm.words import bound_batches, read_table, split_words
 from maskloop.session import stage
 
 #: The statistics, in the order of the vector.
@@ -94,6 +94,7 @@ def with_statistics(docs: DataFrame, text: str = "text", name: str = "statistics
     def measure(texts: pd.Series) -> pd.Series:
         return pd.Series([document_statistics(text) for text in texts], dtype=object)
 
+    bound_batches(docs.sparkSession)
     return docs.withColumn(name, F.pandas_udf(measure, "array<double>")(F.col(text)))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskloop.llm.folds import held_out, known_labels
-from maskloop.llm.words import read_table
+from maskloop.llm.words import bound_batches, read_table
 from maskloop.session import stage
 
 
@@ -60,7 +60,7 @@ def word_pieces(word: str) -> list[int]:
 class _Known(dict):
     """Word → its pieces, of those in ``wanted`` if given; forgets all when it grows too large."""
 
-    def __init__(self, wanted: frozenset[int] | None = None, most: int = 100_000):
+    def __init__(self, wanted: frozenset[int] | None = None, most: int = 200_000):
         super().__init__()
         self.wanted, self.most = wanted, most
 
@@ -132,6 +132,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Learning = Learning())
     scores 0.
     """
     spark = docs.sparkSession
+    bound_batches(spark)
     known = stage(spark, known_labels(labels, "toxic"), "toxicity_labels")
     prior = known.agg(F.avg("label")).first()[0] or 0.0
     if not 0 < prior:
@@ -179,15 +180,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Learning = Learning())
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", name: str = "score") -> DataFrame:
     """``docs`` with the estimated probability ``name`` that the text is toxic.  Null and empty
     texts score like any text without a known piece."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    known: list[_Known] = []
+    bound_batches(docs.sparkSession)
+    # Workers keep what they learn about words in the shared object from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast((model, _Known(frozenset(model.weights))))
 
     def score(texts: pd.Series) -> pd.Series:
-        weights = shared.value.weights
-        if not known:
-            known.append(_Known(frozenset(weights)))
-        margins = np.array([sum(map(weights.__getitem__, sorted(present_pieces(text, known[0])))) for text in texts])
-        return pd.Series(1 / (1 + np.exp(-np.clip(margins + shared.value.bias, -30, 30))))
+        model, known = shared.value
+        margins = np.array([sum(map(model.weights.__getitem__, sorted(present_pieces(text, known)))) for text in texts])
+        return pd.Series(1 / (1 + np.exp(-np.clip(margins + model.bias, -30, 30))))
 
     return docs.withColumn(name, F.pandas_udf(score, "double")(F.col(text)))
 

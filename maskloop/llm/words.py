@@ -22,6 +22,14 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables.rstrip('/')}/{name}.parquet")
 
 
+def bound_batches(spark: SparkSession, rows: int = 256) -> None:
+    """Send texts to Python workers in small batches, since single texts can be very long.  The
+    setting of the session is only ever lowered."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def split_words(text: str | None) -> list[bytes]:
     """The words of a text as UTF-8 bytes (``bytes.split`` cuts at ASCII white space only)."""
     return text.encode("utf-8", "replace").split() if text else []
