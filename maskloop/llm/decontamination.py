@@ -193,6 +193,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id
                   text: str = "text") -> DataFrame:
     """``docs`` without the documents that contain a benchmark item."""
     leaks = leaked_items(docs, benchmark, rule, id, text).select("doc_id", "text_key").distinct()
+    leaks = stage(docs.sparkSession, leaks, "benchmark_leaks")
     rows = docs.select(F.struct("*").alias("doc"))
     same = F.col(f"doc.{id}").eqNullSafe(F.col("doc_id")) & (F.xxhash64(f"doc.{text}") == F.col("text_key"))
     return rows.join(leaks, same, "left_anti").select("doc.*")

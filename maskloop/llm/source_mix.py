@@ -85,11 +85,12 @@ def plan_mix(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume: fl
             .where("_before <= _rest and _rest < _before + cut_size")
             .select(F.col("_source").alias("_s"), F.col("_key").alias("cut_key"), "cut_size",
                     (F.col("_rest") - F.col("_before")).alias("cut_words")))
-    return (targets.join(cuts, F.col("_source").eqNullSafe(F.col("_s")), "left")
+    # Written first, so that Spark knows its size and need not shuffle texts by source to join it.
+    return stage(measured.sparkSession, targets.join(cuts, F.col("_source").eqNullSafe(F.col("_s")), "left")
             .select(F.col("_source").alias("_plan_source"), "source_size", "target", "passes",
                     F.coalesce("cut_key", F.lit(-1)).alias("cut_key"),
                     F.coalesce("cut_size", F.lit(1)).alias("cut_size"),
-                    F.coalesce("cut_words", F.lit(0)).alias("cut_words")))
+                    F.coalesce("cut_words", F.lit(0)).alias("cut_words")), "mix_plan")
 
 
 def with_plan(measured: DataFrame, plan: DataFrame) -> DataFrame:
