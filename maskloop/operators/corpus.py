@@ -219,13 +219,11 @@ def near_duplicates(hashes: DataFrame, max_bits: int = 3, blocks: int | None = N
     by many samples (every flat image hashes alike) is one row.  The 64 bits are cut into
     ``blocks`` blocks; two hashes within d bits agree on at least blocks − d of them, so an
     equi-join on every combination of blocks − d blocks finds every pair, and ``bit_count``
-    of the XOR checks it exactly.  With d + 1 blocks the keys are 16 bits wide; once there are
-    millions of distinct hashes, 2d blocks give keys of half the hash and far fewer chance
-    collisions per key (Manku, Jain and Das Sarma, 2007).
+    of the XOR checks it exactly.  2d blocks give keys of half the hash and few chance collisions
+    per key (Manku, Jain and Das Sarma, 2007).
     """
     distinct = hashes.groupBy("hash").agg(F.min("sample_id").alias("_min_id"))
-    if blocks is None:
-        blocks = max_bits + 1 if distinct.count() <= 1 << 20 else 2 * max_bits
+    blocks = blocks or 2 * max_bits
     banded = distinct.select("hash", "_min_id",
                              F.explode(_block_keys(F.col("hash"), max_bits, blocks)).alias("_k"))
     banded = banded.select("hash", "_min_id", "_k._combo", "_k._key")
@@ -388,7 +386,7 @@ def classify_samples(pairs: DataFrame, stats: DataFrame, profiles: DataFrame,
     image_hard = F.array(hard[0], hard[1], F.lit("annotation_json_invalid"))
     df = df.withColumn("_stop", stop)
     hard_list = (F.when(F.col("_stop").isNotNull(), F.array(F.col("_stop")))
-                 .when(bad_json, F.array_sort(F.array_compact(image_hard)))
+                 .when(bad_json, F.array_compact(image_hard))
                  .otherwise(F.array_sort(F.array_distinct(F.array_compact(hard)))))
     soft_list = (F.when(F.col("_stop").isNotNull(), F.array().cast("array<string>"))
                  .when(bad_json, F.array_sort(F.array_distinct(F.array_compact(image_soft))))

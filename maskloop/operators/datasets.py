@@ -7,6 +7,8 @@ depends on partitioning and no window runs in a single task.
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,12 +78,17 @@ def take_fraction(lines: DataFrame, fraction: float) -> DataFrame:
                     F.col("position").cast("int").alias("position")))
 
 
+def _exact(fraction: float) -> Fraction:
+    """The decimal fraction as written: 0.7 is seven tenths, so 90 items give 63, not 62."""
+    return Fraction(str(fraction))
+
+
 def split_counts(n: int, fractions: tuple[float, float, float]) -> tuple[int, int, int]:
     """Exact part sizes: floor the first two, the rest to the last; no empty part."""
     if abs(sum(fractions) - 1.0) > 1e-9:
         raise ValueError("split fractions must sum to 1")
-    first = int(n * fractions[0])
-    second = int(n * fractions[1])
+    first = int(n * _exact(fractions[0]))
+    second = int(n * _exact(fractions[1]))
     parts = (first, second, n - first - second)
     if min(parts) <= 0:
         raise ValueError(f"split of {n} items leaves an empty part: {parts}")
@@ -104,9 +111,9 @@ def two_stage_counts(n: int, fractions: tuple[float, float, float] = (0.7, 0.15,
     second takes floor(f2 / (f2 + f3) × rest) of what is left, and the third the remainder."""
     if abs(sum(fractions) - 1.0) > 1e-9:
         raise ValueError("split fractions must sum to 1")
-    first = int(n * fractions[0])
+    first = int(n * _exact(fractions[0]))
     rest = n - first
-    second = int(rest * fractions[1] / (fractions[1] + fractions[2]))
+    second = int(rest * _exact(fractions[1]) / (_exact(fractions[1]) + _exact(fractions[2])))
     return first, second, rest - second
 
 
@@ -241,15 +248,13 @@ def _json_string(col: Column) -> Column:
 
 
 def dataset_metadata(compiled: DataFrame, splits: DataFrame, run_id: str, uri_prefix: str = "",
-                     order: tuple[str, ...] = ("createdAt", "generationId"), fanout: int = 8192) -> DataFrame:
+                     order: tuple[str, ...] = ("createdAt", "generationId")) -> DataFrame:
     """One row: requested, accepted, skipped, train and val counts, and a content SHA-1.
 
-    The hash covers the accepted rows in selection order, each written as the JSON object
+    The hash is that of the JSON array of the accepted rows in selection order, each written as
     ``{"annotation_uri": …, "generationId": …, "image_uri": …}`` (keys sorted, ``", "`` and
-    ``": "`` separators) with the targets under ``uri_prefix``.  Up to ``fanout`` rows this is
-    the SHA-1 of the JSON array of those objects; beyond that, blocks of ``fanout`` consecutive
-    rows are hashed and the block digests are hashed the same way, level by level, so no group
-    ever holds more than ``fanout`` values however large the dataset.
+    ``": "`` separators) with the targets under ``uri_prefix``.  A dataset is one training batch,
+    whose size the selection limits, so one task can hold the list.
     """
     accepted = compiled.where(F.col("skip_reason").isNull())
     prefix = F.lit(uri_prefix)
@@ -257,21 +262,8 @@ def dataset_metadata(compiled: DataFrame, splits: DataFrame, run_id: str, uri_pr
                            _json_string(F.concat(prefix, F.col("annotation_target"))),
                            _json_string(F.col("generationId")),
                            _json_string(F.concat(prefix, F.col("image_target"))))
-    level = with_global_rank(accepted.select(*order, text.alias("_t")), list(order), "_r")
-    level = level.select((F.col("_r") - 1).alias("_r"), "_t")
-    while True:
-        blocks = (level.groupBy(F.floor(F.col("_r") / fanout).alias("_b"))
-                  .agg(F.sha1(F.concat(F.lit("["), F.array_join(
-                      F.transform(F.array_sort(F.collect_list(F.struct("_r", "_t"))),
-                                  lambda s: s.getField("_t")), ", "), F.lit("]"))).alias("_t")))
-        n_blocks = blocks.count()
-        if n_blocks == 0:
-            digest = compiled.sparkSession.range(1).select(F.sha1(F.lit("[]")).alias("content_sha1"))
-            break
-        if n_blocks == 1:
-            digest = blocks.select(F.col("_t").alias("content_sha1"))
-            break
-        level = blocks.select(F.col("_b").alias("_r"), _json_string(F.col("_t")).alias("_t"))
+    items = F.transform(F.sort_array(F.collect_list(F.struct(*order, text.alias("_t")))), lambda row: row["_t"])
+    digest = accepted.agg(F.sha1(F.concat(F.lit("["), F.array_join(items, ", "), F.lit("]"))).alias("content_sha1"))
     counts = compiled.agg(F.count(F.lit(1)).alias("requested"),
                           F.count_if(F.col("skip_reason").isNull()).alias("accepted"),
                           F.count_if(F.col("skip_reason").isNotNull()).alias("skipped"))

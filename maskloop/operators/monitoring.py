@@ -218,7 +218,10 @@ def rollback_decisions(requests: DataFrame, deployments: DataFrame, feedback: Da
     iou = (spread_ok.groupBy(F.timestamp_micros(F.unix_micros("_m") + F.col("_k") * MINUTE_US).alias("minute"))
            .agg(F.percentile("iou_score", 0.5).alias("iou_median")))
     ranked = _ranked_edits(feedback)
-    last_rank = ranked.groupBy(ceil_minute(F.col("_c")).alias("minute")).agg(F.max("_r").alias("_mr"))
+    # Edits from before the first minute count from that minute on.
+    first = deployments.agg(ceil_minute(F.min("deployed_at")).alias("_first"))
+    last_rank = (ranked.crossJoin(first).groupBy(F.greatest(ceil_minute(F.col("_c")), "_first").alias("minute"))
+                 .agg(F.max("_r").alias("_mr")))
     # The grid is bounded by the monitored span, so a running max over it is small work.
     filled = (grid.join(last_rank, "minute", "left")
               .withColumn("_top", F.coalesce(F.max("_mr").over(

@@ -123,7 +123,8 @@ def run_feedback_qc(spark: SparkSession, data_dir: str, out_root: str, run_id: s
                     dry_run: bool = False) -> dict:
     """The QC job with its writes.
 
-    1. Check the batch once and keep the verdicts as a table of this run (cuts lineage).
+    1. Check the batch once and keep the verdicts as a table of this run.  An empty batch ends
+       here and writes nothing.
     2. Append the run row to ``qc_runs`` and hard-failed rows to ``rejected_rows``; a rerun of
        the same run id replaces its own partition.
     3. Unless blocked or a dry run, write a new feedback snapshot under ``snapshots/<run_id>``;
@@ -132,14 +133,12 @@ def run_feedback_qc(spark: SparkSession, data_dir: str, out_root: str, run_id: s
     Returns the one-row gate summary as a dict (the only thing collected).
     """
     t = Tables(spark, data_dir)
-    verdict_path = f"{out_root}/qc_verdicts/run_id={run_id}"
-    verdicts = with_gate(qc_batch(spark, data_dir, cfg), cfg)
-    verdicts.write.mode("overwrite").parquet(verdict_path)
-    verdicts = spark.read.parquet(verdict_path)
+    verdicts = stage(spark, with_gate(qc_batch(spark, data_dir, cfg), cfg), "qc_verdicts")
     summary_df = fb.qc_summary(verdicts, cfg)
     summary = summary_df.first().asDict()
     if summary["total"] == 0:
         return summary
+    verdicts.write.mode("overwrite").parquet(f"{out_root}/qc_verdicts/run_id={run_id}")
     stamp = F.lit(run_time.strftime("%Y-%m-%dT%H:%M:%SZ"))
     top = fb.top_reasons(verdicts)
     top_json = lambda kind: (top.where(F.col("kind") == kind).orderBy("rank")

@@ -23,7 +23,7 @@ def test_rollback_minutes_match_direct_evaluation(spark, sf001):
     minutes = pd.date_range(first, last, freq="min")
     assert len(got) == len(minutes)
     rng = np.random.default_rng(0)
-    for t in rng.choice(minutes, size=40, replace=False):
+    for t in [*minutes[:120], *rng.choice(minutes, size=40, replace=False)]:
         t = pd.Timestamp(t)
         row = got.loc[t]
         d = dep[dep["deployed_at"] <= t].iloc[-1]

@@ -83,6 +83,7 @@ def test_quality_gates_are_inclusive_and_fail_on_missing(spark):
 
 def test_split_counts():
     assert ds.split_counts(10, (0.7, 0.1, 0.2)) == (7, 1, 2)
+    assert ds.split_counts(90, (0.7, 0.1, 0.2)) == (63, 9, 18)
     with pytest.raises(ValueError):
         ds.split_counts(3, (0.7, 0.1, 0.2))
     assert [ds.ordered_val_count(n) for n in (2, 5, 15, 25, 100)] == [1, 1, 2, 2, 10]
@@ -198,12 +199,13 @@ def test_content_hash_is_the_digest_of_the_accepted_rows(spark, sf001):
     splits = compiled.select("generationId", F.lit("train").alias("split"))
     meta = ds.dataset_metadata(compiled, splits, "R", uri_prefix="s3://raw/").first()
     assert meta.content_sha1 == hashlib.sha1(json.dumps(accepted, sort_keys=True).encode()).hexdigest()
-    # Above the block size, block digests are hashed as a JSON list of their hex strings.
-    blocks = [hashlib.sha1(json.dumps(accepted[i:i + 50], sort_keys=True).encode()).hexdigest()
-              for i in range(0, len(accepted), 50)]
-    small = ds.dataset_metadata(compiled, splits, "R", uri_prefix="s3://raw/", fanout=50).first()
-    if len(blocks) <= 50:
-        assert small.content_sha1 == hashlib.sha1(json.dumps(blocks).encode()).hexdigest()
+    # The same definition for a larger list.
+    many = spark.range(9000).select(
+        F.lit(None).cast("string").alias("skip_reason"), F.timestamp_seconds("id").alias("createdAt"),
+        F.format_string("g%05d", "id").alias("generationId"), F.lit("i").alias("image_target"), F.lit("a").alias("annotation_target"))
+    items = [{"generationId": f"g{i:05d}", "image_uri": "i", "annotation_uri": "a"} for i in range(9000)]
+    meta = ds.dataset_metadata(many, splits, "R").first()
+    assert meta.content_sha1 == hashlib.sha1(json.dumps(items, sort_keys=True).encode()).hexdigest()
 
 
 def test_two_stage_split_and_written_manifests(spark, sf001, tmp_path):
