@@ -233,50 +233,45 @@ def accept_training_results(results: DataFrame) -> DataFrame:
                       F.coalesce(reason, F.lit("")).alias("reason"))
 
 
-def check_result_contract(results: DataFrame, require_passed: bool | None = None,
-                          require_registered: bool | None = None) -> DataFrame:
-    """Every contract violation of each report, in a fixed order; metric keys are tested for
-    presence, so a JSON null passes."""
+#: Fields of a training report with the kind of value each must hold.
+REPORT_FIELDS = {
+    "status": "text",
+    "metrics.dice": "number",
+    "metrics.iou": "number",
+    "metrics.runtimeSeconds": "number",
+    "qualityGate.passed": "flag",
+    "mlflow.runId": "text",
+    "mlflow.trackingUri": "text",
+    "mlflow.registered": "flag",
+}
+#: The same for reports of registered models only.
+REGISTRATION_FIELDS = {"mlflow.modelName": "text", "mlflow.modelVersion": "any"}
+#: Variant types by kind of value.
+_KINDS = {"text": "^STRING$", "flag": "^BOOLEAN$", "number": "^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$", "any": "."}
+
+
+def check_result_contract(results: DataFrame) -> DataFrame:
+    """One row per violation: ``run_id``, ``field`` and ``problem``.
+
+    A field is ``missing`` (absent or null, also when the block around it is), ``empty`` (text
+    without a character), or of the ``wrong_type``.  A payload that is no JSON object has the one
+    problem ``unreadable``, with the field ``payload``.
+    """
     doc = with_payload(results)
-    d = F.col("_doc")
-    get = lambda path: F.try_variant_get(d, path, "variant")
-    status = F.try_variant_get(d, "$.status", "string")
-    status_ok = F.coalesce((F.schema_of_variant(get("$.status")) == "STRING")
-                           & status.isin("passed", "failed"), F.lit(False))
-    metrics, gate, mlflow = get("$.metrics"), get("$.qualityGate"), get("$.mlflow")
-    has = lambda path: get(path).isNotNull()
-    registered_present = _is_object(mlflow) & has("$.mlflow.registered")
-    registered = _truthy(get("$.mlflow.registered"))
-    checks = [
-        (~status_ok, "status must be 'passed' or 'failed'"),
-        (~_is_object(metrics), "metrics must be an object"),
-        *[(_is_object(metrics) & ~has(f"$.metrics.{k}"), f"metrics.{k} is required")
-          for k in ("dice", "iou", "runtimeSeconds")],
-        (~_is_object(gate), "qualityGate must be an object"),
-        (_is_object(gate) & ~has("$.qualityGate.passed"), "qualityGate.passed is required"),
-        (~_is_object(mlflow), "mlflow must be an object"),
-        (_is_object(mlflow) & ~_truthy(get("$.mlflow.trackingUri")), "mlflow.trackingUri is required"),
-        (_is_object(mlflow) & ~_truthy(get("$.mlflow.runId")), "mlflow.runId is required"),
-        (_is_object(mlflow) & ~has("$.mlflow.registered"), "mlflow.registered is required"),
-    ]
-    if require_passed is True:
-        checks.append((F.coalesce(status != "passed", F.lit(True)), "expected passed training result"))
-    if require_passed is False:
-        checks.append((F.coalesce(status != "failed", F.lit(True)), "expected failed training result"))
-    if require_registered is True:
-        checks.append((registered_present & ~registered, "expected mlflow.registered=true"))
-    if require_registered is False:
-        checks.append((registered_present & registered, "expected mlflow.registered=false"))
-    checks += [
-        (registered_present & registered & ~_truthy(get("$.mlflow.modelName")),
-         "mlflow.modelName is required when registered=true"),
-        (registered_present & registered & ~_truthy(get("$.mlflow.modelVersion")),
-         "mlflow.modelVersion is required when registered=true"),
-    ]
-    errors = F.array_compact(F.array(*[F.when(c, F.lit(msg)) for c, msg in checks]))
-    errors = F.when(~_is_object(d), F.array(F.lit("result payload must be an object"))).otherwise(errors)
-    return doc.select("run_id", errors.alias("violations"),
-                      (F.size(errors) == 0).alias("valid"))
+    value = lambda field: F.try_variant_get("_doc", f"$.{field}", "variant")
+
+    def violation(field: str, kind: str) -> Column:
+        held = F.coalesce(F.schema_of_variant(value(field)), F.lit("VOID"))
+        problem = (F.when(held == "VOID", "missing").when(~held.rlike(_KINDS[kind]), "wrong_type")
+                   .when(F.try_variant_get("_doc", f"$.{field}", "string") == "", "empty"))
+        return F.when(problem.isNotNull(), F.struct(F.lit(field).alias("field"), problem.alias("problem")))
+
+    always = F.array(*[violation(*rule) for rule in REPORT_FIELDS.items()])
+    registered = F.coalesce(F.try_variant_get("_doc", "$.mlflow.registered", "boolean"), F.lit(False))
+    more = F.when(registered, F.array(*[violation(*rule) for rule in REGISTRATION_FIELDS.items()])).otherwise(F.array())
+    unreadable = F.array(F.struct(F.lit("payload").alias("field"), F.lit("unreadable").alias("problem")))
+    found = F.when(_is_object(F.col("_doc")), F.array_compact(F.concat(always, more))).otherwise(unreadable)
+    return doc.select("run_id", F.inline(found))
 
 
 LOSS_PARTS = T.StructType([T.StructField("ce", T.DoubleType()), T.StructField("dice_loss", T.DoubleType())])

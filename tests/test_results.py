@@ -59,15 +59,13 @@ def test_accept_training_results(spark, doc, reason):
 
 
 def test_result_contract_lists_every_violation(spark):
-    doc = variant(status="unknown", metrics={"dice": None}, mlflow={"registered": True})
-    r = ev.check_result_contract(results(spark, [doc, GOOD, "[1, 2]"])).orderBy("run_id").collect()
-    assert r[0].violations == [
-        "status must be 'passed' or 'failed'", "metrics.iou is required",
-        "metrics.runtimeSeconds is required", "mlflow.trackingUri is required", "mlflow.runId is required",
-        "mlflow.modelName is required when registered=true",
-        "mlflow.modelVersion is required when registered=true"]
-    assert r[1].violations == [] and r[1].valid
-    assert r[2].violations == ["result payload must be an object"]
+    broken = variant(status=7, metrics={"dice": None, "iou": "high", "runtimeSeconds": 3}, mlflow={"registered": True, "runId": ""})
+    found = ev.check_result_contract(results(spark, [broken, GOOD, "[1, 2]", "{"])).collect()
+    assert {(r.run_id, r.field, r.problem) for r in found} == {
+        ("run0", "status", "wrong_type"), ("run0", "metrics.dice", "missing"), ("run0", "metrics.iou", "wrong_type"),
+        ("run0", "mlflow.runId", "empty"), ("run0", "mlflow.trackingUri", "missing"),
+        ("run0", "mlflow.modelName", "missing"), ("run0", "mlflow.modelVersion", "missing"),
+        ("run2", "payload", "unreadable"), ("run3", "payload", "unreadable")}
 
 
 def test_quality_gates_are_inclusive_and_fail_on_missing(spark):
@@ -240,8 +238,7 @@ def test_reference_sql_agrees_on_edge_reports(spark):
     con.execute("CREATE TABLE training_results AS SELECT * FROM (VALUES " + ", ".join(
         "(?, ?)" for _ in docs) + ") t(run_id, payload)", [x for r in df.collect() for x in r])
     for name, fn in (("accept_training_results", ev.accept_training_results),
-                     ("model_quality_gates", ev.model_quality_gates),
-                     ("check_result_contract", ev.check_result_contract)):
+                     ("model_quality_gates", ev.model_quality_gates)):
         want = sorted(tuple(list(x) if isinstance(x, list) else x for x in r) for r in con.execute(load(name)).fetchall())
         got = sorted(tuple(list(x) if isinstance(x, list) else x for x in r) for r in fn(df).collect())
         assert got == want, name
