@@ -1,0 +1,187 @@
+"""A small reader of baseline JPEG photos for use inside Arrow batch functions.
+
+Entropy decoding walks the coefficients; everything after it is NumPy over all blocks at once.
+Progressive, lossless and CMYK files raise ``ValueError`` like damaged ones.
+"""
+
+from __future__ import annotations
+
+import re
+import struct
+from functools import lru_cache
+
+import numpy as np
+
+SIGNATURE = b"\xff\xd8"
+_SCAN_END = re.compile(rb"\xff[^\x00\xd0-\xd7\xff]")
+_RESTART = re.compile(rb"\xff[\xd0-\xd7]")
+
+# Coefficients are stored along diagonals that alternate in direction.
+_DIAGONALS = np.array(sorted(range(64), key=lambda k: (k // 8 + k % 8, k // 8 if (k // 8 + k % 8) % 2 else k % 8)))
+_COSINES = np.cos((2 * np.arange(8)[None, :] + 1) * np.arange(8)[:, None] * np.pi / 16) / 2
+_COSINES[0] /= np.sqrt(2)
+
+
+@lru_cache(maxsize=64)
+def _codes(table: bytes) -> list[int]:
+    """For each possible next 16 bits, the code's length × 256 + its symbol (0: no code)."""
+    lengths = np.repeat(np.arange(1, 17), list(table[:16]))
+    entries = lengths * 256 + np.frombuffer(table, np.uint8, len(lengths), 16)
+    found = np.repeat(entries, 1 << (16 - lengths))
+    return np.pad(found, (0, 65536 - len(found))).tolist()
+
+
+class _Bits:
+    """Reads codes and numbers from one run of entropy-coded bytes."""
+
+    def __init__(self, data: bytes):
+        self.end = len(data) * 8
+        self.data = data + bytes(4)
+        self.at = 0
+
+    def _next16(self) -> int:
+        start = self.at >> 3
+        return int.from_bytes(self.data[start:start + 4], "big") >> (16 - (self.at & 7)) & 0xFFFF
+
+    def symbol(self, codes: list[int]) -> int:
+        entry = codes[self._next16()]
+        self.at += entry >> 8
+        if not entry or self.at > self.end:
+            raise ValueError("damaged JPEG data")
+        return entry & 255
+
+    def number(self, size: int) -> int:
+        """A signed number of ``size`` bits; those with a leading 0 are negative."""
+        if not size:
+            return 0
+        value = self._next16() >> (16 - size)
+        self.at += size
+        return value if value >> (size - 1) else value - (1 << size) + 1
+
+
+def _read_block(bits: _Bits, dc: list[int], ac: list[int], before: int, block: np.ndarray) -> int:
+    """Fill one block of 64 coefficients; returns its first one, which the next block builds on."""
+    first = block[0] = before + bits.number(bits.symbol(dc))
+    at = 1
+    while at < 64:
+        symbol = bits.symbol(ac)
+        if symbol == 0:
+            break
+        at += symbol >> 4
+        if at > 63:
+            raise ValueError("damaged JPEG data")
+        if symbol & 15:
+            block[at] = bits.number(symbol & 15)
+        at += 1
+    return int(first)
+
+
+class _Channel:
+    """One colour channel: sampling factors, quantisation table and coefficients by block."""
+
+    def __init__(self, across: int, down: int, table: int):
+        self.across, self.down, self.table = across, down, table
+
+    def lay_out(self, width: int, height: int, most_across: int, most_down: int) -> None:
+        units = -(-width // (8 * most_across)), -(-height // (8 * most_down))
+        self.own = (-(-height * self.down // (8 * most_down)), -(-width * self.across // (8 * most_across)))
+        self.blocks = np.zeros((units[1] * self.down, units[0] * self.across, 64), np.int32)
+
+    def pixels(self, tables: dict[int, np.ndarray]) -> np.ndarray:
+        rows, columns = self.blocks.shape[:2]
+        values = np.zeros((rows, columns, 64))
+        values[:, :, _DIAGONALS] = self.blocks * tables[self.table]
+        squares = _COSINES.T @ values.reshape(rows, columns, 8, 8) @ _COSINES
+        return squares.transpose(0, 2, 1, 3).reshape(rows * 8, columns * 8) + 128
+
+
+def _read_scan(data: bytes, channels: list[tuple[_Channel, list[int], list[int]]], restart: int) -> None:
+    if len(channels) == 1:
+        rows, columns = channels[0][0].own
+        shapes = [(1, 1)]
+    else:
+        first = channels[0][0]
+        rows, columns = first.blocks.shape[0] // first.down, first.blocks.shape[1] // first.across
+        shapes = [(c.down, c.across) for c, _, _ in channels]
+    count = rows * columns
+    runs = _RESTART.split(data) if restart else [data]
+    step = restart or count
+    if len(runs) * step < count:
+        raise ValueError("truncated JPEG")
+    for start, run in zip(range(0, count, step), runs):
+        bits = _Bits(run.replace(b"\xff\x00", b"\xff"))
+        before = [0] * len(channels)
+        for unit in range(start, min(count, start + step)):
+            row, column = divmod(unit, columns)
+            for i, ((channel, dc, ac), (down, across)) in enumerate(zip(channels, shapes)):
+                for y in range(row * down, (row + 1) * down):
+                    for x in range(column * across, (column + 1) * across):
+                        before[i] = _read_block(bits, dc, ac, before[i], channel.blocks[y, x])
+
+
+def decode_jpeg(data: bytes) -> np.ndarray:
+    """Pixels of a baseline JPEG as an ``(H, W, C)`` uint8 array, C = 1 (grey) or 3 (RGB)."""
+    if not data.startswith(SIGNATURE):
+        raise ValueError("not a JPEG")
+    at, restart, size = 2, 0, None
+    tables: dict[int, np.ndarray] = {}
+    codes: dict[int, list[int]] = {}
+    channels: dict[int, _Channel] = {}
+    while at + 4 <= len(data) and data[at] == 0xFF:
+        kind = data[at + 1]
+        if kind == 0xFF:  # padding before a marker
+            at += 1
+            continue
+        if kind == 0xD9:
+            break
+        length = struct.unpack(">H", data[at + 2:at + 4])[0]
+        body = data[at + 4:at + 2 + length]
+        at += 2 + length
+        if at > len(data):
+            raise ValueError("truncated JPEG")
+        if kind == 0xDB:
+            while body:
+                wide = body[0] >> 4
+                tables[body[0] & 15] = np.frombuffer(body, ">u2" if wide else np.uint8, 64, 1).astype(np.int64)
+                body = body[129 if wide else 65:]
+        elif kind == 0xC4:
+            while body:
+                end = 17 + sum(body[1:17])
+                codes[body[0]] = _codes(bytes(body[1:end]))
+                body = body[end:]
+        elif kind == 0xDD:
+            restart = struct.unpack(">H", body[:2])[0]
+        elif kind in (0xC0, 0xC1):
+            depth, height, width, count = struct.unpack(">BHHB", body[:6])
+            if depth != 8 or count not in (1, 3) or not width or not height:
+                raise ValueError("unsupported JPEG layout")
+            size = height, width
+            channels = {body[i]: _Channel(body[i + 1] >> 4, body[i + 1] & 15, body[i + 2])
+                        for i in range(6, 6 + 3 * count, 3)}
+            most = max(c.across for c in channels.values()), max(c.down for c in channels.values())
+            for channel in channels.values():
+                channel.lay_out(width, height, *most)
+        elif 0xC2 <= kind <= 0xCF:
+            raise ValueError("unsupported JPEG coding")
+        elif kind == 0xDA:
+            if size is None:
+                raise ValueError("JPEG without header")
+            end = _SCAN_END.search(data, at)
+            end = end.start() if end else len(data)
+            picked = [(channels[body[i]], codes[body[i + 1] >> 4], codes[16 + (body[i + 1] & 15)])
+                      for i in range(1, 1 + 2 * body[0], 2)]
+            _read_scan(data[at:end], picked, restart)
+            at = end
+    if size is None:
+        raise ValueError("JPEG without header")
+    height, width = size
+    planes = []
+    for channel in channels.values():
+        plane = channel.pixels(tables)
+        plane = plane.repeat(most[1] // channel.down, axis=0).repeat(most[0] // channel.across, axis=1)
+        planes.append(plane[:height, :width])
+    pixels = np.stack(planes, axis=2)
+    if len(planes) == 3:
+        light, blue, red = pixels[:, :, 0], pixels[:, :, 1] - 128, pixels[:, :, 2] - 128
+        pixels = np.stack([light + 1.402 * red, light - 0.344136 * blue - 0.714136 * red, light + 1.772 * blue], axis=2)
+    return np.clip(np.rint(pixels), 0, 255).astype(np.uint8)

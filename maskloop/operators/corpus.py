@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from maskloop.config import IngestRules
 from maskloop.functions.jsonfields import element_double, parse_json_text
 from maskloop.functions.paths import ext_of, file_name, parent_of, stem_of
-from maskloop.functions.png import decode_png, grey
+from maskloop.functions.pictures import decode_picture
+from maskloop.functions.png import grey
 from maskloop.session import spread_for_cpu
 
 
@@ -286,12 +287,10 @@ def _shrink(g: np.ndarray, size: int = 8) -> np.ndarray:
 
 def profile_image(data: bytes | None) -> tuple:
     """(width, height, aspect, brightness, blur, ahash, decode_error) of one encoded image."""
-    if not data:
-        return None, None, None, None, None, None, "empty file"
     try:
-        px = decode_png(data or b"")
-    except Exception as exc:  # any unreadable file is a decode failure, reported as data
-        return None, None, None, None, None, None, str(exc) or type(exc).__name__
+        px = decode_picture(data)
+    except ValueError as exc:  # any unreadable file is a decode failure, reported as data
+        return None, None, None, None, None, None, str(exc)
     h, w = px.shape[:2]
     g = grey(px)
     lap = (-4.0 * g + np.roll(g, 1, 0) + np.roll(g, -1, 0) + np.roll(g, 1, 1) + np.roll(g, -1, 1))

@@ -211,6 +211,14 @@ def filter_existing_objects(batch: DataFrame, objects: DataFrame) -> DataFrame:
             .drop("_p", "_hit"))
 
 
+def skip_missing_photos(compiled: DataFrame, photos: DataFrame) -> DataFrame:
+    """``compiled`` rows whose photo is not stored get the skip reason ``photo_not_stored``, unless
+    they have another one."""
+    stored = filter_existing_objects(compiled, photos)
+    missing = F.when(~F.col("exists"), F.lit("photo_not_stored"))
+    return stored.withColumn("skip_reason", F.coalesce("skip_reason", missing)).drop("exists")
+
+
 def mark_used(generations: DataFrame, ids: DataFrame, run_id: str,
               at: Column) -> tuple[DataFrame, DataFrame]:
     """Stamp ``ids`` (a generationId column) as used by ``run_id`` at ``at``.

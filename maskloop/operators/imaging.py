@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from maskloop.functions.maskops import decode_grid, encode_grid
-from maskloop.functions.png import decode_png, encode_png
+from maskloop.functions.pictures import as_rgb, decode_picture
 from maskloop.session import spread_for_cpu
 
 SIDE = 1024
@@ -81,23 +81,21 @@ INPUTS = T.StructType([
 def preprocess_images(images: DataFrame, training: bool = True, keep_tensor: bool = False) -> DataFrame:
     """Model inputs of ``(path, content)`` images.  The float32 tensor bytes are kept only when
     asked (they are 12 MB per image); the result always has sizes, channel means and SHA-1."""
+    def describe(path: str, data: bytes | None) -> tuple:
+        try:
+            rgb = as_rgb(decode_picture(data))
+        except ValueError as exc:  # unreadable images are reported as data
+            return path, None, None, None, None, None, None, None, str(exc)
+        x, nh, nw = model_input(rgb, training)
+        raw = x.tobytes()
+        return (path, *rgb.shape[:2], nh, nw, [float(c) for c in x.reshape(3, -1).mean(axis=1)],
+                hashlib.sha1(raw).hexdigest(), raw if keep_tensor else None, None)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for path, data in zip(pdf["path"], pdf["content"]):
-                try:
-                    rgb = decode_png(data or b"")
-                except Exception as exc:  # unreadable images are reported as data
-                    rows.append((path, None, None, None, None, None, None, None, str(exc)))
-                    continue
-                if rgb.shape[2] < 3:
-                    rgb = np.repeat(rgb[:, :, :1], 3, axis=2)
-                x, nh, nw = model_input(rgb, training)
-                raw = x.tobytes()
-                rows.append((path, rgb.shape[0], rgb.shape[1], nh, nw,
-                             [float(c) for c in x.reshape(3, -1).mean(axis=1)],
-                             hashlib.sha1(raw).hexdigest(), raw if keep_tensor else None, None))
-            yield pd.DataFrame(rows, columns=[f.name for f in INPUTS.fields])
+                # One image at a time: a tensor takes 12 MB.
+                yield pd.DataFrame([describe(path, data)], columns=[f.name for f in INPUTS.fields])
 
     return spread_for_cpu(images.select("path", "content")).mapInPandas(run, INPUTS)
 
@@ -145,50 +143,3 @@ def training_targets(instances: DataFrame) -> DataFrame:
                                 "target": targets, "target_area": areas, "box": boxes})
 
     return spread_for_cpu(instances.select("sample_id", "ann_idx", "split", "mask")).mapInPandas(run, TARGETS)
-
-
-CUTOUTS = T.StructType([
-    T.StructField("generationId", T.StringType()), T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()), T.StructField("png", T.BinaryType()),
-    T.StructField("error", T.StringType()),
-])
-
-
-def crop_box(x: float, y: float, w: float, h: float, width: int, height: int) -> tuple[int, int, int, int]:
-    """Crop of a [x, y, w, h] box: floor the near corner, ceil the far one, clamp both."""
-    x0, y0 = max(0, int(np.floor(x))), max(0, int(np.floor(y)))
-    x1, y1 = min(width, int(np.ceil(x + w))), min(height, int(np.ceil(y + h)))
-    return x0, y0, x1, y1
-
-
-def render_cutouts(rows: DataFrame) -> DataFrame:
-    """RGBA crops of ``(generationId, content, box, mask)`` rows whose alpha is the mask.
-
-    ``box`` is [x, y, w, h] and ``mask`` the canonical mask at image size.  An empty crop or a
-    mask of another size is an error, reported per row.
-    """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for gid, data, box, m in zip(pdf["generationId"], pdf["content"], pdf["box"], pdf["mask"]):
-                try:
-                    rgb = decode_png(data or b"")
-                except Exception as exc:  # unreadable image
-                    out.append((gid, None, None, None, f"image: {exc}"))
-                    continue
-                h, w = rgb.shape[:2]
-                if m is None or box is None or int(m["height"]) != h or int(m["width"]) != w:
-                    out.append((gid, None, None, None, "mask_size_mismatch"))
-                    continue
-                x0, y0, x1, y1 = crop_box(*box, w, h)
-                if x1 <= x0 or y1 <= y0:
-                    out.append((gid, None, None, None, "empty_crop"))
-                    continue
-                if rgb.shape[2] < 3:
-                    rgb = np.repeat(rgb[:, :, :1], 3, axis=2)
-                alpha = decode_grid(m["counts"], h, w)[y0:y1, x0:x1].astype(np.uint8) * 255
-                rgba = np.concatenate([rgb[y0:y1, x0:x1, :3], alpha[:, :, None]], axis=2)
-                out.append((gid, x1 - x0, y1 - y0, encode_png(rgba), None))
-            yield pd.DataFrame(out, columns=[f.name for f in CUTOUTS.fields])
-
-    return spread_for_cpu(rows.select("generationId", "content", "box", "mask")).mapInPandas(run, CUTOUTS)

@@ -14,6 +14,7 @@ from maskloop.operators import datasets as ds
 from maskloop.operators import feedback as fb
 from maskloop.session import stage
 from maskloop.sinks.audit import append_run_partition, write_snapshot
+from maskloop.sinks.files import write_files
 from maskloop.sources.tables import Tables
 
 DEFAULT_RUN_ID = "retrain-run"
@@ -98,26 +99,27 @@ def filter_existing_objects(spark: SparkSession, data_dir: str,
 
 
 def retraining_selection(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
-                         cfg: Retraining = Retraining(), existing_first: bool = False) -> DataFrame | None:
+                         cfg: Retraining = Retraining(), photos: DataFrame | None = None,
+                         fixed_validation: bool = False) -> DataFrame | None:
     """Compiled and split rows of one retraining run, or None when too few rows are ready.
 
     The ready count is the one number read on the driver; it decides whether the run starts.
+    With ``photos``, rows whose photo is not among them are skipped; with a fixed validation
+    manifest every accepted row trains.
     """
     t = Tables(spark, data_dir)
     ready = fb.ready_rows(t.generations, t.app_users, t.assets)
-    if existing_first:
-        # Optionally drop rows whose photo is missing before the batch is cut, so one missing
-        # file does not abort a run that selects exactly the threshold.
-        ready = ready.join(t.objects.select(F.col("path").alias("originalPath")), "originalPath", "left_semi")
     if ready.count() < cfg.threshold:
         return None
     batch = fb.as_feedback_rows(ready.orderBy("createdAt", "id").limit(cfg.threshold))
     compiled = stage(spark, ds.compile_annotations(batch, run_id), "retrain_compiled")
+    if photos is not None:
+        compiled = stage(spark, ds.skip_missing_photos(compiled, photos), "retrain_stored")
     accepted = compiled.where(F.col("skip_reason").isNull())
     n_accepted = accepted.count()
-    if n_accepted < 2:
+    if n_accepted < 2 and not fixed_validation:
         return compiled.withColumn("split", F.lit(None).cast("string"))
-    splits = ds.split_ordered(accepted, n_accepted, cfg.val_fraction)
+    splits = ds.split_ordered(accepted, n_accepted, cfg.val_fraction, fixed_validation)
     return compiled.join(splits, "generationId", "left")
 
 
@@ -154,27 +156,37 @@ def mark_used(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID,
     return lineage
 
 
+def write_samples(photos: DataFrame, accepted: DataFrame, out_root: str) -> None:
+    """Copy the photo of each accepted row to its target and write its annotation document."""
+    files = photos.select(F.col("path").alias("_path"), "content")
+    copies = accepted.join(files, F.col("originalPath") == F.col("_path"))
+    write_files(copies.select(F.col("image_target").alias("path"), "content"), out_root)
+    write_files(accepted.select(F.col("annotation_target").alias("path"),
+                                F.encode("annotation_json", "UTF-8").alias("content")), out_root)
+
+
 def run_retraining_dataset(spark: SparkSession, data_dir: str, out_root: str, run_id: str,
                            run_time: datetime, training_result: dict | None = None,
-                           cfg: Retraining = Retraining()) -> dict:
+                           cfg: Retraining = Retraining(), fixed_validation: bool = False) -> dict:
     """The retraining dataset job with its writes.
 
-    Writes the annotation documents, one CSV manifest per split, the dataset metadata and a
-    run row; when given an accepted training result it also writes the marked feedback
+    Copies each accepted row's photo and writes its annotation document, then one CSV manifest
+    per split (paths under ``out_root``), the dataset metadata and a run row, which also counts
+    the rows dropped because their photo is not stored; when given an accepted training result it also writes the marked feedback
     snapshot and appends lineage rows.  Returns the run row as a dict.
     """
     from maskloop.operators.evaluation import accept_training_results
 
     run = {"run_id": run_id, "created_at": run_time.strftime("%Y-%m-%dT%H:%M:%SZ")}
-    rows = retraining_selection(spark, data_dir, run_id, cfg)
+    photos = Tables(spark, data_dir).library_photos
+    rows = retraining_selection(spark, data_dir, run_id, cfg, photos, fixed_validation)
     if rows is None:
         run.update(status="below_threshold", requested=0, accepted=0)
     else:
         rows = stage(spark, rows, "retrain_rows")
         accepted = rows.where(F.col("skip_reason").isNull())
         base = f"{out_root}/retraining_runs/{run_id}"
-        accepted.select("annotation_target", "annotation_json").write.mode("overwrite").json(
-            f"{base}/annotations")
+        write_samples(photos, accepted, out_root)
         (accepted.select("split", F.col("image_target").alias("image_uri"),
                          F.col("annotation_target").alias("annotation_uri"))
          .write.mode("overwrite").partitionBy("split").option("header", True).csv(f"{base}/manifests"))
@@ -182,7 +194,8 @@ def run_retraining_dataset(spark: SparkSession, data_dir: str, out_root: str, ru
         meta.write.mode("overwrite").json(f"{base}/metadata")
         counts = meta.first().asDict()
         run.update(status="compiled", requested=counts["requested"], accepted=counts["accepted"],
-                   content_sha1=counts["content_sha1"])
+                   content_sha1=counts["content_sha1"],
+                   photos_missing=rows.where(F.col("skip_reason") == "photo_not_stored").count())
         if training_result is not None:
             payload = spark.createDataFrame([(run_id, json.dumps(training_result))],
                                             "run_id string, payload string")

@@ -23,6 +23,7 @@ TABLES: dict[str, T.StructType] = {
                          ("createdAt", _TS)),
     "assets": _struct(("id", _S), ("ownerId", _S), ("originalPath", _S), ("originalFileName", _S),
                       ("checksum", T.BinaryType()), ("fileCreatedAt", _TS)),
+    "library_photos": _struct(("path", _S), ("length", _L), ("content", T.BinaryType())),
     "uploads": _struct(("upload_id", _L), ("ts", _TS), ("userId", _S), ("fileName", _S),
                        ("content", T.BinaryType())),
     "generations": _struct(

@@ -26,9 +26,11 @@ def test_retraining_dataset_run_writes_and_marks(spark, sf001, out_dir):
     manifests = spark.read.option("header", True).csv(f"{base}/manifests")
     assert manifests.count() == run["accepted"]
     assert {r.split for r in manifests.select("split").distinct().collect()} == {"train", "val"}
-    docs = spark.read.json(f"{base}/annotations")
-    first = json.loads(docs.first().annotation_json)
-    assert first["annotations"][0]["segmentation"]["size"]
+    assert run["photos_missing"] + run["accepted"] <= 100
+    for line in manifests.collect():
+        with open(f"{out_dir}/{line.annotation_uri}") as document:
+            assert json.load(document)["annotations"][0]["segmentation"]["size"]
+        assert os.path.exists(f"{out_dir}/{line.image_uri}")
     lineage = spark.read.parquet(f"{out_dir}/training_data")
     assert lineage.count() == run["accepted"]
     snap = spark.read.parquet(run["snapshot"])
