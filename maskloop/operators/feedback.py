@@ -330,3 +330,27 @@ def retrain_lineage_report(generations: DataFrame) -> DataFrame:
                  F.max("usedForTrainingAt").alias("last_used"),
                  F.min("createdAt").alias("first_created"),
                  F.max("createdAt").alias("last_created")))
+
+
+def withdrawn_feedback(generations: DataFrame, users: DataFrame) -> DataFrame:
+    """Feedback used for training whose user is not opted in: ``generationId``, ``userId``,
+    ``retrainRunId``, ``reason``, ``run_rows`` (all rows of that run) and ``run_withdrawn``."""
+    opt_in = users.select(F.col("id").alias("_uid"), "mlTrainingOptIn")
+    used = (generations.where(F.col("usedForTraining") == F.lit(True)).select("id", "userId", "retrainRunId")
+            .join(opt_in, F.col("userId") == F.col("_uid"), "left"))
+    reason = (F.when(F.col("_uid").isNull(), "unknown_user").when(F.col("mlTrainingOptIn").isNull(), "consent_unknown")
+              .when(~F.col("mlTrainingOptIn"), "opted_out"))
+    used = used.withColumn("reason", reason)
+    runs = used.groupBy(F.col("retrainRunId").alias("_run")).agg(
+        F.count(F.lit(1)).alias("run_rows"), F.count("reason").alias("run_withdrawn"))
+    return (used.where(F.col("reason").isNotNull()).join(runs, F.col("retrainRunId").eqNullSafe(F.col("_run")))
+            .select(F.col("id").alias("generationId"), "userId", "retrainRunId", "reason", "run_rows", "run_withdrawn"))
+
+
+def recheck_feedback(checked: DataFrame) -> DataFrame:
+    """Judged rows of a checked table (:func:`check_batch` over all feedback) with ``old_status``,
+    ``new_status`` and ``trained_on_bad``: used for training, but failing now."""
+    new = F.when(F.size("hard_reasons") > 0, "fail").otherwise("pass")
+    rows = checked.where(F.col("qualityStatus").isin("pass", "fail"))
+    return rows.select("generationId", F.col("qualityStatus").alias("old_status"), new.alias("new_status"), "hard_reasons",
+                       (F.coalesce("usedForTraining", F.lit(False)) & (new == "fail")).alias("trained_on_bad"), "status")

@@ -29,6 +29,15 @@ HISTOGRAM_BOUNDS = {
     "iou_score": [0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.95, 1.0],
 }
 
+# The same for what users do, from the interaction log.
+BEHAVIOUR_BOUNDS = {
+    "processing_ms": [50, 100, 200, 500, 1000, 2000, 4000, 8000, 16000],
+    "edited_pixels": [100, 300, 500, 1000, 2000, 4000, 8000, 12000],
+    "num_tries": [1, 2, 3, 4, 5, 7, 10],
+    "box_area": [100, 500, 1000, 5000, 10000, 50000, 100000, 500000],
+    "point_count": [0, 1, 2, 3, 5, 8, 13, 21],
+}
+
 
 def dedupe_events(events: DataFrame) -> DataFrame:
     """One row per event_id (repeated deliveries are identical copies)."""
@@ -75,14 +84,14 @@ def error_rate(requests: DataFrame, minutes: int = 10) -> DataFrame:
                       F.when(n > 0, e / n).alias("rate"))
 
 
-def bucket_histogram(requests: DataFrame) -> DataFrame:
+def bucket_histogram(requests: DataFrame, buckets: dict[str, list[float]] = HISTOGRAM_BOUNDS) -> DataFrame:
     """Per UTC hour and metric: cumulative counts per inclusive bound plus +Inf, count, sum.
 
-    All four metrics are counted in one aggregation (one shuffle), then unpivoted.
+    All metrics are counted in one aggregation (one shuffle), then unpivoted.
     """
     r = dedupe_events(requests).withColumn("hour", F.date_trunc("hour", "ts"))
     aggs = []
-    for m, bounds in HISTOGRAM_BOUNDS.items():
+    for m, bounds in buckets.items():
         v = F.col(m)
         aggs += [F.count_if(v <= F.lit(b)).alias(f"{m}__{i}") for i, b in enumerate(bounds)]
         # Summed as exact decimals (the values carry at most a few decimals), so the total does
@@ -94,13 +103,14 @@ def bucket_histogram(requests: DataFrame) -> DataFrame:
         F.lit(m).alias("metric"),
         F.array(*[F.col(f"{m}__{i}") for i in range(len(b))], F.col(f"{m}__n")).alias("le_counts"),
         F.col(f"{m}__n").alias("count"), F.col(f"{m}__sum").cast("double").alias("sum"))
-        for m, b in HISTOGRAM_BOUNDS.items()])
+        for m, b in buckets.items()])
     return (wide.select("hour", F.explode(rows).alias("_r"))
             .select("hour", "_r.metric", "_r.le_counts", "_r.count", "_r.sum")
             .where(F.col("count") > 0))
 
 
-def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = None) -> DataFrame:
+def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = None,
+                       buckets: dict[str, list[float]] = HISTOGRAM_BOUNDS) -> DataFrame:
     """Quantiles interpolated linearly inside the bucket that holds rank q × count.
 
     The first bucket starts at 0; a rank in the +Inf bucket gives the highest finite bound.
@@ -108,7 +118,7 @@ def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = Non
     """
     quantiles = quantiles or {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     bounds = F.coalesce(*[F.when(F.col("metric") == m, F.array(*[F.lit(float(b)) for b in bs]))
-                          for m, bs in HISTOGRAM_BOUNDS.items()])
+                          for m, bs in buckets.items()])
     df = hist.withColumn("_b", bounds)
     le, b = F.col("le_counts"), F.col("_b")
     out = []
@@ -125,6 +135,31 @@ def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = Non
     return df.select("hour", "metric", *out)
 
 
+def behaviour_observations(events: DataFrame) -> DataFrame:
+    """What each generate or edit event tells about users: ``event_id``, ``ts`` and one column per
+    metric of ``BEHAVIOUR_BOUNDS`` (null: not observed).
+
+    An edit after its generation's generate event counts the tries and the waiting time so far.
+    """
+    from maskloop.operators.drift import FEATURES, prompt_features
+
+    prompts = prompt_features(events).select(F.col("event_id").alias("_prompt"), F.col(FEATURES[4]).cast("double").alias("box_area"),
+                                             F.col(FEATURES[8]).cast("double").alias("point_count"))
+    rows = events.where(F.col("kind").isin("generate", "edit")).select(
+        "event_id", "ts", "kind", "generationId", "elapsedMs", "editedPixels")
+    so_far = Window.partitionBy("generationId").orderBy("ts", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    generate, edit = F.col("kind") == "generate", F.col("kind") == "edit"
+    rows = rows.withColumn("_begun", F.max(generate).over(so_far))
+    begun = F.col("_begun")
+    rows = (rows.withColumn("_tries", 1 + F.sum(F.when(begun & edit, 1).otherwise(0)).over(so_far))
+            .withColumn("_waited", F.sum(F.when(begun, F.coalesce("elapsedMs", F.lit(0))).otherwise(0)).over(so_far)))
+    waited = F.when(generate, F.col("elapsedMs")).when(begun, F.col("_waited"))
+    edited = F.when(edit & F.col("editedPixels").isNotNull(), F.greatest("editedPixels", F.lit(0)))
+    return (rows.join(prompts, F.col("event_id") == F.col("_prompt"), "left")
+            .select("event_id", "ts", waited.cast("double").alias("processing_ms"), edited.cast("double").alias("edited_pixels"),
+                    F.when(edit & begun, F.col("_tries")).cast("double").alias("num_tries"), "box_area", "point_count"))
+
+
 def latency_summary(requests: DataFrame) -> DataFrame:
     """Per UTC day: requests, error rate (non-ok), exact p50/p95/p99 of ok inference time,
     stage medians, requests per second and 1000 / p50."""
@@ -168,29 +203,65 @@ def newest_p75(ranked: DataFrame, anchors: DataFrame, n: int = 200, q: float = 0
     return anchors.join(p, "_top", "left")
 
 
+def _deployment_times(deployments: DataFrame) -> Column:
+    """All deployment times as one array, so that rows find their deployment without a join."""
+    return deployments.agg(F.array_sort(F.collect_set("deployed_at"))).scalar()
+
+
 def deploy_baselines(deployments: DataFrame, requests: DataFrame, feedback: DataFrame,
                      window_minutes: int = 10) -> DataFrame:
     """Per deployment at D: median model IoU of ok requests in (D − 10 min, D] and edited-pixel
     p75 of the 200 newest saved rows created up to D.
 
-    ``deployments`` has one row per model change; it is broadcast into the range joins after
-    its size is checked.  The per-deployment groups hold ten minutes of traffic.
+    ``deployments`` has one row per model change.  The per-deployment groups hold ten minutes of
+    traffic.
     """
-    d = broadcast_if_small(deployments.select("deployed_at"))
+    times = _deployment_times(deployments)
     ok = dedupe_events(requests).where((F.col("status") == "ok") & F.col("iou_score").isNotNull())
-    near = ok.join(d, (ok.ts > d.deployed_at - F.expr(f"INTERVAL {window_minutes} MINUTES"))
-                   & (ok.ts <= d.deployed_at))
+    soon = F.filter("_times", lambda d: (F.col("ts") > d - F.expr(f"INTERVAL {window_minutes} MINUTES")) & (F.col("ts") <= d))
+    near = ok.withColumn("_times", times).select("iou_score", F.explode(soon).alias("deployed_at"))
     iou = near.groupBy("deployed_at").agg(F.percentile("iou_score", 0.5).alias("iou_median"))
     ranked = _ranked_edits(feedback)
-    counts = (ranked.join(d, F.col("_c") <= F.col("deployed_at"))
-              .groupBy("deployed_at").agg(F.max("_r").alias("_top")))
-    anchors = deployments.select("deployed_at").join(counts, "deployed_at", "left").withColumn(
-        "_top", F.coalesce("_top", F.lit(0)))
+    following = F.array_min(F.filter("_times", lambda d: d >= F.col("_c")))
+    tops = (ranked.withColumn("_times", times).groupBy(following.alias("deployed_at")).agg(F.max("_r").alias("_new")))
+    so_far = Window.orderBy("deployed_at").rowsBetween(Window.unboundedPreceding, 0)
+    anchors = (deployments.select("deployed_at").join(tops, "deployed_at", "left")
+               .select("deployed_at", F.coalesce(F.max("_new").over(so_far), F.lit(0)).alias("_top")))
     p75 = newest_p75(ranked, anchors)
     return (deployments.select("deployed_at").join(iou, "deployed_at", "left")
             .join(p75.select("deployed_at", F.col("_p75").alias("edit_p75")), "deployed_at", "left"))
 
 
+def deployment_scorecard(deployments: DataFrame, requests: DataFrame, feedback: DataFrame) -> DataFrame:
+    """How each deployed model did until the next deployment: traffic, errors, mask quality and user
+    corrections, and their change against the stored baseline."""
+    times = _deployment_times(deployments)
+
+    def in_force(rows: DataFrame, at: str) -> DataFrame:
+        latest = F.array_max(F.filter("_times", lambda d: d <= F.col(at)))
+        return rows.withColumn("_times", times).withColumn("deployed_at", latest).where(F.col("deployed_at").isNotNull())
+
+    r = in_force(dedupe_events(requests), "ts")
+    traffic = r.groupBy("deployed_at").agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "error").alias("_errors"))
+    ok = r.where(F.col("status") == "ok")
+    latency = exact_percentiles(ok, ["deployed_at"], "inference_ms", {"latency_p95": 0.95})
+    quality = exact_percentiles(ok, ["deployed_at"], "iou_score", {"iou_median": 0.5})
+    g = in_force(feedback, "createdAt")
+    saved = F.col("saved") == F.lit(True)
+    made = g.groupBy("deployed_at").agg(F.count(F.lit(1)).alias("generations"), F.count_if(saved).alias("_saved"))
+    edits = exact_percentiles(g.where(saved), ["deployed_at"], "editedPixels", {"edit_p75": 0.75})
+    rows = deployments
+    for part in (traffic, latency, quality, made, edits):
+        rows = rows.join(part, "deployed_at", "left")
+    baseline = F.col("baseline_edit_pixels_p75")
+    count = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return rows.select("deployed_at", "current_model_s3_key", count("requests"),
+                       (F.col("_errors") / F.col("requests")).alias("error_rate"), "latency_p95", "iou_median",
+                       (F.col("iou_median") - F.col("baseline_iou_median")).alias("iou_change"), count("generations"),
+                       (F.col("_saved") / F.col("generations")).alias("saved_share"), "edit_p75",
+                       F.when(baseline > 0, F.col("edit_p75") / baseline).alias("edit_ratio"))
+
+
 def deployment_ranges(deployments: DataFrame) -> DataFrame:
     """Deployments with the time their successor takes over (null for the newest)."""
     w = Window.orderBy("deployed_at")

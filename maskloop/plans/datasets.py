@@ -45,27 +45,38 @@ def split_seeded(spark: SparkSession, data_dir: str, seed: int = 42,
     return ds.split_seeded(stems, stems.count(), seed, fractions)
 
 
+def split_two_stage(spark: SparkSession, data_dir: str, seed: int = 42,
+                    fractions: tuple[float, float, float] = (0.7, 0.15, 0.15),
+                    names: tuple[str, str, str] = ("train", "val", "prod")) -> DataFrame:
+    """Every complete image/annotation pair with its part and its two files (the first path of
+    each).  Without pairs there are no rows; a part that would be empty is an error."""
+    objects = Tables(spark, data_dir).objects
+    stems = stage(spark, corpus.complete_pairs(objects), "pair_stems")
+    n = stems.count()
+    counts = ds.two_stage_counts(n, fractions)
+    if n and min(counts) <= 0:
+        raise ValueError(f"split of {n} pairs leaves an empty part: {counts}")
+    first = lambda ext, name: objects.where(F.col("ext") == ext).groupBy("stem").agg(F.min("path").alias(name))
+    split = ds.split_by_counts(stems, counts, seed, names)
+    return (split.join(first(".jpg", "image_path"), "stem").join(first(".json", "annotation_path"), "stem")
+            .select("stem", "split", "image_path", "annotation_path"))
+
+
 def write_split_manifests(spark: SparkSession, data_dir: str, out_path: str, seed: int = 42,
                           fractions: tuple[float, float, float] = (0.7, 0.15, 0.15),
                           names: tuple[str, str, str] = ("train", "val", "prod"),
                           bucket: str = "raw") -> dict:
-    """Split the complete pairs of the object store in two stages and write one CSV manifest
-    per split (``image_uri, annotation_uri``) plus a JSON record of seed, fractions and counts."""
-    t = Tables(spark, data_dir)
-    stems = stage(spark, corpus.complete_pairs(t.objects), "pair_stems")
-    n = stems.count()
-    counts = ds.two_stage_counts(n, fractions)
-    split = ds.split_by_counts(stems, counts, seed, names)
-    objects = t.objects.select("path", "stem", "ext")
-    images = objects.where(F.col("ext") == ".jpg").groupBy("stem").agg(F.min("path").alias("_img"))
-    anns = objects.where(F.col("ext") == ".json").groupBy("stem").agg(F.min("path").alias("_ann"))
-    rows = split.join(images, "stem").join(anns, "stem").select(
-        "split", F.concat(F.lit(f"s3://{bucket}/"), "_img").alias("image_uri"),
-        F.concat(F.lit(f"s3://{bucket}/"), "_ann").alias("annotation_uri"))
-    rows.write.mode("overwrite").partitionBy("split").option("header", True).csv(f"{out_path}/manifests")
-    record = {"seed": seed, "fractions": dict(zip(names, fractions)), "counts": dict(zip(names, counts))}
-    spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string").write.mode(
-        "overwrite").text(f"{out_path}/split_record")
+    """Write one CSV manifest per part of :func:`split_two_stage` (``image_uri, annotation_uri``)
+    and a JSON record of seed, fractions and counts.  Without pairs nothing is written."""
+    rows = stage(spark, split_two_stage(spark, data_dir, seed, fractions, names), "split_two_stage")
+    found = {row["split"]: row["count"] for row in rows.groupBy("split").count().collect()}
+    record = {"seed": seed, "fractions": dict(zip(names, fractions)), "counts": {name: found.get(name, 0) for name in names}}
+    if found:
+        uri = lambda path: F.concat(F.lit(f"s3://{bucket}/"), path)
+        (rows.select("split", uri("image_path").alias("image_uri"), uri("annotation_path").alias("annotation_uri"))
+         .write.mode("overwrite").partitionBy("split").option("header", True).csv(f"{out_path}/manifests"))
+        spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string").write.mode(
+            "overwrite").text(f"{out_path}/split_record")
     return record
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maskloop.config import RETRAINING_GATES
+from maskloop.functions.jsonfields import element_double, with_box_numbers, with_json_list
 from maskloop.functions.paths import stem_of
 from maskloop.operators import corpus as co
 from maskloop.operators import datasets as ds
@@ -158,3 +159,21 @@ def predict_masks(spark: SparkSession, data_dir: str) -> DataFrame:
         inst.select("sample_id", "ann_idx", nh.cast("int").alias("height"), nw.cast("int").alias("width")),
         ["sample_id", "ann_idx"])
     return mk.predict_masks(scaled)
+
+
+def serving_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged generate requests as the model gets them: box corners (labels 2 and 3), or one click
+    (label 1) with null ``x1`` and ``y1``.  Requests with a broken box, without a usable click
+    where one is needed, or without a mask that tells the image size, have no prompt."""
+    rows = Tables(spark, data_dir).interactions.where(F.col("kind") == "generate").dropDuplicates(["event_id"])
+    rows = with_json_list(with_json_list(with_box_numbers(rows, "bbox", "box"), "bbox", "_b"), "pointCoords", "_p")
+    first = F.transform(F.try_variant_get(F.get("_pitems", 0), "$", "array<variant>"), lambda v: element_double(v, False))
+    usable = (F.size(first) == 2) & ~F.exists(first, lambda v: v.isNull())
+    no_box = (F.col("_blerr") == "missing_value") | (F.size("_bitems") == 0)
+    keep = F.struct("event_id", "box", F.when(no_box & usable, F.array(first)).alias("points"))
+    sized = mk.normalize_masks(rows.select(keep.alias("row"), "mask"), "mask", "row")
+    sized = stage(spark, sized.select("row.*", "mask.height", "mask.width"), "serving_masks")
+    prompts = mk.serving_prompts(sized)
+    place = lambda point, axis: F.when(F.col("height").isNotNull(), F.get(F.get("point_coords", point), axis))
+    return prompts.select("event_id", place(0, 0).alias("x0"), place(0, 1).alias("y0"), place(1, 0).alias("x1"),
+                          place(1, 1).alias("y1"), F.when(F.col("height").isNotNull(), F.col("point_labels")).alias("labels"))

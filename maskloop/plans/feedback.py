@@ -165,3 +165,34 @@ def run_feedback_qc(spark: SparkSession, data_dir: str, out_root: str, run_id: s
         snap = fb.apply_qc_status(t.generations, verdicts, F.lit(run_time), cfg.check_version)
         summary["snapshot"] = write_snapshot(snap, f"{out_root}/snapshots", run_id)
     return summary
+
+
+def consent_withdrawal_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback already used for training whose user does not, or no longer, consent."""
+    t = Tables(spark, data_dir)
+    return fb.withdrawn_feedback(t.generations, t.app_users)
+
+
+def run_consent_withdrawal(spark: SparkSession, data_dir: str, out_root: str, run_id: str) -> DataFrame:
+    """Write the training data without withdrawn feedback, and the training runs it touched."""
+    gone = stage(spark, consent_withdrawal_job(spark, data_dir), "withdrawn_feedback")
+    used = Tables(spark, data_dir).generations.where(F.col("usedForTraining") == F.lit(True))
+    write_snapshot(used.join(gone, F.col("id") == F.col("generationId"), "left_anti"), f"{out_root}/training_data", run_id)
+    write_snapshot(gone.select("retrainRunId", "run_rows", "run_withdrawn").distinct(), f"{out_root}/touched_runs", run_id)
+    return gone
+
+
+def feedback_recheck_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts that change when all judged feedback is checked again under the current rules."""
+    rows = fb.recheck_feedback(checked_generations(spark, data_dir))
+    return rows.where(F.col("new_status") != F.col("old_status")).drop("status")
+
+
+def run_feedback_recheck(spark: SparkSession, data_dir: str, out_root: str, run_id: str, run_time: datetime,
+                         version: int) -> DataFrame:
+    """Write a feedback snapshot in which every judged row has its new verdict; pending rows stay."""
+    rows = stage(spark, fb.recheck_feedback(checked_generations(spark, data_dir)), "rechecked_feedback")
+    snapshot = fb.apply_qc_status(Tables(spark, data_dir).generations, rows.withColumn("blocked", F.lit(False)),
+                                  F.lit(run_time), version)
+    write_snapshot(snapshot, f"{out_root}/snapshots", run_id)
+    return rows.where(F.col("new_status") != F.col("old_status")).drop("status")

@@ -99,6 +99,25 @@ def event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.event_rates_stream(spark, events, run_folder(spark, "event_rates"))
 
 
+def sliding_event_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per kind in ten-minute windows that slide by one minute, run as a stream."""
+    events = read_stream(spark, data_dir, "interactions")
+    return jobs.sliding_event_rates_stream(spark, events, run_folder(spark, "sliding_event_rates"))
+
+
+def behaviour_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly histograms of boxes, points, edits, tries and waiting time, run as a stream."""
+    events = read_stream(spark, data_dir, "interactions")
+    return jobs.behaviour_metrics_stream(spark, events, run_folder(spark, "behaviour_metrics"))
+
+
+def deployment_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each deployed model did while it was in force, against its baseline."""
+    t = Tables(spark, data_dir)
+    feedback = stage(spark, upserted_feedback(spark, data_dir), "upserted_feedback")
+    return mo.deployment_scorecard(t.deployments, t.serving_requests, feedback)
+
+
 def serving_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_stream(spark, data_dir, "serving_requests")
     return jobs.serving_metrics_stream(spark, requests, run_folder(spark, "serving_metrics"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maskloop.functions.jsonfields import parse_json_text
 from maskloop.functions.paths import ext_of, stem_of
 from maskloop.schemas import TABLES
 
@@ -56,6 +57,25 @@ def read_manifest_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame
     return out
 
 
+def read_split_record(spark: SparkSession, path: str,
+                      splits: tuple[str, ...] = ("train", "val", "test")) -> DataFrame:
+    """A stored JSON split record as dataset lines: ``split``, ``position`` in its list,
+    ``image_path`` and ``embedding_path``.
+
+    An entry is an object with ``jpg`` and ``npy``, or just the image path; its embedding then has
+    the same path with the extension ``.npy``.
+    """
+    doc = spark.read.text(path, wholetext=True).select(parse_json_text(F.col("value")).alias("doc"))
+    lists = [F.struct(F.lit(split).alias("split"), F.try_variant_get("doc", f"$.{split}", "array<variant>").alias("lines"))
+             for split in splits]
+    lines = doc.select(F.inline(F.array(*lists))).select("split", F.posexplode("lines").alias("position", "entry"))
+    plain = F.when(F.schema_of_variant("entry") == "STRING", F.try_variant_get("entry", "$", "string"))
+    beside = F.concat(F.regexp_replace(plain, r"\.[^./]*$", ""), F.lit(".npy"))
+    return lines.select("split", "position",
+                        F.coalesce(plain, F.try_variant_get("entry", "$.jpg", "string")).alias("image_path"),
+                        F.coalesce(beside, F.try_variant_get("entry", "$.npy", "string")).alias("embedding_path"))
+
+
 def read_feedback_jdbc(spark: SparkSession, url: str, table: str, lower: str, upper: str,
                        partitions: int, properties: dict[str, str] | None = None) -> DataFrame:
     """The feedback table from the application database, read in ``partitions`` parallel

@@ -19,7 +19,7 @@ def test_feedback_checks_run_without_python(spark, sf001):
 @pytest.mark.parametrize("query", [
     corpus.near_duplicates, corpus.exact_duplicates, corpus.pair_by_stem, datasets.audit_manifest,
     evaluation.mask_overlap, evaluation.subset_scores, monitoring.upload_dedupe_job,
-    monitoring.error_rate, feedback.cap_per_user])
+    monitoring.error_rate, monitoring.deploy_baselines, feedback.cap_per_user])
 def test_no_cross_products(spark, sf001, query):
     text = plan_text(query(spark, sf001))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
 from maskloop.operators import generations as gs
+from maskloop.schemas import TABLES
 from maskloop.sources.tables import Tables, read_stream
 from maskloop.streaming import jobs
 
@@ -65,13 +67,38 @@ def test_serving_minutes_finalise_behind_the_watermark(spark, sf001, tmp_path):
 
 def test_sliding_event_rates_count_each_window(spark, sf001):
     events = Tables(spark, sf001).interactions
-    got = jobs.sliding_event_rates(events, "10 minutes", "1 minute").collect()
+    got = jobs.sliding_event_rates(events).collect()
     pdf = events.toPandas().drop_duplicates("event_id")
+    assert sum(r.events for r in got) == 10 * len(pdf)
     for r in got[:200]:
-        n = ((pdf["ts"] >= r.window_start) & (pdf["ts"] < r.window_end) & (pdf["kind"] == r.kind)).sum()
+        n = ((pdf["ts"] >= r.window_start) & (pdf["ts"] < r.window_start + timedelta(minutes=10)) & (pdf["kind"] == r.kind)).sum()
         assert r.events == n and r.per_minute == n / 10
 
 
+def test_behaviour_metrics_survive_a_restart_and_late_events(spark, tmp_path):
+    # Made-up events of one generation; the first edit arrives last, in a second delivery.
+    rows = [(1, 0, "generate", 100, None, "[1, 1, 20, 30]", "[[1, 1]]"), (3, 120, "edit", None, -5, None, None),
+            (4, 4000, "edit", 250, None, None, None), (2, 60, "edit", 300, 150, None, None)]
+    schema = TABLES["interactions"]
+    events = spark.createDataFrame([(i, datetime(2024, 3, 1, tzinfo=timezone.utc) + timedelta(seconds=at), kind, "g", "u", "a", box,
+                                     points, pixels, ms, None, None) for i, at, kind, ms, pixels, box, points in rows], schema)
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    events.where("event_id != 2").write.parquet(f"{src}/interactions.parquet")
+    jobs.behaviour_metrics_stream(spark, read_stream(spark, src, "interactions"), out)
+    events.where("event_id in (1, 2)").write.mode("append").parquet(f"{src}/interactions.parquet")
+    found = jobs.behaviour_metrics_stream(spark, read_stream(spark, src, "interactions"), out).collect()
+    got = {(r.hour.hour, r.metric): r.le_counts for r in found}
+    utc = min(hour for hour, _ in got)
+    assert {(hour - utc, metric): counts for (hour, metric), counts in got.items()} == {
+        (0, "processing_ms"): [0, 1, 1, 3, 3, 3, 3, 3, 3, 3],  # 100, then 400 twice
+        (0, "edited_pixels"): [1, 2, 2, 2, 2, 2, 2, 2, 2],  # 150 and 0
+        (0, "num_tries"): [0, 1, 2, 2, 2, 2, 2, 2],  # 2 and 3
+        (0, "box_area"): [0, 0, 1, 1, 1, 1, 1, 1, 1],
+        (0, "point_count"): [0, 1, 1, 1, 1, 1, 1, 1, 1],
+        (1, "processing_ms"): [0, 0, 0, 0, 1, 1, 1, 1, 1, 1],  # 650
+        (1, "num_tries"): [0, 0, 0, 1, 1, 1, 1, 1]}
+
+
 def test_upsert_stream_applies_changes_like_the_batch_upsert(spark, sf001, tmp_path):
     src, out = str(tmp_path / "src"), str(tmp_path / "upserts")
     table, second = _two_deliveries(spark, sf001, "interactions", src)
