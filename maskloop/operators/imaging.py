@@ -112,15 +112,17 @@ TARGETS = T.StructType([
 
 
 def training_targets(instances: DataFrame) -> DataFrame:
-    """A 256 × 256 target and a model-space box per instance ``(sample_id, ann_idx, split, mask)``.
+    """A 256 × 256 target and a model-space box per instance ``(sample_id, ann_idx, split, mask,
+    bbox)``.
 
     The mask is resized by nearest neighbour to the model size, padded to 1024², then reduced
-    to 256² the same way; the box is the resized mask's tight box with inclusive maxima.
+    to 256² the same way; the box is the annotated one in model pixels, or where there is none the
+    resized mask's tight box with inclusive maxima.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             targets, areas, boxes = [], [], []
-            for m in pdf["mask"]:
+            for m, bbox in zip(pdf["mask"], pdf["bbox"]):
                 h, w = int(m["height"]), int(m["width"])
                 grid = decode_grid(m["counts"], h, w)
                 nh, nw = resized_size(h, w)
@@ -135,6 +137,10 @@ def training_targets(instances: DataFrame) -> DataFrame:
                 small[: iy.size, : ix.size] = grid[ys[iy]][:, xs[ix]]
                 targets.append({"height": TARGET, "width": TARGET, "counts": encode_grid(small)})
                 areas.append(int(small.sum()))
+                if bbox is not None and len(bbox) == 4:
+                    x, y, bw, bh = bbox
+                    boxes.append([x * nw / w, y * nh / h, (x + bw) * nw / w, (y + bh) * nh / h])
+                    continue
                 rows_on = np.flatnonzero(grid.any(axis=1)[ys])
                 cols_on = np.flatnonzero(grid.any(axis=0)[xs])
                 boxes.append(None if rows_on.size == 0 else
@@ -142,4 +148,4 @@ def training_targets(instances: DataFrame) -> DataFrame:
             yield pd.DataFrame({"sample_id": pdf["sample_id"], "ann_idx": pdf["ann_idx"], "split": pdf["split"],
                                 "target": targets, "target_area": areas, "box": boxes})
 
-    return spread_for_cpu(instances.select("sample_id", "ann_idx", "split", "mask")).mapInPandas(run, TARGETS)
+    return spread_for_cpu(instances.select("sample_id", "ann_idx", "split", "mask", "bbox")).mapInPandas(run, TARGETS)

@@ -66,6 +66,15 @@ def _spread(per_minute: DataFrame, sums: list[str], minutes: int = 10) -> DataFr
     return spread.groupBy(t.alias("t")).agg(*[F.sum(c).alias(c) for c in sums])
 
 
+def sliding_percentile(requests: DataFrame, value: str, q: float, minutes: int = 10) -> DataFrame:
+    """``minute`` and the exact ``percentile`` of ``value`` over (minute − ``minutes``, minute].  Equal
+    values of a minute are counted before they are spread to its windows."""
+    counted = requests.groupBy(ceil_minute(F.col("ts")).alias("_m"), value).agg(F.count(F.lit(1)).alias("_n"))
+    spread = counted.select(F.explode(F.sequence(F.lit(0), F.lit(minutes - 1))).alias("_k"), "_m", value, "_n")
+    minute = F.timestamp_micros(F.unix_micros("_m") + F.col("_k") * MINUTE_US)
+    return spread.groupBy(minute.alias("minute")).agg(F.percentile(value, q, F.col("_n")).alias("percentile"))
+
+
 def error_rate(requests: DataFrame, minutes: int = 10) -> DataFrame:
     """Requests, errors and their ratio over (t − 10 min, t] for every whole minute t after the
     first request's minute up to one minute past the last one."""
@@ -284,10 +293,7 @@ def rollback_decisions(requests: DataFrame, deployments: DataFrame, feedback: Da
                        F.count_if(F.col("status") == "error").alias("_e")))
     errs = _spread(per_minute, ["_n", "_e"], cfg.window_minutes).withColumnRenamed("t", "minute")
     ok = r.where((F.col("status") == "ok") & F.col("iou_score").isNotNull())
-    spread_ok = ok.select(F.explode(F.sequence(F.lit(0), F.lit(cfg.window_minutes - 1))).alias("_k"),
-                          ceil_minute(F.col("ts")).alias("_m"), "iou_score")
-    iou = (spread_ok.groupBy(F.timestamp_micros(F.unix_micros("_m") + F.col("_k") * MINUTE_US).alias("minute"))
-           .agg(F.percentile("iou_score", 0.5).alias("iou_median")))
+    iou = sliding_percentile(ok, "iou_score", 0.5, cfg.window_minutes).withColumnRenamed("percentile", "iou_median")
     ranked = _ranked_edits(feedback)
     # Edits from before the first minute count from that minute on.
     first = deployments.agg(ceil_minute(F.min("deployed_at")).alias("_first"))
@@ -338,7 +344,7 @@ def dedupe_uploads(uploads: DataFrame, assets: DataFrame, users: DataFrame) -> D
     partial aggregates, so a user with a third of all uploads never lands whole in one task.
     """
     known = users.select(F.col("id").alias("_uid")).distinct()
-    up = (uploads.withColumn("_sha", F.sha1("content"))
+    up = (uploads.withColumn("_sha", F.sha1("content")).withColumn("_empty", F.length("content") == 0).drop("content")
           .join(known, F.col("userId") == F.col("_uid"), "left"))
     existing = (assets.select(F.col("ownerId").alias("userId"), F.hex("checksum").alias("_hex"), "id")
                 .groupBy("userId", F.lower("_hex").alias("_sha")).agg(F.min("id").alias("_asset")))
@@ -346,13 +352,13 @@ def dedupe_uploads(uploads: DataFrame, assets: DataFrame, users: DataFrame) -> D
               .agg(F.min_by("upload_id", F.struct("ts", "upload_id")).alias("_first")))
     joined = (up.join(existing, ["userId", "_sha"], "left").join(firsts, ["userId", "_sha"], "left"))
     outcome = (F.when(F.col("_uid").isNull(), F.lit("unknown_user"))
-               .when(F.length("content") == 0, F.lit("empty_file"))
+               .when(F.col("_empty"), F.lit("empty_file"))
                .when(F.col("_asset").isNotNull(), F.lit("existing_asset"))
                .when(F.col("_first") != F.col("upload_id"), F.lit("repeat_upload"))
                .otherwise(F.lit("new_asset")))
     asset_id = (F.when(outcome == "existing_asset", F.col("_asset"))
                 .when(outcome == "repeat_upload", F.col("_first").cast("string")))
-    return joined.select("upload_id", "userId", "fileName", "ts", "_sha", "content",
+    return joined.select("upload_id", "userId", "fileName", "ts", "_sha",
                          outcome.alias("outcome"), asset_id.alias("asset_id"))
 
 
@@ -367,18 +373,18 @@ def alert_states(conditions: DataFrame) -> DataFrame:
     """inactive / pending / firing per minute and rule from ``(minute, alert, active)`` rows.
 
     A rule fires once its condition has held for its hold time (rules without a hold fire at
-    once).  Runs of true minutes are numbered with a running count of false minutes; each
+    once).  A null condition cannot be judged and gives the state ``unknown``.  Runs of true minutes are numbered with a running count of false minutes; each
     rule's series is bounded by the monitored time span.
     """
     holds = F.create_map(*[x for name, hold in ALERT_RULES for x in (F.lit(name), F.lit(hold))])
     w = Window.partitionBy("alert").orderBy("minute")
-    df = conditions.withColumn("active", F.coalesce("active", F.lit(False)))
+    df = conditions.withColumn("_unknown", F.col("active").isNull()).withColumn("active", F.coalesce("active", F.lit(False)))
     df = df.withColumn("_run", F.sum(F.when(~F.col("active"), 1).otherwise(0)).over(
         w.rowsBetween(Window.unboundedPreceding, 0)))
     df = df.withColumn("_held", F.sum(F.col("active").cast("int")).over(
         Window.partitionBy("alert", "_run").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)) - 1)
     held_minutes = F.col("_held")
-    state = (F.when(~F.col("active"), F.lit("inactive"))
+    state = (F.when(F.col("_unknown"), F.lit("unknown")).when(~F.col("active"), F.lit("inactive"))
              .when(held_minutes >= holds[F.col("alert")], F.lit("firing"))
              .otherwise(F.lit("pending")))
     return df.select("minute", "alert", "active", state.alias("state"))

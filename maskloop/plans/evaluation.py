@@ -119,17 +119,22 @@ def perturb_prompts(spark: SparkSession, data_dir: str, k: int = 3, fraction: fl
     return mk.perturb_prompts(ev.unique_instances(Tables(spark, data_dir).instances), k, fraction, seed)
 
 
-def instance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def annotated_instances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The instance index with the annotated box of each instance (``bbox``, null if unusable)."""
     t = Tables(spark, data_dir)
     lines = (ds.scan_manifest(t.manifests.where(F.col("manifest").isin("train", "val", "test")), "")
              .select(F.col("manifest").alias("split"), stem_of(F.col("image_path")).alias("sample_id"),
                      "annotation_path"))
     parsed = co.parsed_annotation_files(t.objects)
     anns = co.scan_annotations(parsed).join(parsed.select("stem", "path"), "stem").select(
-        "path", "ann_idx", "annotation")
+        "path", "ann_idx", "bbox", "annotation")
     return mk.instance_index(lines, anns)
 
 
+def instance_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return annotated_instances(spark, data_dir).drop("bbox")
+
+
 def write_instance_index(spark: SparkSession, data_dir: str, out_path: str,
                          settings: dict) -> str:
     """Store the index partitioned by split with its split settings; refuse a stored index

@@ -105,6 +105,15 @@ def feedback_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "box_x", "box_y", "box_w", "box_h", "point_count", "saved_mask_area")
 
 
+def run_feedback_snapshot_load(generations: DataFrame, out_root: str, run_id: str) -> dict:
+    """Write the typed snapshot of a feedback table; rows without id or creation time go to
+    quarantine.  Returns both paths."""
+    typed = fb.feedback_snapshot(generations)
+    broken = F.col("id").isNull() | F.col("createdAt").isNull()
+    return {"snapshot": write_snapshot(typed.where(~broken), f"{out_root}/typed_snapshots", run_id),
+            "quarantine": write_snapshot(generations.where(broken), f"{out_root}/quarantine", run_id)}
+
+
 def feedback_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return fb.feedback_daily_funnel(Tables(spark, data_dir).generations)
 

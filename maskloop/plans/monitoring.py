@@ -10,7 +10,7 @@ from maskloop.operators import feedback as fb
 from maskloop.operators import generations as gs
 from maskloop.operators import monitoring as mo
 from maskloop.session import broadcast_if_small, run_folder, stage
-from maskloop.sinks.audit import append_run_partition
+from maskloop.sinks.audit import append_run_partition, write_snapshot
 from maskloop.sources.tables import Tables, read_stream
 from maskloop.streaming import jobs
 
@@ -88,6 +88,11 @@ def feedback_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "userId", "numTries", "editedPixels", "saved", "qualityStatus", "createdAt", "updatedAt")
 
 
+def run_feedback_upsert(spark: SparkSession, data_dir: str, out_root: str, run_id: str) -> str:
+    """Write the merged feedback snapshot to a folder of this run; a retry replaces it."""
+    return write_snapshot(upserted_feedback(spark, data_dir), f"{out_root}/snapshots", run_id)
+
+
 def rollback_monitor_job(spark: SparkSession, data_dir: str, cfg: Rollback = Rollback()) -> DataFrame:
     t = Tables(spark, data_dir)
     feedback = stage(spark, upserted_feedback(spark, data_dir), "upserted_feedback")
@@ -143,16 +148,14 @@ def alert_conditions(spark: SparkSession, data_dir: str, cfg: Rollback = Rollbac
     decisions = stage(spark, rollback_monitor_job(spark, data_dir, cfg), "alert_rollback")
     r = mo.dedupe_events(t.serving_requests)
     ok = r.where(F.col("status") == "ok")
-    spread = ok.select(F.explode(F.sequence(F.lit(0), F.lit(9))).alias("_k"),
-                       mo.ceil_minute(F.col("ts")).alias("_m"), "inference_ms")
-    p99 = (spread.groupBy(F.timestamp_micros(F.unix_micros("_m") + F.col("_k") * mo.MINUTE_US).alias("minute"))
-           .agg(F.percentile("inference_ms", 0.99).alias("p99")))
+    p99 = mo.sliding_percentile(ok, "inference_ms", 0.99).withColumnRenamed("percentile", "p99")
     ready = fb.ready_rows(t.generations, t.app_users, t.assets).agg(F.count(F.lit(1)).alias("ready"))
     rollbacks = (t.deployments.where(F.col("rollback_count") > 0)
                  .select(F.col("deployed_at").alias("_rb")))
     try:
-        flags = drift.drift_flag_minutes(spark, data_dir)
-    except ValueError:  # too few training annotations for a drift reference: no drift events
+        flags, no_drift = drift.drift_flag_minutes(spark, data_dir), F.lit(False)
+    except ValueError:  # too few training annotations for a drift reference: drift is unknown
+        no_drift = F.lit(None).cast("boolean")
         flags = spark.createDataFrame([], "minute timestamp")
     base = decisions.join(p99, "minute", "left").crossJoin(F.broadcast(ready))
     rb_recent = (base.select("minute").join(broadcast_if_small(rollbacks), (F.col("_rb") <= F.col("minute"))
@@ -162,13 +165,14 @@ def alert_conditions(spark: SparkSession, data_dir: str, cfg: Rollback = Rollbac
                     .select(F.timestamp_micros(F.unix_micros("minute") + F.col("_k") * mo.MINUTE_US).alias("minute"))
                     .distinct().withColumn("_drift_any", F.lit(True)))
     base = base.join(rb_recent, "minute", "left").join(drift_recent, "minute", "left")
+    holds = lambda rule: F.coalesce(rule, F.lit(False)).alias("active")  # minutes without traffic are quiet
     rules = F.array(
-        F.struct(F.lit("HighErrorRate").alias("alert"), (F.col("error_rate") > 0.05).alias("active")),
-        F.struct(F.lit("LowIouMedian").alias("alert"), (F.col("iou_median") < 0.70).alias("active")),
-        F.struct(F.lit("HighLatencyP99").alias("alert"), (F.col("p99") > 2000).alias("active")),
+        F.struct(F.lit("HighErrorRate").alias("alert"), holds(F.col("error_rate") > 0.05)),
+        F.struct(F.lit("LowIouMedian").alias("alert"), holds(F.col("iou_median") < 0.70)),
+        F.struct(F.lit("HighLatencyP99").alias("alert"), holds(F.col("p99") > 2000)),
         F.struct(F.lit("RetrainingReady").alias("alert"),
                  (F.col("ready") >= retraining.alert_ready_rows).alias("active")),
-        F.struct(F.lit("DriftDetected").alias("alert"), F.coalesce("_drift_any", F.lit(False)).alias("active")),
+        F.struct(F.lit("DriftDetected").alias("alert"), F.coalesce("_drift_any", no_drift).alias("active")),
         F.struct(F.lit("RollbackTriggered").alias("alert"), F.coalesce("_rb_any", F.lit(False)).alias("active")))
     return base.select("minute", F.explode(rules).alias("_r")).select("minute", "_r.alert", "_r.active")
 

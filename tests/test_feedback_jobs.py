@@ -7,6 +7,7 @@ from datetime import datetime, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from maskloop.plans import datasets, evaluation, feedback, monitoring
 from maskloop.schemas import TABLES
@@ -84,3 +85,15 @@ def test_split_record_entries(spark, tmp_path):
     got = read_split_record(spark, str(tmp_path / "record.json")).orderBy("position").collect()
     assert [tuple(r) for r in got] == [("train", 0, "A b/x.y.jpg", "e/x.npy"), ("train", 1, "A b/x.y.jpg", "A b/x.y.npy"),
                                        ("train", 2, "dir.d/plain", "dir.d/plain.npy")]
+
+
+def test_snapshots_are_written_again_on_a_retry(spark, sf001, out_dir):
+    rows = Tables(spark, sf001).generations
+    broken = rows.limit(2).withColumn("id", F.lit(None).cast("string"))
+    for _ in range(2):
+        paths = feedback.run_feedback_snapshot_load(rows.unionByName(broken), out_dir, "s")
+        merged = monitoring.run_feedback_upsert(spark, sf001, out_dir, "s")
+    assert spark.read.parquet(paths["snapshot"]).count() == rows.count()
+    assert spark.read.parquet(paths["quarantine"]).count() == 2
+    ids = spark.read.parquet(merged).select("id")
+    assert ids.count() == ids.distinct().count() > rows.count()

@@ -162,9 +162,10 @@ def test_model_input_and_targets_follow_the_canvas(spark):
     flat = np.full((4, 4, 3), 100, np.uint8)
     assert np.allclose(im.bilinear(flat, 9, 7), 100)
     grid = random_grid(rng, 30, 50, 0.3)
-    rows = [("s", 0, "train", (30, 50, encode_grid(grid)))]
-    df = spark.createDataFrame(rows, f"sample_id string, ann_idx int, split string, mask {MASK_DDL}")
-    got = im.training_targets(df).first()
+    rows = [("s", i, "train", (30, 50, encode_grid(grid)), box) for i, box in enumerate([None, [5.0, 3.0, 10.0, 15.0]])]
+    df = spark.createDataFrame(rows, f"sample_id string, ann_idx int, split string, mask {MASK_DDL}, bbox array<double>")
+    got, boxed = im.training_targets(df).orderBy("ann_idx").collect()
+    assert np.allclose(boxed.box, [5 * 1024 / 50, 3 * 614 / 30, 15 * 1024 / 50, 18 * 614 / 30])
     ys = np.minimum((np.arange(614) * 30 / 614).astype(int), 29)
     xs = np.minimum((np.arange(1024) * 50 / 1024).astype(int), 49)
     big = np.zeros((1024, 1024), bool)
