@@ -217,12 +217,18 @@ def test_two_stage_split_and_written_manifests(spark, sf001, tmp_path):
     assert manifests.where(~F.col("image_uri").startswith("s3://raw/")).count() == 0
 
 
-def test_existing_objects_can_be_required_before_the_limit(spark, sf001):
+def test_rows_without_a_stored_photo_are_skipped(spark, sf001):
     from maskloop.config import Retraining
     from maskloop.plans import datasets as plans_ds
-    # No library photo is in the object table, so requiring them leaves nothing ready.
-    assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1), existing_first=True) is None
-    assert plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=1)) is not None
+    from maskloop.sources.tables import Tables
+    photos = Tables(spark, sf001).library_photos
+    rows = plans_ds.retraining_selection(spark, sf001, "R", Retraining(threshold=100), photos, fixed_validation=True)
+    accepted = rows.where("skip_reason is null")
+    stored = photos.select(F.col("path").alias("originalPath"))
+    assert rows.where("skip_reason = 'photo_not_stored'").count() > 0
+    assert accepted.join(stored, "originalPath", "left_anti").count() == 0
+    # With a fixed validation manifest every accepted row trains.
+    assert accepted.where("split = 'train'").count() == accepted.count() > 0
 
 
 def test_reference_sql_agrees_on_edge_reports(spark):
