@@ -128,6 +128,39 @@ def test_repeated_passages_go_once(make_docs):
     assert cleaned[6] == texts[6] and cleaned[7] is None
 
 
+def test_repeated_short_lines_go_in_full(make_docs):
+    rng = random.Random(18)
+    passages = [[sentence(rng, rng.randint(6, 13)) for _ in range(rng.randint(6, 12))] for _ in range(40)]
+    texts = ["\n".join([sentence(rng, 9), *passage, sentence(rng, 9)]) for passage in passages for _ in range(2)]
+    cleaned = {r.doc_id: r.text for r in repeated_lines.without_repeated_passages(make_docs(texts)).collect()}
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        assert cleaned[i] == ("\n".join([lines[0], lines[-1]]) if i % 2 else text)
+
+
+def test_removed_lines_equal_a_plain_search(make_docs):
+    rng = random.Random(19)
+    stock = [sentence(rng, n) for n in (1, 3, 5, 8, 12, 40)] + ["", "é\r\u2028ß 漢字 😀"]
+    texts = ["\n".join(rng.choices(stock, k=rng.randint(0, 14))) for _ in range(60)]
+    # Every run of lines with 150 characters, in the order of its places.
+    seen, gone = set(), defaultdict(set)
+    for i, text in enumerate(texts):
+        lines = text.split("\n")
+        for first in range(len(lines)):
+            for last in range(first, len(lines)):
+                run = "\n".join(lines[first:last + 1])
+                if len(run) >= 150:
+                    if run in seen:
+                        gone[i].update(range(first, last + 1))
+                    seen.add(run)
+    found = {r.doc_id: r for r in repeated_lines.repeated_passages(make_docs(texts)).collect()}
+    assert gone and set(found) == set(gone)
+    for i, places in gone.items():
+        lines = texts[i].split("\n")
+        assert found[i].clean_text == "\n".join(line for at, line in enumerate(lines) if at not in places)
+        assert found[i].removed_chunks == sum(at - 1 not in places for at in places)
+
+
 def test_notices_with_errors():
     words = notices.normal_words("x. Licenced under the Apache  License, and (CC-BY 4.0)! All rights reserved")
     exact = notices.exact_places(words, notices.PHRASES)
