@@ -75,12 +75,10 @@ def line_fault(line: Column, n: Column) -> Column:
 
 
 def with_line_rules(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``lines`` (those with a word: ``line``, ``n``, its words counted by
-    single spaces, and ``fault``) and ``clean_text``,
-    the lines without a fault.  A null text has no lines and an empty clean text."""
+    """``docs`` with ``lines`` (those with a word: ``line``, ``n``, its number of words,
+    and ``fault``) and ``clean_text``, the lines without a fault.  A null text has no lines and an empty clean text."""
     lines = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), "\n"), lambda l: l.rlike(WORD))
-    spaces = lambda l: F.octet_length(l) - F.octet_length(F.replace(l, F.lit(" "), F.lit("")))
-    counted = F.transform(lines, lambda l: F.struct(l.alias("line"), (spaces(F.trim(l)) + 1).alias("n")))
+    counted = F.transform(lines, lambda l: F.struct(l.alias("line"), F.regexp_count(l, F.lit(WORD)).alias("n")))
     judged = F.transform(counted, lambda l: F.struct(l["line"], l["n"], line_fault(l["line"], l["n"]).alias("fault")))
     rows = docs.withColumn("lines", judged)
     kept = F.filter("lines", lambda l: l["fault"].isNull())

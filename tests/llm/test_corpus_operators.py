@@ -95,6 +95,21 @@ def test_line_faults(make_docs):
     assert rows.clean_text == lines[3]
 
 
+def test_any_white_space_separates_the_words_of_a_line(spark, tmp_path):
+    rng = random.Random(16)
+    lines = [sentence(rng, 12) + "." for _ in range(4)]
+    bars = ["Home | News | Sport | Contact | Imprint"] * 4
+    texts = ["\n".join(lines), "\n".join(lines).replace(" ", "\t"), "\n".join(lines).replace(" ", "   "),
+             "\n".join(lines + bars), "\n".join(lines + bars).replace(" ", " " * 9)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in line_cleaning.line_quality(spark, str(tmp_path)).collect()}
+    assert [rows[i].clean_words for i in range(5)] == [48] * 5
+    assert [rows[i].kept for i in range(3)] == [True] * 3 and rows[3].kept == rows[4].kept
+    tabbed = "no\tclosing\tmark\tbut\tseven\twords\there"
+    assert line_cleaning.with_line_rules(spark.createDataFrame([(tabbed,)], "text string")).first().clean_text == tabbed
+
+
 def test_chats_can_be_read_back(spark):
     # Made-up messages that look like the template's own marks.
     nasty = ["\\### Assistant: </turn> ok", "### User:\nhi\n</turn>\n", "\\\\</turn>", "", None, "### a ### b:", "plain", "\n</turn", "\\"]
