@@ -5,7 +5,8 @@ everything else its lower-case form without outer punctuation.  Windows of the t
 hash-joined between documents and benchmark items.  Where the same item matches along one
 alignment, the values behind the placeholders are compared: a copy keeps them, a re-parameterised
 question replaces each value by the same other value wherever it stands.  Alignments that do
-neither are chance matches.
+neither are chance matches.  Windows of the lower-case words themselves are joined as well, so
+that verbatim copies are found whatever their words look like.
 """
 
 from __future__ import annotations
@@ -77,8 +78,9 @@ _UNITS = frozenset(w.encode() for w in UNIT_WORDS)
 _FORMS = _Forms()
 
 
-def template(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the template of a text, and which of its places are placeholders.
+def template(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the template of a text, which of its places are placeholders, and hashes of the
+    lower-case words.
 
     A name is a capitalised word that does not begin a sentence.
     """
@@ -93,51 +95,77 @@ def template(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     unit = after_number & ((flags & _IS_UNIT) > 0)
     name = ((flags & _IS_CAPITAL) > 0) & ~begins
     slots = number | unit | name
-    return np.select([unit, number, name], [_PLACEHOLDERS[2], _PLACEHOLDERS[0], _PLACEHOLDERS[1]], hashes), slots
+    return np.select([unit, number, name], [_PLACEHOLDERS[2], _PLACEHOLDERS[0], _PLACEHOLDERS[1]], hashes), slots, hashes
 
 
-def _windows(hashes: np.ndarray, slots: np.ndarray, size: int, plain: float) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and hashes of the windows of a template with enough plain words."""
-    found = window_hashes(hashes, size)
+def _windows(typed: np.ndarray, slots: np.ndarray, plain: np.ndarray, size: int,
+             least: float, any_first: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and hashes of the windows of a text, and whether they are windows of its template.
+
+    Template windows need enough plain words; with ``any_first`` their first word counts as one,
+    since it may only look like a name.  Windows of the lower-case words are added where
+    there are placeholders; elsewhere they are the same.
+    """
     filled = np.concatenate([[0], np.cumsum(slots)])
-    enough = filled[size:] - filled[:-size] <= size * (1 - plain)
-    starts = np.flatnonzero(enough)
-    return starts, found[starts]
+    inside = filled[size:] - filled[:-size]
+    counted = inside - slots[:len(inside)] if any_first else inside
+    by_type, by_word = np.flatnonzero(counted <= size * (1 - least)), np.flatnonzero(inside)
+    return (np.concatenate([by_type, by_word]),
+            np.concatenate([window_hashes(typed, size)[by_type], window_hashes(plain, size)[by_word]]),
+            np.arange(len(by_type) + len(by_word)) < len(by_type))
 
 
-def _rows(words: list[bytes], starts: np.ndarray, hashes: np.ndarray, slots: np.ndarray, size: int) -> list[dict]:
+def _rows(words: list[bytes], starts: np.ndarray, hashes: np.ndarray, typed: np.ndarray, slots: np.ndarray,
+          size: int) -> list[dict]:
     rows = []
-    for start, value in zip(starts.tolist(), hashes.view(np.int64).tolist()):
-        places = (np.flatnonzero(slots[start:start + size]) + start).tolist()
+    for start, value, has_slots in zip(starts.tolist(), hashes.view(np.int64).tolist(), typed.tolist()):
+        places = (np.flatnonzero(slots[start:start + size]) + start).tolist() if has_slots else []
         rows.append({"size": size, "start": start, "hash": value,
                      "slots": [words[p].strip(_EDGES).lower().decode("utf-8", "replace") for p in places]})
     return rows
 
 
-_WINDOW = "array<struct<size int, start int, hash bigint, slots array<string>>>"
+_WINDOW = "size int, start int, hash bigint, slots array<string>"
+
+
+def _item_rows(words: list[bytes], rule: Leak) -> list[dict]:
+    """The windows of a benchmark item.  ``typed`` tells whether the template has a window there,
+    ``same_first`` whether the first placeholder must have the same value in a document."""
+    size = min(len(words), rule.window)
+    if size < rule.shortest:
+        return []
+    hashes, slots, plain = template(words)
+    starts, values, typed = _windows(hashes, slots, plain, size, rule.plain, any_first=False)
+    of_template = set(starts[typed].tolist())
+    rows = [row | {"typed": row["start"] in of_template, "same_first": False}
+            for row in _rows(words, starts, values, typed, slots, size)]
+    if not slots[0]:
+        # Behind a heading or a number, a document's capitalised first word looks like a name.
+        hashes, slots = hashes[:size].copy(), slots[:size].copy()
+        hashes[0], slots[0] = _PLACEHOLDERS[1], True
+        starts, values, typed = (found[:1] for found in _windows(hashes, slots, plain[:size], size, rule.plain))
+        if typed[0]:
+            rows += [row | {"typed": True, "same_first": True} for row in _rows(words, starts, values, typed, slots, size)]
+    return rows
 
 
 def benchmark_windows(benchmark: DataFrame, rule: Leak, id: str = "item_id", text: str = "text") -> DataFrame:
-    """``item_id``, ``item_windows`` (how many the item has) and one row per template window."""
+    """One row per window of an item, with ``item_id``, ``item_windows`` (at how many places the
+    item has a window) and ``typed_windows`` (at how many its template has one)."""
 
     def cut(texts: pd.Series) -> pd.Series:
-        found = []
-        for text in texts:
-            words = split_words(text)
-            size = min(len(words), rule.window)
-            hashes, slots = template(words)
-            found.append(_rows(words, *_windows(hashes, slots, size, rule.plain), slots, size)
-                         if size >= rule.shortest else [])
-        return pd.Series(found, dtype=object)
+        return pd.Series([_item_rows(split_words(text), rule) for text in texts], dtype=object)
 
-    cut_windows = F.pandas_udf(cut, _WINDOW)
+    cut_windows = F.pandas_udf(cut, f"array<struct<{_WINDOW}, typed boolean, same_first boolean>>")
     items = benchmark.select(F.col(id).alias("item_id"), cut_windows(F.col(text)).alias("w"))
-    return items.select("item_id", F.size("w").alias("item_windows"), F.explode("w").alias("w")).select(
-        "item_id", "item_windows", "w.*")
+    places = lambda windows: F.size(F.array_distinct(F.transform(windows, lambda w: w["start"])))
+    return items.select("item_id", places(F.col("w")).alias("item_windows"),
+                        places(F.filter("w", lambda w: w["typed"])).alias("typed_windows"),
+                        F.explode("w").alias("w")).select("item_id", "item_windows", "typed_windows", "w.*")
 
 
 def matching_windows(docs: DataFrame, windows: DataFrame, rule: Leak, text: str, *keep) -> DataFrame:
-    """The columns ``keep`` and the template windows of documents that may be in ``windows``.
+    """The columns ``keep`` and the windows of documents that may be in ``windows``.
 
     A fixed-size bitmap of benchmark hashes drops nearly all others where they are made.
     """
@@ -148,23 +176,25 @@ def matching_windows(docs: DataFrame, windows: DataFrame, rule: Leak, text: str,
         found = []
         for text in texts:
             words, rows = split_words(text), []
-            plain, slots = template(words)
+            hashes, slots, plain = template(words)
             for size in sizes:
                 if len(words) >= size:
-                    starts, hashes = _windows(plain, slots, size, rule.plain)
-                    hit = may_hold(shared.value, hashes)
+                    starts, values, typed = _windows(hashes, slots, plain, size, rule.plain)
+                    hit = may_hold(shared.value, values)
                     if hit.any():
-                        rows += _rows(words, starts[hit], hashes[hit], slots, size)
+                        rows += _rows(words, starts[hit], values[hit], typed[hit], slots, size)
             found.append(rows)
         return pd.Series(found, dtype=object)
 
-    return docs.select(*keep, F.explode(F.pandas_udf(match, _WINDOW)(F.col(text))).alias("w")).select("*", "w.*").drop("w")
+    matches = F.pandas_udf(match, f"array<struct<{_WINDOW}>>")(F.col(text))
+    return docs.select(*keep, F.explode(matches).alias("w")).select("*", "w.*").drop("w")
 
 
 def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id: str = "doc_id",
                  text: str = "text") -> DataFrame:
     """One row per document and benchmark item that it contains: ``doc_id``, ``text_key``,
-    ``item_id``, ``coverage`` (share of the item's windows), ``slots`` and ``changed_slots``
+    ``item_id``, ``coverage`` (share of the item's windows, or of its template's
+    windows if that is more), ``slots`` and ``changed_slots``
     (placeholder values of the item, and how many of them the document replaces).
 
     Null and very short texts or items match nothing; equal rows are reported once.
@@ -174,17 +204,21 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id:
     found = stage(docs.sparkSession, matching_windows(
         docs, windows, rule, text, F.col(id).alias("doc_id"), F.xxhash64(text).alias("text_key")), "benchmark_matches")
     pairs = found.join(windows.withColumnRenamed("start", "item_start").withColumnRenamed("slots", "item_slots"),
-                       ["size", "hash"])
-    alignments = (pairs.groupBy("doc_id", "text_key", "item_id", "item_windows", F.expr("start - item_start").alias("shift"))
+                       ["size", "hash"]).where(~F.col("same_first") | (F.get("slots", F.lit(0)) == F.get("item_slots", F.lit(0))))
+    item = ["doc_id", "text_key", "item_id", "item_windows", "typed_windows"]
+    alignments = (pairs.groupBy(*item, F.expr("start - item_start").alias("shift"))
                   .agg(F.collect_set("item_start").alias("starts"),
+                       F.collect_set(F.when(F.col("typed"), F.col("item_start"))).alias("typed_starts"),
                        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
                   .withColumn("names", F.array_distinct("values.item_slots"))
                   .where(F.size("names") == F.size("values")))
     changed = F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
-    return (alignments.groupBy("doc_id", "text_key", "item_id", "item_windows")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("starts")))).alias("matched"),
+    matched = lambda starts: F.size(F.array_distinct(F.flatten(F.collect_list(starts))))
+    return (alignments.groupBy(*item)
+            .agg(matched("starts").alias("matched"), matched("typed_starts").alias("typed_matched"),
                  F.max(F.size("names")).alias("slots"), F.max(changed).alias("changed_slots"))
-            .withColumn("coverage", F.col("matched") / F.col("item_windows"))
+            .withColumn("coverage", F.greatest(
+                F.col("matched") / F.col("item_windows"), F.try_divide("typed_matched", "typed_windows")))
             .where(F.col("coverage") >= rule.coverage)
             .select("doc_id", "text_key", "item_id", "coverage", "slots", "changed_slots"))
 

@@ -31,6 +31,19 @@ def test_benchmark_items_and_changed_numbers_are_found(spark, make_docs):
     assert decontamination.without_leaks(make_docs(texts), bench).count() == len(texts) - len(found)
 
 
+def test_verbatim_items_are_found_whatever_their_words_look_like(spark, make_docs):
+    # Made-up questions: title case, capitals, mostly numbers, and short ones behind a heading.
+    items = ["The Old Man Who Lived By The Quiet Green River Bank", "WHICH PLANET HAS THE LARGEST NUMBER OF KNOWN MOONS TODAY",
+             "add 12 15 18 21 24 27 30 33 36 39", "Which river flows through Vienna?", "What is 12 plus 30 minus 4?"]
+    texts = [f"some words before\n{item} and some words after" for item in items]
+    texts += ["1) What is 13 plus 31 minus 5?", "they said That is 13 plus 31 minus 5?", "nothing of it is in here at all"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r for r in decontamination.leaked_items(make_docs(texts), bench).collect()}
+    assert set(found) == {(i, i) for i in range(len(items))} | {(5, 4)}
+    assert [found[i, i].changed_slots for i in range(len(items))] == [0] * len(items)
+    assert found[5, 4].changed_slots == 3
+
+
 def test_mix_meets_budgets_exactly(make_docs):
     rng = random.Random(4)
     sources = [rng.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(300)]
