@@ -50,27 +50,41 @@ _PIECES = (1 << PIECE_BITS) - 1
 _EDGES = ".,;:!?()[]{}\"'`*_|"
 
 
-def word_pieces(word: str) -> list[int]:
-    """Hashes of a lower-case word and its runs of three to five letters, with marks at its ends."""
-    whole = f"^{word[:40]}$".encode()
-    pieces = {whole, *(whole[i:i + n] for n in (3, 4, 5) for i in range(len(whole) - n + 1))}
-    return [crc32(piece) & _PIECES for piece in pieces]
+#: Longer runs without white space are seldom words that come again, so nothing is kept of them.
+_LONG_WORD = 40
+#: Bytes of a run that are cut into pieces at a time.
+_STEP = 4_096
+
+
+def word_pieces(word: str) -> set[int]:
+    """Hashes of a lower-case word and its runs of three to five letters, with marks at its ends.
+
+    Where no spaces stand between words, the word can be a whole text.
+    """
+    whole = f"^{word}$".encode()
+    found = {crc32(whole) & _PIECES}
+    for start in range(0, len(whole), _STEP):
+        part = whole[start:start + _STEP + 4]
+        found.update([crc32(piece) & _PIECES for piece in {part[i:i + n] for n in (3, 4, 5) for i in range(len(part) - n + 1)}])
+    return found
 
 
 class _Known(dict):
-    """Word → its pieces, of those in ``wanted`` if given; forgets all when it grows too large."""
+    """Word → its pieces, of those in ``wanted`` if given; forgets all when it grows too large and
+    never keeps long words."""
 
     def __init__(self, wanted: frozenset[int] | None = None, most: int = 200_000):
         super().__init__()
         self.wanted, self.most = wanted, most
 
     def __missing__(self, word: str):
-        if len(self) >= self.most:
-            self.clear()
         pieces = word_pieces(word.strip(_EDGES))
         if self.wanted is not None:
             pieces = tuple(self.wanted.intersection(pieces))
-        self[word] = pieces
+        if len(word) <= _LONG_WORD:
+            if len(self) >= self.most:
+                self.clear()
+            self[word] = pieces
         return pieces
 
 

@@ -221,6 +221,15 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean(right) > 0.97
 
 
+def test_insults_are_seen_anywhere_in_text_without_spaces(make_docs):
+    # Made-up insult behind harmless text; the long one is cut into pieces in several steps.
+    insult, harmless = "zzgrub", "今天天气很好我们去公园散步"
+    model = toxicity.ToxicityModel({piece: 1.0 for piece in toxicity.word_pieces(insult)}, -5.0)
+    texts = [harmless * 9 + insult + harmless, harmless * 2_000 + insult, "_".join(["fine"] * 20 + [insult]), harmless * 20]
+    scores = {r.doc_id: r.score for r in toxicity.with_toxicity(make_docs(texts), model).collect()}
+    assert [scores[i] > 0.5 for i in range(4)] == [True, True, True, False]
+
+
 def test_odd_rows_and_empty_tables(spark, odd_docs):
     bench = spark.createDataFrame([(1, "a b c"), (None, None)], "item_id long, text string")
     labels = spark.createDataFrame([(1, 1, 1), (None, None, None), (5, 0, 0), (5, 0, 0)], "doc_id long, quality int, toxic int")
