@@ -231,9 +231,12 @@ def with_page_text(pages: DataFrame, url: str = "url", html: str = "html") -> Da
                 .applyInPandas(_compare, "row long, template array<int>").withColumnRenamed("row", "_row"))
     places = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "template")
     left = F.when(F.col("template").isNull(), F.col("lines")).otherwise(F.transform(places, lambda at: F.get("lines", at)))
-    return (parsed.join(template, F.col("row") == F.col("_row"), "left")
-            .select(*[F.col("page")[c].alias(c) for c in pages.columns if c not in (html, "page_text")],
-                    F.array_join(left, "\n").alias("page_text")))
+    # Only pages without a marked article are shuffled to meet what their neighbours say.
+    decided = F.size("undecided") == 0
+    compared = parsed.where(~decided).join(template, F.col("row") == F.col("_row"), "left").select("page", left.alias("lines"))
+    return parsed.where(decided).select("page", "lines").union(compared).select(
+        *[F.col("page")[c].alias(c) for c in pages.columns if c not in (html, "page_text")],
+        F.array_join("lines", "\n").alias("page_text"))
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
