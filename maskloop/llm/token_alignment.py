@@ -113,7 +113,9 @@ class ByteTokens:
             self.bytes[at] = token.encode() if token in special else bytes(letters[c] for c in token)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
-        return [found.ids for found in self.tokenizer.encode_batch_fast([" " + text for text in texts], add_special_tokens=False)]
+        # The library keeps much more than the ids of a batch, so batches are small.
+        return [found.ids for start in range(0, len(texts), 4096) for found in self.tokenizer.encode_batch_fast(
+            [" " + text for text in texts[start:start + 4096]], add_special_tokens=False)]
 
 
 class PieceTokens:
