@@ -4,11 +4,10 @@ A text becomes the sequence of its five-word shingles, each labelled with its oc
 so that repeats stay distinct.  A sketch takes, under one random order of all shingles, the few
 smallest shingles of the text and hashes them *in text order*; two texts share a sketch with a
 probability that rises with their edit similarity, not only with their common vocabulary.  Texts
-that share a sketch are compared with the bucket's leaders, and a banded alignment of the labelled
-shingles decides.  Verified links are joined into classes.
-
-Nothing is quadratic in the size of a bucket: every member meets a few leaders, drawn anew for
-each of its many sketches, and similar texts come together through any of them.
+that share a sketch are a bucket.  First all meet two leaders of their bucket, which joins most copies into
+classes.  Then every text meets all texts of other classes in its buckets.  A bucket that holds too many
+of them, such as pages around one template, is split by further sketches until its parts are small.
+A banded alignment of the labelled shingles decides on every pair, and verified links are joined into classes.
 """
 
 from __future__ import annotations
@@ -32,17 +31,17 @@ from maskloop.session import stage
 class Similarity:
     """Shingle length in words, least similarity of a link, and the sketches of a text.
 
-    ``minima`` shingles make one sketch.  Texts with at most ``short`` shingles get as many
-    sketches again with two minima only, because few of their shingles can be common.  Texts
-    of different classes that share a bucket meet the two leaders of each of ``draws`` draws.
+    ``minima`` shingles make one sketch.  Where more than ``strays`` texts of a bucket are outside
+    its largest class, ``splits`` further sketches split it, at most ``depth`` times; what is left is compared in full.
     """
 
     words: int = 5
     least: float = 0.8
-    sketches: int = 24
-    minima: int = 5
-    short: int = 60
-    draws: int = 4
+    sketches: int = 20
+    minima: int = 3
+    strays: int = 64
+    splits: int = 3
+    depth: int = 8
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -143,7 +142,7 @@ def text_key(text: str = "text") -> F.Column:
     return F.when(F.col(text).isNotNull(), F.xxhash64(text))
 
 
-def _sketch(settings: Similarity):
+def _sketch(settings: Similarity, count: int, seed: int):
     def sketch(texts: pd.Series) -> pd.DataFrame:
         sizes, keys = [], []
         for text in texts:
@@ -152,10 +151,7 @@ def _sketch(settings: Similarity):
             if not len(shingles):
                 keys.append(np.zeros(0, np.int64))
                 continue
-            own = [order_sketches(shingles, settings.sketches, settings.minima, 1)]
-            if len(shingles) <= settings.short:
-                own.append(order_sketches(shingles, settings.sketches, 2, 2))
-            keys.append(np.concatenate(own).view(np.int64))
+            keys.append(order_sketches(shingles, count, settings.minima, seed).view(np.int64))
         return pd.DataFrame({"n_shingles": sizes, "sketches": keys})
 
     return F.pandas_udf(sketch, "n_shingles int, sketches array<bigint>")
@@ -178,24 +174,33 @@ def shared_sketches(sketched: DataFrame) -> DataFrame:
     return rows.join(shared, "bucket").distinct()
 
 
-def candidate_pairs(shared: DataFrame, draws: int, seed: int) -> DataFrame:
-    """Distinct pairs (a, b) of each text with the leaders of its buckets, as long as they are in
-    different classes (column ``root``).
+def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Distinct pairs (a, b) of the two columns, the smaller key first."""
+    return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).where("a < b").distinct()
+
+
+def leader_pairs(shared: DataFrame) -> DataFrame:
+    """Pairs of each text with the two leaders of each of its buckets, which a hash of text and
+    bucket elects, so that buckets with the same texts have different leaders."""
+    vote = F.xxhash64("text_key", "bucket")
+    leaders = shared.groupBy("bucket").agg(F.array(F.min_by("text_key", vote), F.max_by("text_key", vote)).alias("leaders"))
+    return _pairs(shared.join(leaders, "bucket").select("text_key", F.explode("leaders").alias("leader")), "text_key", "leader")
+
+
+def mixed_buckets(placed: DataFrame) -> DataFrame:
+    """Buckets of ``placed`` (bucket, text_key, root) with several classes: ``common``, the root of the
+    largest, and ``strays``, the number of texts outside it."""
+    sizes = placed.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n"))
+    return (sizes.groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("common"),
+                                        (F.sum("n") - F.max("n")).alias("strays")).where("strays > 0"))
 
-    A draw elects the smallest and the largest key of a bucket after flipping the bits of a
-    constant of its own, so every draw elects others.
-    """
-    flips = np.random.default_rng(seed).integers(-2**63, 2**63 - 1, draws).tolist()
-    elected = []
-    for flip in flips:
-        drawn = F.col("text_key").bitwiseXOR(F.lit(flip))
-        elected += [F.struct(choose("root", drawn).alias("root"), choose_key(drawn).bitwiseXOR(F.lit(flip)).alias("key"))
-                    for choose, choose_key in ((F.min_by, F.min), (F.max_by, F.max))]
-    leaders = shared.groupBy("bucket").agg(F.array_distinct(F.array(*elected)).alias("leaders"))
-    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
-    return (shared.join(leaders, "bucket").select("text_key", F.explode(F.transform(others, lambda leader: leader["key"])).alias("leader"))
-            .select(F.least("leader", "text_key").alias("a"), F.greatest("leader", "text_key").alias("b"))
-            .distinct())
+
+def stray_pairs(placed: DataFrame, buckets: DataFrame) -> DataFrame:
+    """All pairs of texts in different classes that share one of ``buckets``: those outside the
+    largest class with everyone else, so a large class costs its size and not its square."""
+    strays = (placed.join(buckets, "bucket").where(F.col("root") != F.col("common"))
+              .select("bucket", F.col("text_key").alias("stray"), F.col("root").alias("stray_root")))
+    return _pairs(placed.join(strays, "bucket").where(F.col("root") != F.col("stray_root")), "text_key", "stray")
 
 
 def _shared_texts(docs: DataFrame, shared: DataFrame, text: str) -> DataFrame:
@@ -206,37 +211,50 @@ def _shared_texts(docs: DataFrame, shared: DataFrame, text: str) -> DataFrame:
                  "near_duplicate_texts")
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
-    """The pairs whose texts are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame, settings: Similarity) -> DataFrame:
+    """``pairs`` with the similarity of their texts."""
     spark = pairs.sparkSession
     sides = [texts.select(F.col("text_key").alias(side), F.col("text").alias(f"text_{side}")) for side in "ab"]
-    compared = stage(spark, pairs, "near_duplicate_pairs").join(sides[0], "a").join(sides[1], "b").select(
-        "a", "b", _verify(settings)("text_a", "text_b").alias("similarity"))
-    return stage(spark, compared.where(F.col("similarity") >= settings.least), "near_duplicate_links")
+    both = stage(spark, pairs, "near_duplicate_pairs").join(sides[0], "a").join(sides[1], "b")
+    return stage(spark, both.select("a", "b", _verify(settings)("text_a", "text_b").alias("similarity")), "near_duplicate_compared")
 
 
-def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similarity, text: str = "text") -> DataFrame:
-    """Verified links (a, b, similarity) between the 64-bit keys of different texts.
+def _split(large: DataFrame, texts: DataFrame, settings: Similarity, seed: int) -> DataFrame:
+    """``large`` (bucket, text_key) with each bucket split by further sketches of its texts.  Every bucket
+    draws its own among many, so a pair that one split parts stays together in others."""
+    sketch = _sketch(settings, settings.sketches, seed)
+    again = texts.join(large.select("text_key").distinct(), "text_key", "left_semi").select("text_key", sketch("text")["sketches"].alias("sketches"))
+    drawn = F.array(*[F.xxhash64("bucket", F.get("sketches", F.pmod(F.xxhash64("bucket", F.lit(draw)), F.lit(settings.sketches)).cast("int")))
+                      for draw in range(settings.splits)])
+    return shared_sketches(large.join(stage(large.sparkSession, again, "near_duplicate_sketches"), "text_key")
+                           .select("text_key", drawn.alias("sketches")))
 
-    Texts that share a bucket but are in different classes after the first links, such as many
-    texts around one common passage, meet more leaders.
-    """
-    shared = stage(docs.sparkSession, shared_sketches(sketched), "near_duplicate_buckets")
+
+def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similarity, text: str = "text") -> DataFrame:
+    """Verified links (a, b, similarity) between the 64-bit keys of different texts."""
+    spark = docs.sparkSession
+    shared = stage(spark, shared_sketches(sketched), "near_duplicate_buckets")
     texts = _shared_texts(docs, shared, text)
-    first = _verified(candidate_pairs(shared.withColumn("root", F.col("text_key")), 1, 1), texts, settings)
-    roots = connected_components(first.select("a", "b"))
-    placed = shared.join(roots, F.col("node") == F.col("text_key"), "left").select(
-        "bucket", "text_key", F.coalesce("root", "text_key").alias("root"))
-    mixed = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    mixed = stage(docs.sparkSession, placed.join(mixed.select("bucket"), "bucket"), "near_duplicate_mixed")
-    more = (candidate_pairs(mixed, settings.draws, 2).join(first, ["a", "b"], "left_anti"))
-    return first.union(_verified(more, texts, settings))
+    compared = _compared(leader_pairs(shared), texts, settings)
+    similar = F.col("similarity") >= settings.least
+    for level in range(settings.depth + 1):
+        roots = connected_components(compared.where(similar).select("a", "b"))
+        placed = stage(spark, shared.join(roots, F.col("node") == F.col("text_key"), "left").select(
+            "bucket", "text_key", F.coalesce("root", "text_key").alias("root")), "near_duplicate_placed")
+        mixed = stage(spark, mixed_buckets(placed), "near_duplicate_mixed")
+        small = F.col("strays") <= settings.strays if level < settings.depth else F.lit(True)
+        pairs = stray_pairs(placed, mixed.where(small)).join(compared, ["a", "b"], "left_anti")
+        compared = compared.union(_compared(pairs, texts, settings))
+        if mixed.where(~small).isEmpty():
+            return compared.where(similar)
+        large = placed.join(mixed.where(~small), "bucket", "left_semi").select("bucket", "text_key")
+        shared = stage(spark, _split(large, texts, settings, level + 2), "near_duplicate_buckets")
 
 
 def sketch_documents(docs: DataFrame, settings: Similarity, text: str = "text", *keep: str) -> DataFrame:
     """``text_key``, number of shingles and sketches of every row, with the columns ``keep``."""
     bound_batches(docs.sparkSession)
-    sketch = docs.select(*keep, text_key(text).alias("text_key"), _sketch(settings)(F.col(text)).alias("s"))
+    sketch = docs.select(*keep, text_key(text).alias("text_key"), _sketch(settings, settings.sketches, 1)(F.col(text)).alias("s"))
     return stage(docs.sparkSession, sketch.select(*keep, "text_key", "s.*"), "near_duplicate_sketches")
 
 
@@ -244,7 +262,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Similarity = Similarity(),
                            text: str = "text") -> DataFrame:
     """One row per row of ``docs``: its id, the ``text_key``, ``class_id`` and ``class_size``.
 
-    Documents with equal texts, or linked by a similarity of at least ``settings.least`` directly
+    ``root`` is the smallest text key of the class, null for a null text.  Documents with equal texts, or linked by a similarity of at least ``settings.least`` directly
     or through others, form a class; its id is the smallest document id in it.  A null text is
     never a duplicate: the row is a class of its own.  Texts of fewer words than a shingle are
     alike only if their words are equal.  An empty text is a copy of other empty texts.
@@ -259,7 +277,7 @@ def near_duplicate_classes(docs: DataFrame, settings: Similarity = Similarity(),
     classes = placed.where("root is not null").groupBy("root").agg(
         F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return (placed.join(classes, "root", "left")
-            .select("doc_id", "text_key",
+            .select("doc_id", "text_key", "root",
                     F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
                     F.coalesce("class_size", F.lit(1).cast("long")).alias("class_size")))
 
@@ -269,7 +287,7 @@ def keep_one_per_class(docs: DataFrame, settings: Similarity = Similarity(), id:
     """``docs`` with one row of each near-duplicate class: the one with the smallest id (then the
     smallest text key).  Rows without a text all stay."""
     classes = near_duplicate_classes(docs, settings, id, text)
-    chosen = (classes.where("text_key is not null").groupBy("class_id")
+    chosen = (classes.where("text_key is not null").groupBy("root")
               .agg(F.min(F.struct("doc_id", "text_key")).alias("_kept")).select("_kept"))
     doc = docs.select(F.struct("*").alias("doc"))
     keyed = doc.withColumn("_kept", F.struct(F.col(f"doc.{id}").alias("doc_id"), text_key(f"doc.{text}").alias("text_key")))
@@ -280,4 +298,4 @@ def keep_one_per_class(docs: DataFrame, settings: Similarity = Similarity(), id:
 
 def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class of every document: ``doc_id``, ``class_id``, ``class_size``."""
-    return near_duplicate_classes(read_table(spark, tables, "documents")).drop("text_key")
+    return near_duplicate_classes(read_table(spark, tables, "documents")).drop("text_key", "root")

@@ -43,6 +43,24 @@ def test_classes_equal_all_pairs_comparison(spark, make_docs):
     assert got == {i: find(i) for i in range(len(texts))}
 
 
+def test_copies_among_pages_of_one_template_are_found(spark, make_docs):
+    rng = random.Random(21)
+    # Made-up pages: 255 shingles of a template and 45 words of their own, each page with one near copy.
+    template, texts = sentence(rng, 259), []
+    for _ in range(100):
+        own = sentence(rng, 45).split()
+        texts += [" ".join([template, *own]), " ".join([template, *own[:20], *sentence(rng, 25).split()])]
+    shingles = [set(shingle_hashes(t, 5).tolist()) for t in texts[:4]]
+    assert len(shingles[0] & shingles[1]) / len(shingles[0] | shingles[1]) > 0.8 > len(shingles[0] & shingles[2]) / len(shingles[0] | shingles[2])
+    got = {r.doc_id: (r.class_id, r.class_size) for r in near_duplicate_classes(make_docs(texts)).collect()}
+    assert got == {i: (i - i % 2, 2) for i in range(len(texts))}
+
+
+def test_different_texts_under_one_id_both_stay(spark):
+    rows = [(1, sentence(random.Random(i), 50)) for i in range(2)] + [(None, sentence(random.Random(i), 50)) for i in range(2, 4)]
+    assert keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).count() == 4
+
+
 def test_order_counts_in_alignment():
     first, second = sentence(random.Random(2), 60), sentence(random.Random(3), 60)
     a, b = shingle_hashes(f"{first} {second}", 5), shingle_hashes(f"{second} {first}", 5)
