@@ -60,7 +60,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume:
 
 def plan_mix(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume: float = VOLUME,
              most: float = MOST_PASSES) -> DataFrame:
-    """One row per source: its size and target, the number of whole passes, and the cut of the
+    """One row per source: its size and target (both 0 for a source without words), the number of whole passes, and the cut of the
     last pass: documents with a key below ``cut_key`` are taken whole, those at the key share the
     remaining ``cut_words`` (``cut_size`` is their joint size)."""
     ranges = (measured.withColumn("_range", F.shiftright("_key", 63 - RANGE_BITS))
@@ -68,7 +68,7 @@ def plan_mix(measured: DataFrame, weights: tuple[int, ...] = WEIGHTS, volume: fl
     ranges = stage(measured.sparkSession, ranges, "mix_ranges")
     targets = source_targets(ranges.groupBy("_source").agg(F.sum("_words").alias("source_size")), weights, volume, most)
     budget = F.round("target").cast("long")
-    targets = (targets.withColumn("passes", F.coalesce(F.floor(budget / F.col("source_size")), F.lit(0)))
+    targets = (targets.withColumn("passes", F.coalesce(F.floor(F.try_divide(budget, "source_size")), F.lit(0)))
                .withColumn("_rest", budget - F.col("passes") * F.col("source_size")))
     targets = stage(measured.sparkSession, targets, "mix_targets")
     so_far = Window.partitionBy("_source").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
