@@ -4,8 +4,8 @@ Words are canonicalised into a template: numbers, names and units become typed p
 everything else its lower-case form without outer punctuation.  Windows of the template are
 hash-joined between documents and benchmark items.  Where the same item matches along one
 alignment, the values behind the placeholders are compared: a copy keeps them, a re-parameterised
-question replaces each value by the same other value wherever it stands.  Alignments that do
-neither are chance matches.  Windows of the lower-case words themselves are joined as well, so
+question replaces each value by the same other value wherever it stands.  Where an alignment does
+neither, only its verbatim windows count.  Windows of the lower-case words themselves are joined as well, so
 that verbatim copies are found whatever their words look like.
 """
 
@@ -27,8 +27,8 @@ from maskloop.session import stage
 
 @dataclass(frozen=True)
 class Leak:
-    """Template window in words (items that are shorter are compared as a whole, from ``shortest``
-    words on), least share of a window that must be plain words, and least share of an item's
+    """Template window in words (items that are shorter are compared as a whole; those under ``shortest``
+    words only word by word, and one or two words only with whole texts), least share of a window that must be plain words, and least share of an item's
     windows that a document must have."""
 
     window: int = 8
@@ -37,6 +37,8 @@ class Leak:
     coverage: float = 0.5
 
 
+#: Items of fewer words are found only where they are the whole text.
+SHORT_PHRASE = 3
 #: Number words and units of measure that become placeholders (units only behind a number).
 NUMBER_WORDS = """one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
 seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion
@@ -99,17 +101,22 @@ def template(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(typed: np.ndarray, slots: np.ndarray, plain: np.ndarray, size: int,
-             least: float, any_first: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+             rule: Leak, any_first: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and hashes of the windows of a text, and whether they are windows of its template.
 
     Template windows need enough plain words; with ``any_first`` their first word counts as one,
     since it may only look like a name.  Windows of the lower-case words are added where
     there are placeholders; elsewhere they are the same.
     """
+    if size < rule.shortest:
+        hashes = window_hashes(plain, size)
+        if size < SHORT_PHRASE and len(plain) > size:
+            hashes = hashes[:0]
+        return np.arange(len(hashes)), hashes, np.zeros(len(hashes), bool)
     filled = np.concatenate([[0], np.cumsum(slots)])
     inside = filled[size:] - filled[:-size]
     counted = inside - slots[:len(inside)] if any_first else inside
-    by_type, by_word = np.flatnonzero(counted <= size * (1 - least)), np.flatnonzero(inside)
+    by_type, by_word = np.flatnonzero(counted <= size * (1 - rule.plain)), np.flatnonzero(inside)
     return (np.concatenate([by_type, by_word]),
             np.concatenate([window_hashes(typed, size)[by_type], window_hashes(plain, size)[by_word]]),
             np.arange(len(by_type) + len(by_word)) < len(by_type))
@@ -132,18 +139,18 @@ def _item_rows(words: list[bytes], rule: Leak) -> list[dict]:
     """The windows of a benchmark item.  ``typed`` tells whether the template has a window there,
     ``same_first`` whether the first placeholder must have the same value in a document."""
     size = min(len(words), rule.window)
-    if size < rule.shortest:
+    if not size:
         return []
     hashes, slots, plain = template(words)
-    starts, values, typed = _windows(hashes, slots, plain, size, rule.plain, any_first=False)
+    starts, values, typed = _windows(hashes, slots, plain, size, rule, any_first=False)
     of_template = set(starts[typed].tolist())
     rows = [row | {"typed": row["start"] in of_template, "same_first": False}
             for row in _rows(words, starts, values, typed, slots, size)]
-    if not slots[0]:
+    if not slots[0] and size >= rule.shortest:
         # Behind a heading or a number, a document's capitalised first word looks like a name.
         hashes, slots = hashes[:size].copy(), slots[:size].copy()
         hashes[0], slots[0] = _PLACEHOLDERS[1], True
-        starts, values, typed = (found[:1] for found in _windows(hashes, slots, plain[:size], size, rule.plain))
+        starts, values, typed = (found[:1] for found in _windows(hashes, slots, plain[:size], size, rule))
         if typed[0]:
             rows += [row | {"typed": True, "same_first": True} for row in _rows(words, starts, values, typed, slots, size)]
     return rows
@@ -179,7 +186,7 @@ def matching_windows(docs: DataFrame, windows: DataFrame, rule: Leak, text: str,
             hashes, slots, plain = template(words)
             for size in sizes:
                 if len(words) >= size:
-                    starts, values, typed = _windows(hashes, slots, plain, size, rule.plain)
+                    starts, values, typed = _windows(hashes, slots, plain, size, rule)
                     hit = may_hold(shared.value, values)
                     if hit.any():
                         rows += _rows(words, starts[hit], values[hit], typed[hit], slots, size)
@@ -197,7 +204,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id:
     windows if that is more), ``slots`` and ``changed_slots``
     (placeholder values of the item, and how many of them the document replaces).
 
-    Null and very short texts or items match nothing; equal rows are reported once.
+    Null texts and items without words match nothing; equal rows are reported once.
     """
     bound_batches(docs.sparkSession)
     windows = stage(docs.sparkSession, benchmark_windows(benchmark.distinct(), rule), "benchmark_windows")
@@ -206,12 +213,16 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak(), id:
     pairs = found.join(windows.withColumnRenamed("start", "item_start").withColumnRenamed("slots", "item_slots"),
                        ["size", "hash"]).where(~F.col("same_first") | (F.get("slots", F.lit(0)) == F.get("item_slots", F.lit(0))))
     item = ["doc_id", "text_key", "item_id", "item_windows", "typed_windows"]
+    same = F.col("slots") == F.col("item_slots")
     alignments = (pairs.groupBy(*item, F.expr("start - item_start").alias("shift"))
                   .agg(F.collect_set("item_start").alias("starts"),
+                       F.collect_set(F.when(same, F.col("item_start"))).alias("same_starts"),
                        F.collect_set(F.when(F.col("typed"), F.col("item_start"))).alias("typed_starts"),
                        F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("values"))
                   .withColumn("names", F.array_distinct("values.item_slots"))
-                  .where(F.size("names") == F.size("values")))
+                  .withColumn("fits", F.size("names") == F.size("values"))
+                  .withColumn("starts", F.when(F.col("fits"), F.col("starts")).otherwise(F.col("same_starts")))
+                  .withColumn("typed_starts", F.when(F.col("fits"), F.col("typed_starts")).otherwise(F.array_intersect("typed_starts", "same_starts"))))
     changed = F.size(F.filter("values", lambda v: v["item_slots"] != v["slots"]))
     matched = lambda starts: F.size(F.array_distinct(F.flatten(F.collect_list(starts))))
     return (alignments.groupBy(*item)
