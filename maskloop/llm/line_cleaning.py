@@ -24,8 +24,11 @@ BOILERPLATE = ("accept cookies", "cookie policy", "privacy policy", "terms of us
                "sign in", "log in", "subscribe now", "enable javascript", "skip to content", "back to top", "read more",
                "share this", "all rights reserved")
 BOILERPLATE_WORDS = 20
-#: Shorter lines must end with punctuation.
+#: Shorter lines must end with punctuation, of any script.
 FRAGMENT_WORDS = 5
+CLOSED = r"[\p{Po}\p{Pe}\p{Pf}\"&&[^,#%&*/@\\]][\x20\x09-\x0D]*$"
+#: A word with two capitals or more and no small letter.
+CAPITALS = r"(?<!\S)[^\s\p{Ll}\p{Lu}]*+\p{Lu}[^\s\p{Ll}\p{Lu}]*+\p{Lu}[^\s\p{Ll}]*+(?!\S)"
 
 
 def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -62,16 +65,16 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
 
 def line_fault(line: Column, n: Column) -> Column:
     """Why a line of ``n`` words goes: ``navigation`` (separators between most items), ``symbols``,
-    ``shouting`` (words in capitals), ``fragment`` (a few words without closing punctuation) or
+    ``shouting`` (most words in capitals), ``fragment`` (a few words without closing punctuation) or
     ``boilerplate``; null for a line that stays."""
     count = lambda pattern: F.regexp_count(line, F.lit(pattern))
     cluttered = (F.when((n >= 2) & (count(r"[|»›•]") * 5 >= n), "navigation")
                  .when(count(r"[#*$%&<>{}=~^_\\]") > n, "symbols"))
     return F.coalesce(
         F.when(line.rlike(r"[|»›•#*$%&<>{}=~^_\\]"), cluttered),
-        F.when((n >= 3) & (count(r"\p{Lu}{2}") >= n), "shouting"),
-        F.when((n < FRAGMENT_WORDS) & ~line.rlike(r"[.!?:;…\"'»)\]][\x20\x09-\x0D]*$"), "fragment"),
-        F.when((n <= BOILERPLATE_WORDS) & F.lower(line).rlike("|".join(BOILERPLATE)), "boilerplate"))
+        F.when((n >= 3) & line.rlike(r"\p{Lu}{2}") & (2 * count(CAPITALS) > n), "shouting"),
+        F.when((n < FRAGMENT_WORDS) & ~line.rlike(CLOSED), "fragment"),
+        F.when((n <= BOILERPLATE_WORDS) & F.lower(line).rlike(rf"\b({'|'.join(BOILERPLATE)})\b"), "boilerplate"))
 
 
 def with_line_rules(docs: DataFrame, text: str = "text") -> DataFrame:
