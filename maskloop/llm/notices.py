@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,14 @@ NOTICES = {
     "creative commons attribution": "cc-by",
     "licensed under cc by nc": "cc-by-nc",
     "licensed under cc by sa": "cc-by-sa",
+    "licensed under cc by nd": "cc-by-nd",
     "dedicated to the public domain": "public-domain",
     "all rights reserved": "reserved",
 }
 #: One error is allowed for every so many characters of a notice.
 CHARS_PER_ERROR = 12
+#: Short names that tell one license from another; they must stand as they are.
+NAMES = frozenset("cc by nc sa nd mit gnu".split())
 
 # Words are runs of digits, letters and non-ASCII characters; A-Z counts as a-z.
 _WORDS = bytes(c if chr(c).isalnum() and c < 128 or c >= 128 else 32 for c in range(256))
@@ -57,6 +61,19 @@ def seeds(notice: str, errors: int) -> list[tuple[str, int]]:
     return [(notice[a:b], a) for a, b in zip(cuts, cuts[1:])]
 
 
+class WordPlaces:
+    """Number of the word at a position of :func:`normal_words`, from 0."""
+
+    def __init__(self, words: str):
+        self.words = words
+        self.spaces: np.ndarray | None = None
+
+    def __getitem__(self, at: int) -> int:
+        if self.spaces is None:
+            self.spaces = np.flatnonzero(np.frombuffer(self.words.encode("latin-1"), np.uint8) == 32)
+        return int(np.searchsorted(self.spaces, at))
+
+
 @lru_cache(maxsize=4)
 def _compiled(notices: tuple[tuple[str, str], ...]) -> list[tuple]:
     rules = []
@@ -69,11 +86,11 @@ def _compiled(notices: tuple[tuple[str, str], ...]) -> list[tuple]:
 
 def exact_places(words: str, phrases: dict[str, str]) -> list[tuple[str, int, int, int, float]]:
     """(label, first word, last word, 0 edits, 1.0) of every place of every phrase."""
-    found = []
+    found, places = [], WordPlaces(words)
     for phrase, label in phrases.items():
         at = words.find(f" {phrase} ")
         while at >= 0:
-            first = words.count(" ", 0, at)
+            first = places[at]
             found.append((label, first, first + phrase.count(" "), 0, 1.0))
             at = words.find(f" {phrase} ", at + 1)
     return found
@@ -82,9 +99,9 @@ def exact_places(words: str, phrases: dict[str, str]) -> list[tuple[str, int, in
 def near_places(words: str, notices: dict[str, str]) -> list[tuple[str, int, int, int, float]]:
     """The same for notices with at most their allowed number of edits, but at least one edit or a
     notice that is no phrase."""
-    found = set()
+    found, numbers = set(), WordPlaces(words)
     for notice, label, errors, pieces, pattern in _compiled(tuple(notices.items())):
-        looked = -1
+        looked, names = -1, NAMES.intersection(notice.split())
         places = set()
         for piece, offset in pieces:
             at = words.find(piece)
@@ -95,9 +112,10 @@ def near_places(words: str, notices: dict[str, str]) -> list[tuple[str, int, int
             if place <= looked:
                 continue
             start, end = max(0, place - errors - 1), place + len(notice) + errors + 1
-            if match := pattern.search(words, start, min(len(words), end)):
+            match = pattern.search(words, start, min(len(words), end))
+            if match and names.issubset(match.group().split()):
                 edits = sum(match.fuzzy_counts)
-                first = words.count(" ", 0, match.start()) - 1
+                first = numbers[match.start()] - 1
                 found.add((label, first, first + match.group().count(" "), edits, 1 - edits / len(notice)))
                 looked = match.end() - len(notice) // 2
     return sorted(found)
