@@ -22,7 +22,7 @@ def _literal(text: str) -> str:
 class ChatTemplate:
     """A turn is ``start``, the role's title, ``titled``, the message and ``end``.
 
-    Control strings are ``end`` without its line breaks and ``start`` with a title; where a
+    Control strings are ``start`` and ``end`` without its line breaks; where a
     message contains one, a backslash is put before it.  ``follows`` maps a state (the last role,
     or ``start``) to the roles that may come next; a transcript may end after a role of ``last``.
     """
@@ -39,7 +39,7 @@ class ChatTemplate:
 
     def control(self) -> str:
         """Regular expression of the control strings."""
-        return f"({_literal(self.end.strip())}|{_literal(self.start)}[^\\n]*?{_literal(self.titled.strip())})"
+        return f"({_literal(self.end.strip())}|{_literal(self.start)})"
 
     def escape(self, message: Column) -> Column:
         return F.regexp_replace(message, self.control(), r"\\$1")
