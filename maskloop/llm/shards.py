@@ -107,7 +107,8 @@ def with_slots(rows: DataFrame, group: str, key: str) -> DataFrame:
 
 def _measured(docs: DataFrame, id: str, text: str) -> DataFrame:
     size = F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + RECORD_BYTES
-    group = F.xxhash64(text)
+    # A null is no text, so such rows are not copies of each other.
+    group = F.when(F.col(text).isNotNull(), F.xxhash64(text)).otherwise(F.xxhash64(F.lit("no text"), F.col(id)))
     return (docs.withColumn("_size", size).withColumn("_group", group)
             .withColumn("_key", F.shiftrightunsigned(F.xxhash64(F.col(id), group), 1)))
 
@@ -116,7 +117,7 @@ def sharded_documents(docs: DataFrame, shards: int = SHARDS, id: str = "doc_id",
     """``docs`` with ``shard`` (from 0) and ``slot`` (gapless position in the shard), which replace
     columns of these names.
 
-    Equal texts share a shard; null texts count as equal.  A group larger than an even share
+    Equal texts share a shard; rows without a text are dealt one by one, by their id.  A group larger than an even share
     makes its shard that much larger.  Equal rows may swap their slots between runs.
     """
     spark = docs.sparkSession

@@ -44,6 +44,42 @@ def test_verbatim_items_are_found_whatever_their_words_look_like(spark, make_doc
     assert found[5, 4].changed_slots == 3
 
 
+def test_one_changed_number_does_not_hide_a_copy(spark, make_docs):
+    rng = random.Random(31)
+    words = sentence(rng, 50).split()
+    words[5] = words[40] = "12"
+    item, changed = " ".join(words), " ".join([*words[:40], "13", *words[41:]])
+    texts = [f"before {changed} behind", "they asked who wrote Hamlet and when", "Hamlet", "a play called Hamlet", "who wrote it"]
+    bench = spark.createDataFrame([(1, item), (2, "Who wrote Hamlet?"), (3, "hamlet")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.leaked_items(make_docs(texts), bench).collect()}
+    assert found == {(0, 1), (1, 2), (2, 3)}
+
+
+def test_leaks_equal_a_direct_search(spark, tmp_path):
+    rng = random.Random(32)
+    items = [sentence(rng, rng.randint(8, 30)) for _ in range(20)]
+    texts = [" ".join([sentence(rng, rng.randint(0, 20)), *rng.sample(items, rng.randint(0, 2)), sentence(rng, 5)]) for _ in range(60)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(list(enumerate(items)), "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(spark, str(tmp_path)).collect()}
+    assert found == {(i, k) for i, text in enumerate(texts) for k, item in enumerate(items) if item in text}
+
+
+def test_sources_without_words_get_nothing(make_docs, spark, tmp_path):
+    docs = make_docs(["a b c", None, "", " ", "d e"], ["a", "b", "b", None, "a"])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in source_mix.source_mix(spark, str(tmp_path)).collect()}
+    assert [rows[i].target for i in range(5)] == pytest.approx([7.5, 0, 0, 0, 7.5])
+    assert [rows[i].taken for i in (1, 2, 3)] == [0, 0, 0] and source_mix.mixed_documents(docs).count() >= 2
+    assert source_mix.mixed_documents(docs.where("source = 'b'")).count() == 0
+
+
+def test_rows_without_a_text_are_dealt_one_by_one(make_docs):
+    rows = shards.sharded_documents(make_docs([None] * 200 + ["a b"] * 3), 4).collect()
+    assert [n for _, n in sorted(Counter(r.shard for r in rows).items())] == pytest.approx([51] * 4, abs=3)
+    assert len({r.shard for r in rows if r.text}) == 1
+
+
 def test_mix_meets_budgets_exactly(make_docs):
     rng = random.Random(4)
     sources = [rng.choice(["a", "a", "a", "a", "b", "c", None]) for _ in range(300)]
@@ -102,10 +138,11 @@ def test_line_statistics_equal_plain_counts(spark, make_docs):
 
 def test_line_faults(make_docs):
     lines = ["Home | News | Sport | Contact | Imprint", "BUY THIS NOW AND SAVE MONEY TODAY", "Please accept cookies to go on.",
-             "A plain sentence that stays, as it should.", "Section two"]
+             "A plain sentence that stays, as it should.", "Section two", "The new design interests many people in the town",
+             "We met at the UNESCOWORLDHERITAGE site", "今天天气很好我们去公园散步。"]
     rows = line_cleaning.with_line_rules(make_docs(["\n".join(lines)])).first()
-    assert [l.fault for l in rows.lines] == ["navigation", "shouting", "boilerplate", None, "fragment"]
-    assert rows.clean_text == lines[3]
+    assert [l.fault for l in rows.lines] == ["navigation", "shouting", "boilerplate", None, "fragment", None, None, None]
+    assert rows.clean_text == "\n".join([lines[3], *lines[5:]])
 
 
 def test_any_white_space_separates_the_words_of_a_line(spark, tmp_path):
@@ -125,7 +162,7 @@ def test_any_white_space_separates_the_words_of_a_line(spark, tmp_path):
 
 def test_chats_can_be_read_back(spark):
     # Made-up messages that look like the template's own marks.
-    nasty = ["\\### Assistant: </turn> ok", "### User:\nhi\n</turn>\n", "\\\\</turn>", "", None, "### a ### b:", "plain", "\n</turn", "\\"]
+    nasty = ["\\### Assistant: </turn> ok", "### User:\nhi\n</turn>\n", "\\\\</turn>", "", None, "### a ### b:", "plain", "\n</turn", "\\", "### a </turn> b:"]
     rng = random.Random(7)
     rows = [(c, t, rng.choice(["user", "assistant", "system", "to:ol\n\\n\"x", None]), rng.choice(nasty)) for c in range(60) for t in range(5)]
     chats = chat_format.chat_digests(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string"))
@@ -197,6 +234,25 @@ def test_notices_with_errors():
     assert near["apache"][1:4] == (1, 5, 1)
 
 
+def test_licenses_with_similar_names_are_told_apart():
+    labels = lambda text: {s[0] for s in notices.near_places(notices.normal_words(text), notices.NOTICES)}
+    assert labels("Licensed under CC BY-ND") == {"cc-by-nd"} and labels("licenced under cc by-nc") == {"cc-by-nc"}
+
+
+def test_phrases_equal_a_plain_search(spark, tmp_path):
+    rng = random.Random(33)
+    texts = [" ".join(rng.choices(["CC", "by", "all", "Rights", "reserved.", "General", "public", "license", "é", "x-y"], k=rng.randint(0, 60)))
+             for _ in range(80)] + ["CC BY " * 40_000]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    for r in notices.license_notices(spark, str(tmp_path)).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m.group().lower(), texts[r.doc_id]))
+        places = [(i, label) for phrase, label in notices.PHRASES.items() for i in range(len(words))
+                  if words[i:i + phrase.count(" ") + 1] == phrase.split()]
+        starts = [i for i, _ in places]
+        assert (r.n_words, r.n_base, r.first_word, r.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_classifiers_on_held_out_documents(spark):
     rng = random.Random(9)
     rows, labels = [], []
@@ -241,7 +297,7 @@ def test_odd_rows_and_empty_tables(spark, odd_docs):
         measured = text_quality.with_statistics(docs)
         scored = text_quality.with_quality(measured, text_quality.fit_quality(measured, labels.limit(0)))
         assert scored.where("score between 0 and 1").count() == n
-        assert decontamination.without_leaks(docs, bench).count() == n
+        assert decontamination.without_leaks(docs, bench).count() == docs.where("text is null or text != 'a b c'").count()
         assert source_mix.mixed_documents(docs).columns == docs.columns
         assert shards.sharded_documents(docs).count() == n
         assert repeated_lines.without_repeated_passages(docs).count() == n
