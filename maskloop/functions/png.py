@@ -1,7 +1,7 @@
-"""A small PNG reader (zlib + NumPy) for use inside Arrow batch functions.
+"""A PNG reader and writer (zlib + NumPy) for masks and pictures inside Arrow batch functions.
 
-Only what the corpus needs: 8-bit grey, grey+alpha, RGB, RGBA and palette images, without
-interlacing.  ``decode_png`` returns an ``(H, W, C)`` uint8 array or raises ``ValueError``.
+All colour types, bit depths and interlaced files are read.  ``decode_png`` returns an
+``(H, W, C)`` uint8 array or raises ``ValueError``.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+#: First column, first row and steps of the seven passes of an interlaced file.
+_PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
 
 def _unfilter(raw: np.ndarray, height: int, stride: int, bpp: int) -> np.ndarray:
@@ -72,21 +74,43 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None:
         raise ValueError("PNG without header")
     width, height, depth, color, _, _, interlace = header
-    if depth != 8 or color not in _CHANNELS or interlace != 0 or width == 0 or height == 0:
+    if color not in _CHANNELS or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
         raise ValueError("unsupported PNG layout")
     channels = _CHANNELS[color]
     raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
-    stride = width * channels
-    if raw.size != height * (stride + 1):
+    pixels = np.zeros((height, width, channels), np.uint8)
+    at = 0
+    for x, y, step_x, step_y in _PASSES if interlace else [(0, 0, 1, 1)]:
+        rows, columns = len(range(y, height, step_y)), len(range(x, width, step_x))
+        if not rows or not columns:
+            continue
+        stride = (columns * channels * depth + 7) // 8
+        part = raw[at:at + rows * (stride + 1)]
+        if part.size != rows * (stride + 1):
+            raise ValueError("PNG data size mismatch")
+        at += part.size
+        data = _unfilter(part, rows, stride, max(1, channels * depth // 8))
+        pixels[y::step_y, x::step_x] = _samples(data, depth, columns * channels, color == 3).reshape(rows, columns, channels)
+    if at != raw.size:
         raise ValueError("PNG data size mismatch")
-    pixels = _unfilter(raw, height, stride, channels).reshape(height, width, channels)
     if color == 3:
-        if palette is None:
-            raise ValueError("palette PNG without palette")
+        if palette is None or pixels.max() >= len(palette):
+            raise ValueError("palette PNG without its colours")
         pixels = palette[pixels[:, :, 0]]
     return pixels
 
 
+def _samples(data: np.ndarray, depth: int, count: int, as_is: bool) -> np.ndarray:
+    """Rows of ``count`` samples scaled to 8 bits; palette places (``as_is``) are not scaled."""
+    if depth == 16:
+        return data[:, ::2]
+    if depth == 8:
+        return data
+    bits = np.unpackbits(data, axis=1).reshape(len(data), -1, depth)[:, :count]
+    values = bits @ (1 << np.arange(depth)[::-1]).astype(np.uint8)
+    return values if as_is else values * np.uint8(255 // ((1 << depth) - 1))
+
+
 def encode_png(pixels: np.ndarray) -> bytes:
     """Encode an ``(H, W)`` grey or ``(H, W, C)`` uint8 array (C in 1-4) without filtering."""
     if pixels.ndim == 2:

@@ -8,7 +8,6 @@ bytes are attached last so they never travel through a shuffle they do not need.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -24,6 +23,7 @@ from maskloop.functions.paths import ext_of, file_name, parent_of, stem_of
 from maskloop.functions.pictures import decode_picture
 from maskloop.functions.png import grey
 from maskloop.session import spread_for_cpu
+from maskloop.sources.pictures import with_readable_pictures
 
 
 def scan_objects(objects: DataFrame, prefix: str = "") -> DataFrame:
@@ -310,12 +310,11 @@ def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         paths = batch.column("path").to_pylist()
         contents = batch.column("content").to_pylist()
         cols = list(zip(*[profile_image(c) for c in contents])) or [[]] * 7
-        digests = [hashlib.sha256(c).hexdigest() if c else None for c in contents]
         yield pa.RecordBatch.from_arrays(
             [pa.array(paths, pa.string()), pa.array(cols[0], pa.int32()), pa.array(cols[1], pa.int32()),
              pa.array(cols[2], pa.float64()), pa.array(cols[3], pa.float64()),
              pa.array(cols[4], pa.float64()), pa.array(cols[5], pa.int64()),
-             pa.array(cols[6], pa.string()), pa.array(digests, pa.string())], schema=pa.schema([
+             pa.array(cols[6], pa.string()), batch.column("sha256")], schema=pa.schema([
                  ("path", pa.string()), ("width", pa.int32()), ("height", pa.int32()),
                  ("aspect", pa.float64()), ("brightness", pa.float64()), ("blur", pa.float64()),
                  ("ahash", pa.int64()), ("decode_error", pa.string()), ("sha256", pa.string())]))
@@ -329,7 +328,7 @@ def image_stats(images: DataFrame) -> DataFrame:
     edges; the hash shrinks grey to 8 × 8 by area averaging and sets a bit, row by row, where a
     cell is above the mean.
     """
-    return spread_for_cpu(images.select("path", "content")).mapInArrow(_profile_batches, IMAGE_STATS)
+    return spread_for_cpu(with_readable_pictures(images)).mapInArrow(_profile_batches, IMAGE_STATS)
 
 
 def stop_reason(df: DataFrame) -> Column:

@@ -67,12 +67,13 @@ def take_fraction(lines: DataFrame, fraction: float) -> DataFrame:
     """The first ``max(1, floor(f n))`` lines of each manifest by (image, annotation, ann_idx)."""
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
+    exact = _exact(fraction)
     # Repeated lines are equal in every ordered column; the row id only makes the order total.
     keyed = lines.withColumn("_row", F.monotonically_increasing_id())
     ranked = with_group_rank(keyed, ["manifest"],
                              [F.col("image_path").asc_nulls_first(),
                               F.col("annotation_path").asc_nulls_first(), "ann_idx", "_row"])
-    keep = F.greatest(F.lit(1), F.floor(F.lit(fraction) * F.col("_group_n")))
+    keep = F.greatest(F.lit(1), F.expr(f"_group_n * {exact.numerator}L div {exact.denominator}L"))
     return (ranked.where(F.col("position") <= keep)
             .select("manifest", "image_path", "annotation_path",
                     F.col("position").cast("int").alias("position")))

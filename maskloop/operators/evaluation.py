@@ -233,6 +233,8 @@ def accept_training_results(results: DataFrame) -> DataFrame:
                       F.coalesce(reason, F.lit("")).alias("reason"))
 
 
+#: What the status of a report can be.
+STATUSES = ("passed", "failed")
 #: Fields of a training report with the kind of value each must hold.
 REPORT_FIELDS = {
     "status": "text",
@@ -254,7 +256,7 @@ def check_result_contract(results: DataFrame) -> DataFrame:
     """One row per violation: ``run_id``, ``field`` and ``problem``.
 
     A field is ``missing`` (absent or null, also when the block around it is), ``empty`` (text
-    without a character), or of the ``wrong_type``.  A payload that is no JSON object has the one
+    without a character), of the ``wrong_type``, or, for the status, an ``unknown_value``.  A payload that is no JSON object has the one
     problem ``unreadable``, with the field ``payload``.
     """
     doc = with_payload(results)
@@ -264,6 +266,8 @@ def check_result_contract(results: DataFrame) -> DataFrame:
         held = F.coalesce(F.schema_of_variant(value(field)), F.lit("VOID"))
         problem = (F.when(held == "VOID", "missing").when(~held.rlike(_KINDS[kind]), "wrong_type")
                    .when(F.try_variant_get("_doc", f"$.{field}", "string") == "", "empty"))
+        if field == "status":
+            problem = F.coalesce(problem, F.when(~F.try_variant_get("_doc", "$.status", "string").isin(*STATUSES), "unknown_value"))
         return F.when(problem.isNotNull(), F.struct(F.lit(field).alias("field"), problem.alias("problem")))
 
     always = F.array(*[violation(*rule) for rule in REPORT_FIELDS.items()])

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from maskloop.functions.maskops import decode_grid, encode_grid
 from maskloop.functions.pictures import as_rgb, decode_picture
 from maskloop.session import spread_for_cpu
+from maskloop.sources.pictures import with_readable_pictures
 
 SIDE = 1024
 TARGET = 256
@@ -97,7 +98,7 @@ def preprocess_images(images: DataFrame, training: bool = True, keep_tensor: boo
                 # One image at a time: a tensor takes 12 MB.
                 yield pd.DataFrame([describe(path, data)], columns=[f.name for f in INPUTS.fields])
 
-    return spread_for_cpu(images.select("path", "content")).mapInPandas(run, INPUTS)
+    return spread_for_cpu(with_readable_pictures(images).select("path", "content")).mapInPandas(run, INPUTS)
 
 
 TARGETS = T.StructType([

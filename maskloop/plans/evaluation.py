@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,14 +70,15 @@ def check_result_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One gated result per run over the test instances, metrics rounded to 6 places."""
     t = Tables(spark, data_dir)
-    s = scores(spark, data_dir).where(F.col("split") == "test")
+    scored = stage(spark, scores(spark, data_dir), "evaluation_scores")
+    s = scored.where(F.col("split") == "test")
     base = s.where(F.col("jitter_idx") == 0)
     main = base.groupBy("run_id").agg(F.avg("iou").alias("iou"), F.avg("dice").alias("dice"))
     jitter = (s.where(F.col("jitter_idx").between(1, 3)).groupBy("run_id")
               .agg(F.avg("iou").alias("robust_iou")))
     bf = (ev.boundary_f1(t.predictions, t.instances).where(F.col("split") == "test")
           .groupBy("run_id").agg(F.avg("f1").alias("boundary_f1")))
-    subsets = ev.subset_scores(scores(spark, data_dir), ev.subset_lines(t.manifests, t.instances))
+    subsets = ev.subset_scores(scored, ev.subset_lines(t.manifests, t.instances))
     pivot = (subsets.groupBy("run_id")
              .agg(F.max(F.when(F.col("subset") == "eval_small_object", F.col("mean_iou"))).alias("small_object_iou"),
                   F.max(F.when(F.col("subset") == "eval_low_light", F.col("mean_iou"))).alias("low_light_iou")))
@@ -143,7 +145,9 @@ def write_instance_index(spark: SparkSession, data_dir: str, out_path: str,
     settings_path = f"{out_path}/_settings"
     try:
         stored = json.loads(spark.read.text(settings_path).first()[0])
-    except Exception:  # nothing stored yet
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     if stored is not None and stored != settings:
         raise ValueError(f"stored instance index was built with {stored}, not {settings}")

@@ -229,3 +229,9 @@ def test_sidecar_lookup_next_to_and_above_the_image(spark):
                                  "sample_id string, producer string, shape array<int>, values array<float>")
     got = {r.sample_id: r.annotation_path for r in co.attach_sidecars(objects, maps).collect()}
     assert got == {"a": "a.json", "b": "b.json", "c": "d1/d2/c.json", "e": None}
+
+
+def test_false_alarms_come_as_rarely_as_wanted(spark, sf001):
+    from maskloop.plans import drift
+    rates = {r.feature: r for r in drift.drift_false_alarm_run(spark, sf001).collect()}
+    assert rates["any"].mean_run == pytest.approx(300, rel=0.1)

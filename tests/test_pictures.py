@@ -1,60 +1,103 @@
-"""The JPEG reader against the Java runtime's own one."""
+"""Pictures of all kinds: PNG in every layout, and JPEGs through Spark's image source."""
 
 from __future__ import annotations
 
+import io
 import os
+import struct
+import tarfile
+import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from maskloop.functions.pictures import decode_picture
-from maskloop.functions.png import decode_png, encode_png
+from maskloop.functions.png import SIGNATURE, decode_png, encode_png
+from maskloop.operators.corpus import image_stats
+from maskloop.sources.pictures import with_readable_pictures
 
 
-def _java_pixels(spark, data: bytes) -> np.ndarray:
-    jvm = spark.sparkContext._jvm
-    image = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(data))
-    out = jvm.java.io.ByteArrayOutputStream()
-    jvm.javax.imageio.ImageIO.write(image, "png", out)
-    return decode_png(bytes(out.toByteArray())).astype(int)
+def _png(samples: np.ndarray, depth: int, color: int, interlaced: bool = False, palette: bytes = b"") -> bytes:
+    """A PNG of unfiltered (H, W, C) samples."""
+    passes = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+    rows = b""
+    for x, y, dx, dy in passes if interlaced else [(0, 0, 1, 1)]:
+        for row in samples[y::dy, x::dx]:
+            if row.size:
+                bits = (row.reshape(-1, 1) >> np.arange(depth)[::-1] & 1).astype(np.uint8)
+                rows += b"\0" + np.packbits(bits).tobytes()
+    chunk = lambda kind, body: struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+    header = struct.pack(">IIBBBBB", samples.shape[1], samples.shape[0], depth, color, 0, 0, interlaced)
+    return SIGNATURE + chunk(b"IHDR", header) + (chunk(b"PLTE", palette) if palette else b"") + chunk(b"IDAT", zlib.compress(rows)) + chunk(b"IEND", b"")
+
+
+@pytest.mark.parametrize("interlaced", [False, True])
+@pytest.mark.parametrize("depth, color, channels", [(1, 0, 1), (2, 0, 1), (4, 0, 1), (8, 0, 1), (16, 0, 1), (8, 2, 3), (16, 2, 3), (8, 4, 2), (16, 6, 4)])
+@pytest.mark.parametrize("shape", [(1, 1), (5, 3), (19, 22)])
+def test_every_layout_is_read(shape, depth, color, channels, interlaced):
+    samples = np.random.default_rng(depth).integers(0, 1 << depth, (*shape, channels))
+    want = samples >> 8 if depth == 16 else samples * 255 // ((1 << depth) - 1)
+    assert (decode_png(_png(samples, depth, color, interlaced)) == want).all()
+
+
+def test_palette_of_two_colours():
+    samples = np.array([[[0], [1], [1]], [[1], [0], [0]]])
+    pixels = decode_png(_png(samples, 1, 3, palette=bytes([0, 0, 0, 255, 250, 245])))
+    assert pixels[0, 1].tolist() == [255, 250, 245] and pixels[1, 1].tolist() == [0, 0, 0]
 
 
-def _java_jpeg(spark, pixels: np.ndarray) -> bytes:
+def _jpeg(spark, pixels: np.ndarray, progressive: bool) -> bytes:
+    """The pixels as a JPEG, written by the Java runtime."""
     jvm = spark.sparkContext._jvm
     image = jvm.javax.imageio.ImageIO.read(jvm.java.io.ByteArrayInputStream(encode_png(pixels)))
     out = jvm.java.io.ByteArrayOutputStream()
-    assert jvm.javax.imageio.ImageIO.write(image, "jpg", out)
+    writer = jvm.javax.imageio.ImageIO.getImageWritersByFormatName("jpg").next()
+    settings = writer.getDefaultWriteParam()
+    if progressive:
+        settings.setProgressiveMode(1)
+    stream = jvm.javax.imageio.ImageIO.createImageOutputStream(out)
+    writer.setOutput(stream)
+    writer.write(None, jvm.javax.imageio.IIOImage(image, None, None), settings)
+    stream.close()
     return bytes(out.toByteArray())
 
 
-@pytest.mark.parametrize("shape", [(8, 8), (37, 21), (64, 50)])
-def test_colours_equal_the_java_reader(spark, shape):
-    y, x = np.mgrid[:shape[0], :shape[1]]
+def test_progressive_photos_are_profiled_like_others(spark):
+    y, x = np.mgrid[:50, :64]
     pixels = np.stack([y * 3 % 256, x * 4 % 256, (x + y) * 2 % 256], axis=2).astype(np.uint8)
-    data = _java_jpeg(spark, pixels)
-    ours = decode_picture(data).astype(int)
-    assert ours.shape == (*shape, 3)
-    assert np.abs(ours - _java_pixels(spark, data)).mean() < 3
+    files = {"a/plain.jpg": _jpeg(spark, pixels, False), "a/progressive.jpg": _jpeg(spark, pixels, True),
+             "a/picture.jpg": encode_png(pixels), "a/broken.jpg": b"\xff\xd8\xff\xe0broken", "a/none.png": b"", "a/null.png": None}
+    assert b"\xff\xc2" in files["a/progressive.jpg"]
+    table = spark.createDataFrame([(k, v) for k, v in files.items()], "path string, content binary")
+    read = {r.path: r.content for r in with_readable_pictures(table).collect()}
+    assert set(read) == set(files) and read["a/picture.jpg"] == files["a/picture.jpg"] and read["a/broken.jpg"] is None
+    for name in ("a/plain.jpg", "a/progressive.jpg"):
+        assert np.abs(decode_picture(bytes(read[name])).astype(int) - pixels).mean() < 12
+    stats = {r.path: r for r in image_stats(table).collect()}
+    assert [(stats[n].width, stats[n].height) for n in ("a/plain.jpg", "a/progressive.jpg")] == [(64, 50)] * 2
+    assert all(stats[n].decode_error for n in ("a/broken.jpg", "a/none.png", "a/null.png")) and stats["a/broken.jpg"].sha256
 
 
-def test_stored_photos_have_the_size_the_java_reader_sees(spark, data_root):
-    photos = pq.read_table(os.path.join(data_root, "sf0.001", "library_photos.parquet")).to_pylist()
-    read = 0
-    for photo in photos:
+def test_delivered_pictures_are_read(spark, data_root):
+    """Pictures of delivered archives: baseline, progressive and grey ones."""
+    rows = pq.read_table(os.path.join(data_root, "sf0.001", "deliveries.parquet")).to_pylist()
+    found = {}
+    for row in rows:
         try:
-            ours = decode_picture(photo["content"])
-        except ValueError:
+            with tarfile.open(fileobj=io.BytesIO(row["content"])) as tar:
+                found |= {f"{row['path']}/{m.name}": tar.extractfile(m).read() for m in tar if m.isfile() and m.name.endswith((".jpg", ".jpeg"))}
+        except (tarfile.TarError, EOFError, OSError):
             continue
-        read += 1
-        theirs = _java_pixels(spark, photo["content"])
-        assert ours.shape[:2] == theirs.shape[:2]
-        if ours.shape[2] == 3:
-            assert np.abs(ours.astype(int) - theirs).mean() < 3
-    assert read > 0.8 * len(photos)
+    jpegs = {k: v for k, v in found.items() if v.startswith(b"\xff\xd8") and v.endswith(b"\xff\xd9")}
+    read = with_readable_pictures(spark.createDataFrame(list(jpegs.items()), "path string, content binary"))
+    lost = {r.path for r in read.where(F.col("content").isNull()).collect()}
+    # The Java runtime has no reader for pictures in four printing colours.
+    assert all(b"Adobe" in jpegs[path] for path in lost) and len(lost) < 0.3 * len(jpegs)
 
 
-@pytest.mark.parametrize("data", [None, b"", b"no picture", b"\xff\xd8\xff", b"\xff\xd8\xff\xe0\x00\x10JFIF"])
+@pytest.mark.parametrize("data", [None, b"", b"no picture", SIGNATURE, encode_png(np.zeros((4, 4), np.uint8))[:-20]])
 def test_anything_else_is_refused(data):
     with pytest.raises(ValueError):
         decode_picture(data)
