@@ -1,8 +1,8 @@
 """Folding the live generate / edit / resolve events into feedback rows, and merging them into
 the feedback table.
 
-The fold is split into partial aggregates that merge associatively, so the same code serves
-the batch form (one partial over the whole log) and the stream (one partial per micro-batch):
+The fold is one set of aggregates, so the same code serves the batch form and the stream, where
+Spark keeps the totals as state:
 
 * the generate event: the smallest ``(ts, event_id, …)`` struct among generate events;
 * the latest resolve: the largest ``(ts, event_id, saved, mask)`` struct among resolves;
@@ -16,15 +16,9 @@ from pyspark.sql import functions as F
 
 from maskloop.schemas import GENERATION_COLUMNS
 
-PARTIAL_SCHEMA = (
-    "generationId string, _gen struct<ts:timestamp,event_id:bigint,userId:string,assetId:string,"
-    "bbox:string,pointCoords:string,elapsedMs:int,mask:string>, "
-    "_res struct<ts:timestamp,event_id:bigint,saved:boolean,mask:string>, "
-    "_edits bigint, _pixels bigint, _time bigint, _last timestamp")
 
-
-def generation_partials(events: DataFrame) -> DataFrame:
-    """Partial fold per generationId of (already de-duplicated) events."""
+def generation_totals(events: DataFrame) -> DataFrame:
+    """The fold per generationId of (already de-duplicated) events."""
     kind = F.col("kind")
     gen = F.when(kind == "generate", F.struct("ts", "event_id", "userId", "assetId", "bbox",
                                               "pointCoords", "elapsedMs", "mask"))
@@ -38,18 +32,10 @@ def generation_partials(events: DataFrame) -> DataFrame:
         F.max("ts").alias("_last"))
 
 
-def merge_partials(partials: DataFrame) -> DataFrame:
-    """Merge partials of the same generation (the fold is associative and commutative)."""
-    return partials.groupBy("generationId").agg(
-        F.min("_gen").alias("_gen"), F.max("_res").alias("_res"),
-        F.sum("_edits").alias("_edits"), F.sum("_pixels").alias("_pixels"),
-        F.sum("_time").alias("_time"), F.max("_last").alias("_last"))
-
-
-def finish_state(merged: DataFrame) -> DataFrame:
+def finish_state(totals: DataFrame) -> DataFrame:
     """Current feedback row per generation that has a generate event."""
     g, r = F.col("_gen"), F.col("_res")
-    return merged.where(g.isNotNull()).select(
+    return totals.where(g.isNotNull()).select(
         "generationId", g.userId.alias("userId"), g.assetId.alias("assetId"), g.bbox.alias("bbox"),
         g.pointCoords.alias("pointCoords"), g.ts.alias("createdAt"),
         (F.lit(1) + F.coalesce("_edits", F.lit(0))).cast("int").alias("numTries"),
@@ -61,7 +47,7 @@ def finish_state(merged: DataFrame) -> DataFrame:
 
 def generation_state(events: DataFrame) -> DataFrame:
     """Batch fold of the whole log: one current row per generated id."""
-    return finish_state(merge_partials(generation_partials(events.dropDuplicates(["event_id"]))))
+    return finish_state(generation_totals(events.dropDuplicates(["event_id"])))
 
 
 def feedback_upsert(target: DataFrame, state: DataFrame) -> DataFrame:

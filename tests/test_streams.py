@@ -123,3 +123,20 @@ def test_stored_detector_scores_like_a_fitted_one(spark, sf001, tmp_path):
     fitted = drift.drift_scores(spark, sf001).select("event_id", "scores", "drift")
     stored = drift.drift_scores(spark, sf001, model_path=path).select("event_id", "scores", "drift")
     assert _rows(fitted) == _rows(stored)
+
+
+def test_micro_batch_checks_equal_one_batch_check(spark, sf001, tmp_path):
+    from maskloop.operators import feedback as fb
+    t = Tables(spark, sf001)
+    verdicts = jobs.qc_micro_batch_stream(spark, read_stream(spark, sf001, "interactions"), t.app_users, str(tmp_path / "qc"))
+    saved = gs.generation_state(t.interactions).where("saved").join(fb.opted_in_users(t.app_users), F.col("userId") == F.col("_uid"), "left_semi")
+    whole = fb.check_batch(saved.select(*fb.CANDIDATE_COLUMNS)).select("generationId", "status")
+    assert _rows(verdicts.select("generationId", "status")) == _rows(whole)
+
+
+def test_an_empty_stream_has_no_rows(spark, tmp_path):
+    src = str(tmp_path / "src")
+    spark.createDataFrame([], TABLES["interactions"]).write.parquet(f"{src}/interactions.parquet")
+    events = read_stream(spark, src, "interactions")
+    assert jobs.event_rates_stream(spark, events, str(tmp_path / "rates")).count() == 0
+    assert jobs.generation_state_stream(spark, events, str(tmp_path / "state")).count() == 0
