@@ -4,7 +4,7 @@ A text becomes the sequence of its five-word shingles, each labelled with its oc
 so that repeats stay distinct.  A sketch takes, under one random order of all shingles, the few
 smallest shingles of the text and hashes them *in text order*; two texts share a sketch with a
 probability that rises with their edit similarity, not only with their common vocabulary.  Texts
-that share a sketch are a bucket.  First all meet two leaders of their bucket, which joins most copies into
+that share a sketch are a bucket.  First all meet a few leaders of their bucket, which joins most copies into
 classes.  Then every text meets all texts of other classes in its buckets.  A bucket that holds too many
 of them, such as pages around one template, is split by further sketches until its parts are small.
 A banded alignment of the labelled shingles decides on every pair, and verified links are joined into classes.
@@ -32,16 +32,17 @@ class Similarity:
     """Shingle length in words, least similarity of a link, and the sketches of a text.
 
     ``minima`` shingles make one sketch.  Where more than ``strays`` texts of a bucket are outside
-    its largest class, ``splits`` further sketches split it, at most ``depth`` times; what is left is compared in full.
+    its largest class, it is split in ``splits`` ways, each by three further sketches together, at most ``depth`` times;
+    what is left is compared in full.
     """
 
     words: int = 5
     least: float = 0.8
     sketches: int = 20
     minima: int = 3
-    strays: int = 64
-    splits: int = 3
-    depth: int = 8
+    strays: int = 128
+    splits: int = 8
+    depth: int = 4
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -179,12 +180,25 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).where("a < b").distinct()
 
 
-def leader_pairs(shared: DataFrame) -> DataFrame:
-    """Pairs of each text with the two leaders of each of its buckets, which a hash of text and
-    bucket elects, so that buckets with the same texts have different leaders."""
-    vote = F.xxhash64("text_key", "bucket")
-    leaders = shared.groupBy("bucket").agg(F.array(F.min_by("text_key", vote), F.max_by("text_key", vote)).alias("leaders"))
-    return _pairs(shared.join(leaders, "bucket").select("text_key", F.explode("leaders").alias("leader")), "text_key", "leader")
+def leader_pairs(placed: DataFrame, *draws: int) -> DataFrame:
+    """Pairs of each text of ``placed`` (bucket, text_key, root) with the leaders of its buckets that are in other classes.
+
+    Each draw ranks all texts by a hash and elects the first and the last of a bucket.  A text ranks alike
+    everywhere, so texts that share many buckets meet the same few leaders.
+    """
+    text = F.struct("root", F.col("text_key").alias("key"))
+    elected = [choose(text, F.xxhash64("text_key", F.lit(draw))) for draw in draws for choose in (F.min_by, F.max_by)]
+    leaders = placed.groupBy("bucket").agg(F.array_distinct(F.array(*elected)).alias("leaders"))
+    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
+    return _pairs(placed.join(leaders, "bucket").select("text_key", F.explode(others).alias("leader"))
+                  .select("text_key", F.col("leader.key").alias("leader")), "text_key", "leader")
+
+
+def with_roots(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """``shared`` (bucket, text_key) with ``root``, the class that ``links`` (a, b) give each text."""
+    roots = connected_components(links)
+    return stage(shared.sparkSession, shared.join(roots, F.col("node") == F.col("text_key"), "left").select(
+        "bucket", "text_key", F.coalesce("root", "text_key").alias("root")), "near_duplicate_placed")
 
 
 def mixed_buckets(placed: DataFrame) -> DataFrame:
@@ -224,8 +238,8 @@ def _split(large: DataFrame, texts: DataFrame, settings: Similarity, seed: int)
     draws its own among many, so a pair that one split parts stays together in others."""
     sketch = _sketch(settings, settings.sketches, seed)
     again = texts.join(large.select("text_key").distinct(), "text_key", "left_semi").select("text_key", sketch("text")["sketches"].alias("sketches"))
-    drawn = F.array(*[F.xxhash64("bucket", F.get("sketches", F.pmod(F.xxhash64("bucket", F.lit(draw)), F.lit(settings.sketches)).cast("int")))
-                      for draw in range(settings.splits)])
+    pick = lambda *draw: F.get("sketches", F.pmod(F.xxhash64("bucket", *map(F.lit, draw)), F.lit(settings.sketches)).cast("int"))
+    drawn = F.array(*[F.xxhash64("bucket", pick(draw, 1), pick(draw, 2), pick(draw, 3)) for draw in range(settings.splits)])
     return shared_sketches(large.join(stage(large.sparkSession, again, "near_duplicate_sketches"), "text_key")
                            .select("text_key", drawn.alias("sketches")))
 
@@ -235,12 +249,12 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similar
     spark = docs.sparkSession
     shared = stage(spark, shared_sketches(sketched), "near_duplicate_buckets")
     texts = _shared_texts(docs, shared, text)
-    compared = _compared(leader_pairs(shared), texts, settings)
     similar = F.col("similarity") >= settings.least
+    compared = _compared(leader_pairs(shared.withColumn("root", F.col("text_key")), 1), texts, settings)
+    more = leader_pairs(with_roots(shared, compared.where(similar).select("a", "b")), 2, 3, 4, 5)
+    compared = compared.union(_compared(more.join(compared, ["a", "b"], "left_anti"), texts, settings))
     for level in range(settings.depth + 1):
-        roots = connected_components(compared.where(similar).select("a", "b"))
-        placed = stage(spark, shared.join(roots, F.col("node") == F.col("text_key"), "left").select(
-            "bucket", "text_key", F.coalesce("root", "text_key").alias("root")), "near_duplicate_placed")
+        placed = with_roots(shared, compared.where(similar).select("a", "b"))
         mixed = stage(spark, mixed_buckets(placed), "near_duplicate_mixed")
         small = F.col("strays") <= settings.strays if level < settings.depth else F.lit(True)
         pairs = stray_pairs(placed, mixed.where(small)).join(compared, ["a", "b"], "left_anti")
