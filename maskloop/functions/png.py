@@ -12,7 +12,8 @@ import zlib
 import numpy as np
 
 SIGNATURE = b"\x89PNG\r\n\x1a\n"
-_CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
+#: Channels by colour type.
+CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 #: First column, first row and steps of the seven passes of an interlaced file.
 _PASSES = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
 
@@ -74,9 +75,9 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None:
         raise ValueError("PNG without header")
     width, height, depth, color, _, _, interlace = header
-    if color not in _CHANNELS or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
+    if color not in CHANNELS or depth not in (1, 2, 4, 8, 16) or width == 0 or height == 0:
         raise ValueError("unsupported PNG layout")
-    channels = _CHANNELS[color]
+    channels = CHANNELS[color]
     raw = np.frombuffer(zlib.decompress(b"".join(idat)), dtype=np.uint8)
     pixels = np.zeros((height, width, channels), np.uint8)
     at = 0

@@ -114,14 +114,16 @@ def _numbers(items: Column, allow_text: bool) -> Column:
     return F.when(~F.exists(nums, lambda v: v.isNull()), nums)
 
 
-def scan_annotations(parsed: DataFrame) -> DataFrame:
-    """One row per annotation object: ``(stem, ann_idx, bbox, has_segmentation, annotation)``."""
+def scan_annotations(parsed: DataFrame, *keep: str) -> DataFrame:
+    """One row per annotation object: ``(stem, ann_idx, bbox, has_segmentation, annotation)``.  The
+    columns ``keep`` of its document take the place of ``stem``."""
+    keep = keep or ("stem",)
     objs = F.filter(_annotation_list(F.col("doc")),
                     lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    rows = parsed.select("stem", F.posexplode(objs).alias("ann_idx", "annotation"))
+    rows = parsed.select(*keep, F.posexplode(objs).alias("ann_idx", "annotation"))
     ann = F.col("annotation")
     return rows.select(
-        "stem", F.col("ann_idx").cast("int").alias("ann_idx"),
+        *keep, F.col("ann_idx").cast("int").alias("ann_idx"),
         _numbers(F.try_variant_get(ann, "$.bbox", "array<variant>"), False).alias("bbox"),
         F.coalesce(~F.is_variant_null(F.try_variant_get(ann, "$.segmentation", "variant")),
                    F.lit(False)).alias("has_segmentation"),

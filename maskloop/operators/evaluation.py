@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -20,6 +20,7 @@ from maskloop.functions.jsonfields import parse_json_text
 from maskloop.functions.maskops import decode_grid, edge_match, rle_overlap
 from maskloop.functions.paths import stem_of
 from maskloop.functions.rle import same_size
+from maskloop.session import stage
 
 EPS = 1e-6
 KEY = ["run_id", "sample_id", "ann_idx", "jitter_idx"]
@@ -278,6 +279,44 @@ def check_result_contract(results: DataFrame) -> DataFrame:
     return doc.select("run_id", F.inline(found))
 
 
+def promotion_outcomes(results: DataFrame) -> DataFrame:
+    """``run_id``, ``finished_at`` and ``outcome`` of every training result: invalid (it breaks the report's contract),
+    not_passed, not_registered, refused (:func:`accept_training_results`) or promoted."""
+    doc = with_payload(results)
+    get = lambda path: F.try_variant_get("_doc", f"$.{path}", "variant")
+    absent = lambda path: get(path).isNull()
+    blank = lambda path: absent(path) | F.is_variant_null(get(path)) | F.coalesce(
+        (F.schema_of_variant(get(path)) == "STRING") & (F.try_variant_get("_doc", f"$.{path}", "string") == ""), F.lit(False))
+    status = F.when(F.schema_of_variant(get("status")) == "STRING", F.try_variant_get("_doc", "$.status", "string"))
+    registered = _truthy(get("mlflow.registered"))
+    invalid = ~_is_object(F.col("_doc")) | ~F.coalesce(status.isin(*STATUSES), F.lit(False))
+    for path in ("metrics.dice", "metrics.iou", "metrics.runtimeSeconds", "qualityGate.passed", "mlflow.registered"):
+        invalid |= absent(path)
+    invalid |= blank("mlflow.trackingUri") | blank("mlflow.runId") | (registered & (blank("mlflow.modelName") | blank("mlflow.modelVersion")))
+    rows = doc.select("run_id", "finished_at", F.when(invalid, "invalid").when(status == "failed", "not_passed")
+                      .when(~registered, "not_registered").alias("_stopped"))
+    return rows.join(accept_training_results(results).select("run_id", "accepted"), "run_id").select(
+        "run_id", "finished_at", F.coalesce("_stopped", F.when(~F.col("accepted"), "refused"), F.lit("promoted")).alias("outcome"))
+
+
+def model_promotions(results: DataFrame, requests: DataFrame, feedback: DataFrame) -> DataFrame:
+    """:func:`promotion_outcomes` with, for promoted models, the run that each one ``replaces`` and the live baseline it
+    must hold: median IoU and edited pixels just before it went live.
+
+    Promoted models are ordered in one task; there is one for each training run that passed.
+    """
+    from maskloop.operators.monitoring import deploy_baselines
+
+    outcomes = stage(results.sparkSession, promotion_outcomes(results), "promotion_outcomes")
+    promoted = outcomes.where("outcome = 'promoted'")
+    before = F.lag("run_id").over(Window.orderBy("finished_at", "run_id"))
+    times = promoted.select(F.col("finished_at").alias("deployed_at")).distinct()
+    live = promoted.select("run_id", F.col("finished_at").alias("deployed_at"), before.alias("replaces")).join(
+        deploy_baselines(times, requests, feedback), "deployed_at", "left")
+    return outcomes.join(live, "run_id", "left").select(
+        "run_id", "finished_at", "outcome", "replaces", F.col("iou_median").alias("baseline_iou"), F.col("edit_p75").alias("baseline_edit_p75"))
+
+
 LOSS_PARTS = T.StructType([T.StructField("ce", T.DoubleType()), T.StructField("dice_loss", T.DoubleType())])
 
 
@@ -299,6 +338,16 @@ def loss_parts(logits: pd.Series, lh: pd.Series, lw: pd.Series, counts: pd.Serie
     return pd.DataFrame({"ce": ce, "dice_loss": dice})
 
 
+def logit_grids(stored: DataFrame) -> DataFrame:
+    """Stored mask logits as grids: a leading axis of size 1 is dropped.  Grids with a value that is no number, or that don't
+    fill their shape, can't be scored and are left out."""
+    shape = F.when((F.size("shape") == 3) & (F.get("shape", 0) == 1), F.slice("shape", 2, 2)).otherwise(F.col("shape"))
+    rows = stored.dropDuplicates(["run_id", "sample_id", "ann_idx"]).withColumn("shape", shape).where(F.size("shape") == 2)
+    height, width = F.get("shape", 0), F.get("shape", 1)
+    sound = (F.size("values") == height * width) & ~F.exists("values", lambda v: v.isNull() | F.isnan(v))
+    return rows.where(sound).select("run_id", "sample_id", "ann_idx", height.alias("height"), width.alias("width"), "values")
+
+
 def segmentation_loss(logits: DataFrame, truth: DataFrame, group: str) -> DataFrame:
     """Mean cross-entropy plus mean soft Dice loss of stored logits against truth, per group.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from maskloop.config import Rollback
 from maskloop.functions.jsonfields import element_double, with_json_list
 from maskloop.operators.ordering import exact_percentiles, with_global_rank
-from maskloop.session import broadcast_if_small
+from maskloop.session import broadcast_if_small, stage
 
 MINUTE_US = 60 * 1_000_000
 
@@ -119,8 +119,8 @@ def bucket_histogram(requests: DataFrame, buckets: dict[str, list[float]] = HIST
 
 
 def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = None,
-                       buckets: dict[str, list[float]] = HISTOGRAM_BOUNDS) -> DataFrame:
-    """Quantiles interpolated linearly inside the bucket that holds rank q × count.
+                       buckets: dict[str, list[float]] = HISTOGRAM_BOUNDS, time: str = "hour") -> DataFrame:
+    """Quantiles interpolated linearly inside the bucket that holds rank q × count, per ``time`` and metric.
 
     The first bucket starts at 0; a rank in the +Inf bucket gives the highest finite bound.
     Pure array expressions, so it runs on a stream as well.
@@ -141,7 +141,51 @@ def histogram_quantile(hist: DataFrame, quantiles: dict[str, float] | None = Non
         est = lower + (upper - lower) * (rank - prev) / (F.get(le, idx) - prev)
         value = F.when(F.col("count") == 0, F.lit(None)).when(in_inf, F.get(b, F.size(b) - 1)).otherwise(est)
         out.append(value.cast("double").alias(name))
-    return df.select("hour", "metric", *out)
+    return df.select(time, "metric", *out)
+
+
+#: Alerts on the request log: minutes that the condition must hold before the alert fires.
+INCIDENT_HOLDS = {"high_error_rate": 2, "iou_drop": 5, "high_latency": 5}
+_ALERT_METRICS = {"iou_drop": "iou_score", "high_latency": "inference_ms"}
+
+
+def alert_counts(requests: DataFrame) -> DataFrame:
+    """What the alerts need of each minute's requests: totals, errors, first and last time, and cumulative bucket counts of
+    mask quality and latency.  A minute (t - 1 min, t] is named by its end."""
+    counts = [F.count_if(F.col(m) <= F.lit(b)).alias(f"{m}_{i}") for m in _ALERT_METRICS.values() for i, b in enumerate(HISTOGRAM_BOUNDS[m])]
+    return requests.groupBy(ceil_minute(F.col("ts")).alias("minute")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == "error").alias("errors"), *counts,
+        *[F.count(m).alias(f"{m}_n") for m in _ALERT_METRICS.values()], F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+
+
+def alert_incidents(counts: DataFrame, minutes: int = 10) -> DataFrame:
+    """One row per alert and incident from :func:`alert_counts`: when it ``began``, ``fired`` and ``ended`` (null if it still
+    goes on at the last minute), and its ``worst`` value.
+
+    Every minute looks at the ``minutes`` minutes before it.  An incident is an unbroken run of minutes with a true
+    condition that lasts at least as long as the alert must hold.  Its work is bounded by the monitored time, not by traffic.
+    """
+    names = [c for c in counts.columns if c not in ("minute", "first_ts", "last_ts")]
+    bounds = counts.agg(floor_minute(F.min("first_ts")).alias("_first"), (floor_minute(F.max("last_ts")) + F.expr("INTERVAL 1 MINUTE")).alias("_last"))
+    windows = (_spread(counts.withColumnRenamed("minute", "_m"), names, minutes).crossJoin(F.broadcast(bounds))
+               .where((F.col("t") > F.col("_first")) & (F.col("t") <= F.col("_last"))))
+    windows = stage(counts.sparkSession, windows, "alert_windows")
+    histograms = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"{m}_n").alias("count"), F.array(
+        *[F.col(f"{m}_{i}") for i in range(len(HISTOGRAM_BOUNDS[m]))], F.col(f"{m}_n")).alias("le_counts")) for m in _ALERT_METRICS.values()])
+    quantiles = histogram_quantile(windows.select("t", F.inline(histograms)), {"median": 0.5, "p99": 0.99}, time="t")
+    is_iou = F.col("metric") == "iou_score"
+    values = windows.select("t", F.lit("high_error_rate").alias("alert"), (F.col("errors") / F.col("requests")).alias("value")).union(
+        quantiles.select("t", F.when(is_iou, "iou_drop").otherwise("high_latency"), F.when(is_iou, F.col("median")).otherwise(F.col("p99"))))
+    alert, value = F.col("alert"), F.col("value")
+    bad = F.when(alert == "high_error_rate", value > 0.05).when(alert == "iou_drop", value < 0.70).otherwise(value > 2000)
+    place = F.unix_micros("t") / MINUTE_US - F.row_number().over(Window.partitionBy("alert").orderBy("t"))
+    runs = values.where(bad).withColumn("_run", place).groupBy("alert", "_run").agg(
+        F.min("t").alias("began"), F.max("t").alias("_end"), F.min("value").alias("_low"), F.max("value").alias("_high"))
+    hold = F.create_map(*[F.lit(x) for item in INCIDENT_HOLDS.items() for x in item])[alert]
+    fired = F.timestamp_micros(F.unix_micros("began") + hold * MINUTE_US)
+    ended = F.when(F.col("_end") < F.col("_last"), F.col("_end") + F.expr("INTERVAL 1 MINUTE"))
+    return (runs.withColumn("fired", fired).where(F.col("_end") >= F.col("fired")).crossJoin(F.broadcast(bounds))
+            .select("alert", "began", "fired", ended.alias("ended"), F.when(alert == "iou_drop", F.col("_low")).otherwise(F.col("_high")).alias("worst")))
 
 
 def behaviour_observations(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from maskloop.config import Retraining
 from maskloop.operators import corpus
 from maskloop.operators import datasets as ds
 from maskloop.operators import feedback as fb
+from maskloop.operators import retraining as rt
 from maskloop.session import stage
 from maskloop.sinks.audit import append_run_partition, write_snapshot
 from maskloop.sinks.files import write_files
@@ -224,3 +225,32 @@ def run_retraining_dataset(spark: SparkSession, data_dir: str, out_root: str, ru
     append_run_partition(spark.createDataFrame([{k: str(v) for k, v in run.items()}]),
                          f"{out_root}/retraining_runs_log", run_id)
     return run
+
+
+def retraining_replay_job(spark: SparkSession, data_dir: str, thresholds: tuple[int, ...] = (100, 500, 5_000)) -> DataFrame:
+    """The retraining runs that each threshold would have started over the feedback history."""
+    t = Tables(spark, data_dir)
+    return rt.replay_retraining(rt.replay_rows(t.generations, t.app_users, t.assets), thresholds).drop("look")
+
+
+def _splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered split; without two rows to split there is no validation part."""
+    rows = _passed(spark, data_dir)
+    n = rows.count()
+    return stage(spark, ds.split_ordered(rows, n, fixed_validation=n < 2), "ordered_split")
+
+
+def split_leakage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation rows of the retraining data whose photo is also trained on."""
+    t = Tables(spark, data_dir)
+    return rt.split_leakage(_splits(spark, data_dir), t.generations, t.assets)
+
+
+def write_clean_validation(spark: SparkSession, data_dir: str, out_path: str) -> DataFrame:
+    """Write the list of validation rows whose photo is not trained on, and return those left out."""
+    t = Tables(spark, data_dir)
+    splits = _splits(spark, data_dir)
+    leaks = stage(spark, rt.split_leakage(splits, t.generations, t.assets), "split_leakage")
+    (splits.where("split = 'val'").join(leaks, "generationId", "left_anti").select("generationId")
+     .write.mode("overwrite").option("header", True).csv(out_path))
+    return leaks

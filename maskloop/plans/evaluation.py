@@ -14,6 +14,7 @@ from maskloop.operators import datasets as ds
 from maskloop.operators import evaluation as ev
 from maskloop.operators import masks as mk
 from maskloop.session import stage
+from maskloop.sinks.audit import append_run_partition
 from maskloop.sources.tables import Tables
 
 
@@ -186,3 +187,30 @@ def serving_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     place = lambda point, axis: F.when(F.col("height").isNotNull(), F.get(F.get("point_coords", point), axis))
     return prompts.select("event_id", place(0, 0).alias("x0"), place(0, 1).alias("y0"), place(1, 0).alias("x1"),
                           place(1, 1).alias("y1"), F.when(F.col("height").isNotNull(), F.col("point_labels")).alias("labels"))
+
+
+def segmentation_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-entropy plus soft Dice loss of every run's stored mask logits on the evaluation set."""
+    t = Tables(spark, data_dir)
+    return ev.segmentation_loss(ev.logit_grids(t.mask_logits), t.instances, "run_id")
+
+
+def _promotions(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return ev.model_promotions(t.training_results, t.serving_requests, t.generations)
+
+
+def model_promotion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of each training result, and what each promoted model replaces and must hold."""
+    return _promotions(spark, data_dir).drop("finished_at")
+
+
+def run_model_promotion(spark: SparkSession, data_dir: str, out_root: str, run_id: str) -> DataFrame:
+    """Write a deployment record per promoted model, and every contract violation of the invalid results."""
+    rows = stage(spark, _promotions(spark, data_dir), "model_promotions")
+    append_run_partition(rows.where("outcome = 'promoted'").select(
+        F.col("finished_at").alias("deployed_at"), F.col("run_id").alias("model_run_id"), F.col("replaces").alias("previous_run_id"),
+        "baseline_iou", "baseline_edit_p75"), f"{out_root}/deployments", run_id)
+    invalid = Tables(spark, data_dir).training_results.join(rows.where("outcome = 'invalid'"), "run_id", "left_semi")
+    append_run_partition(ev.check_result_contract(invalid).withColumnRenamed("run_id", "model_run_id"), f"{out_root}/violations", run_id)
+    return rows.drop("finished_at")

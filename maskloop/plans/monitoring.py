@@ -128,6 +128,12 @@ def serving_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.serving_metrics_stream(spark, requests, run_folder(spark, "serving_metrics"))
 
 
+def alert_incidents_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per incident of the serving alerts, run as a stream."""
+    requests = read_stream(spark, data_dir, "serving_requests")
+    return jobs.alert_incidents_stream(spark, requests, run_folder(spark, "alert_incidents"))
+
+
 def qc_micro_batch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     events = read_stream(spark, data_dir, "interactions")
     return jobs.qc_micro_batch_stream(spark, events, Tables(spark, data_dir).app_users,

@@ -54,6 +54,10 @@ TABLES: dict[str, T.StructType] = {
     "encoder_maps": _struct(("sample_id", _S), ("producer", _S), ("shape", T.ArrayType(_I)),
                             ("values", T.ArrayType(T.FloatType()))),
     "training_results": _struct(("run_id", _S), ("finished_at", _TS), ("payload", _S)),
+    "deliveries": _struct(("path", _S), ("savedAt", _TS), ("length", _L), ("content", T.BinaryType()),
+                          ("generationId", _S)),
+    "mask_logits": _struct(("run_id", _S), ("sample_id", _S), ("ann_idx", _L), ("shape", T.ArrayType(_I)),
+                           ("values", T.ArrayType(T.FloatType()))),
 }
 
 GENERATION_COLUMNS = [f.name for f in TABLES["generations"].fields]

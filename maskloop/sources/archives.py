@@ -1,14 +1,17 @@
 """Archive shards and embedding array files as tables.
 
 Each shard or file is one row of ``(path, content)`` (Spark's ``binaryFile`` source gives
-exactly that), so one task reads one shard and members stream out in Arrow batches.
+exactly that).  One task reads one shard; its members stream out in Arrow batches of bounded size, so
+memory holds the packed shard and one batch, however much it unpacks to.
 """
 
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import tarfile
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,34 +37,68 @@ def unsafe_member(name: str) -> bool:
     return norm == ".." or norm.startswith("../")
 
 
-def read_members(path: str, data: bytes) -> list[tuple]:
-    """Rows of one shard (plain or compressed tar).  A shard with any unsafe member path is
-    rejected whole: one row with the error and no members."""
+#: Bytes of members that one batch holds at most, unless a single member is larger.
+BATCH_BYTES = 32 << 20
+_DAMAGED = (tarfile.TarError, EOFError, OSError, zlib.error, lzma.LZMAError)
+
+
+def _open(data: bytes) -> tarfile.TarFile:
+    return tarfile.open(fileobj=io.BytesIO(data), mode="r:*")
+
+
+def wanted_members(data: bytes) -> tuple[set[int], str | None]:
+    """Where the file members of a shard (plain or compressed tar) begin, and its first unsafe member
+    path, if any.  A member stored again replaces the earlier one, as it would on extraction.
+
+    The shard is read to its end, so one that is broken off anywhere raises an error.
+    """
+    last = {}
+    with _open(data) as tar:
+        for member in tar:
+            if unsafe_member(member.name):
+                return set(), member.name
+            if member.isfile():
+                last[posixpath.normpath(member.name)] = member.offset_data
+        while tar.fileobj.read(1 << 20):
+            pass
+    return set(last.values()), None
+
+
+def read_members(path: str, data: bytes) -> Iterator[tuple]:
+    """Rows of one shard, one member at a time.  A damaged shard, or one with any unsafe member path,
+    is rejected whole: one row with the error and no members."""
     try:
-        with tarfile.open(fileobj=io.BytesIO(data), mode="r:*") as tar:
-            members = tar.getmembers()
-            bad = [m.name for m in members if unsafe_member(m.name)]
-            if bad:
-                return [(path, bad[0], None, None, "unsafe_member_path")]
-            rows = []
-            for m in members:
-                if m.isfile():
-                    body = tar.extractfile(m).read()
-                    rows.append((path, posixpath.normpath(m.name), len(body), body, None))
-            return rows
-    except (tarfile.TarError, EOFError, OSError) as exc:
-        return [(path, None, None, None, f"unreadable_archive: {type(exc).__name__}")]
+        wanted, unsafe = wanted_members(data)
+    except _DAMAGED as exc:
+        yield path, None, None, None, f"unreadable_archive: {type(exc).__name__}"
+        return
+    if unsafe is not None:
+        yield path, unsafe, None, None, "unsafe_member_path"
+        return
+    with _open(data) as tar:
+        for member in tar:
+            if member.isfile() and member.offset_data in wanted:
+                body = tar.extractfile(member).read()
+                yield path, posixpath.normpath(member.name), len(body), body, None
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), _MEMBER_SCHEMA)],
+                                      schema=_MEMBER_SCHEMA)
 
 
 def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, data in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
-            rows = read_members(path, data or b"")
-            if not rows:
-                continue
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*rows), [pa.string(), pa.string(), pa.int64(), pa.binary(), pa.string()])],
-                schema=_MEMBER_SCHEMA)
+        for i in range(batch.num_rows):
+            rows, held = [], 0
+            for row in read_members(batch["path"][i].as_py(), batch["content"][i].as_py() or b""):
+                if rows and held + (row[2] or 0) > BATCH_BYTES:
+                    yield _as_batch(rows)
+                    rows, held = [], 0
+                rows.append(row)
+                held += row[2] or 0
+            if rows:
+                yield _as_batch(rows)
 
 
 def scan_archives(shards: DataFrame) -> DataFrame:
