@@ -49,6 +49,33 @@ def test_rollback_minutes_match_direct_evaluation(spark, sf001):
         assert row["decision"] == expected, t
 
 
+def _most_rows(df) -> int:
+    """The most rows that any step of the query puts out."""
+    run = df._jdf.queryExecution()
+    run.toRdd().count()
+
+    def steps(plan):
+        metric = plan.metrics().get("numOutputRows")
+        yield metric.get().value() if metric.isDefined() else 0
+        name = plan.nodeName()
+        inner = plan.executedPlan() if name == "AdaptiveSparkPlan" else plan.plan() if "QueryStage" in name else None
+        children = plan.children()
+        for child in [inner] if inner is not None else [children.apply(i) for i in range(children.size())]:
+            yield from steps(child)
+
+    return max(steps(run.executedPlan()))
+
+
+def test_newest_edits_are_not_copied_for_every_window(spark):
+    values = np.random.default_rng(5).integers(0, 9000, 700).astype(float).tolist()
+    ranked = spark.createDataFrame([(i + 1, v) for i, v in enumerate(values)], "_r long, _v double")
+    anchors = spark.range(701).selectExpr("id AS _anchor", "id AS _top")
+    found = mo.newest_p75(ranked, anchors, n=30)
+    want = {top: float(np.percentile(values[max(0, top - 30):top], 75)) if top else None for top in range(701)}
+    assert {r._anchor: r._p75 for r in found.collect()} == want
+    assert _most_rows(found) <= 3 * len(values)
+
+
 def test_alert_holds(spark):
     t0 = dt.datetime(2024, 1, 1)
     active = [False, True, True, True, False, True]
