@@ -28,11 +28,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maskloop.llm.words import bound_batches, read_table
-from maskloop.session import stage
+from maskloop.session import LARGE_ROWS, stage
 
 #: Characters of text after which a block of documents is closed.
 BLOCK_CHARS = 4_000_000
 
+#: Different pieces that are tokenized and aligned at once.  Token lists take far more memory than what is kept of them.
+PIECES = 8192
+
 
 @dataclass(frozen=True)
 class Csr:
@@ -172,7 +175,16 @@ class AlignedPieces:
 
 
 def align_pieces(texts: list[str], both: Vocabulary) -> AlignedPieces:
-    """Tokenize and align each text of ``texts`` (without the space that goes before it)."""
+    """Tokenize and align each text of ``texts`` (without the space that goes before it), ``PIECES`` at a time."""
+    parts = [_align_pieces(texts[at:at + PIECES], both) for at in range(0, max(1, len(texts)), PIECES)]
+    before = np.cumsum([0, *(len(part.pairs) for part in parts)])
+    return AlignedPieces(
+        np.concatenate([part.valid for part in parts]), tuple(map(np.concatenate, zip(*(part.tokens for part in parts)))),
+        np.concatenate([[0], *(part.links[1:] + start for part, start in zip(parts, before))]),
+        np.concatenate([part.pairs for part in parts]), [group for part in parts for group in part.groups])
+
+
+def _align_pieces(texts: list[str], both: Vocabulary) -> AlignedPieces:
     raw = [b" " + text.encode("utf-8") for text in texts]
     encoded = [side.encode(texts) for side in both.sides]
     valid = np.ones(len(texts), bool)
@@ -274,7 +286,7 @@ def aligned_documents(docs: DataFrame, path_a: str, path_b: str, id: str = "doc_
     Repeated rows count as often as they stand.
     """
     spark = docs.sparkSession
-    blocks = stage(spark, aligned_blocks(docs, path_a, path_b, id, text), "token_blocks")
+    blocks = stage(spark, aligned_blocks(docs, path_a, path_b, id, text), "token_blocks", LARGE_ROWS)
     totals = pair_totals(blocks, len(PieceTokens(path_b).bytes))
     known = blocks.select(F.col("block").alias("of"), F.posexplode("pairs").alias("place", "pair")).join(totals, "pair").drop("pair")
     schema = (f"id {blocks.schema['id'].dataType.elementType.simpleString()}, n_a long, n_b long, n_links long, "

@@ -8,9 +8,12 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
+from maskloop.llm import token_alignment as alignment
 from maskloop.llm.token_alignment import ByteTokens, PieceTokens, aligned_documents, token_alignment, token_links
+from maskloop.session import LARGE_ROWS, stage
 
 from tests.llm.conftest import sentence
 
@@ -73,3 +76,23 @@ def test_odd_and_empty_tables(paths, odd_docs, tmp_path, spark):
     found = token_alignment(spark, str(tmp_path))
     assert found.count() == odd_docs.count() and found.where("n_a = 0 and groups_sha256 = ''").count() == 3
     assert aligned_documents(odd_docs.limit(0), *paths).count() == 0
+
+
+def test_pieces_are_aligned_in_bounded_parts(paths, monkeypatch):
+    both, texts, sizes = alignment.vocabulary(*paths), [text for text in _texts() if text], []
+    whole = alignment.align_pieces(texts, both)
+    part = alignment._align_pieces
+    monkeypatch.setattr(alignment, "PIECES", 7)
+    monkeypatch.setattr(alignment, "_align_pieces", lambda some, both: sizes.append(len(some)) or part(some, both))
+    parts = alignment.align_pieces(texts, both)
+    assert max(sizes) == 7 and sum(sizes) == len(texts) and parts.groups == whole.groups
+    for name in ("valid", "tokens", "links", "pairs"):
+        assert np.array_equal(np.array(getattr(parts, name)), np.array(getattr(whole, name)))
+
+
+def test_large_rows_are_written_in_small_groups(spark):
+    rows = spark.range(0, 40, 1, 1).selectExpr("id", "transform(sequence(1, 500000), i -> xxhash64(id, i)) AS numbers")
+    (file,) = stage(spark, rows, "large_rows", LARGE_ROWS).inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert groups.num_rows == 40
+    assert max(groups.row_group(i).total_byte_size for i in range(groups.num_row_groups)) <= 40 << 20
