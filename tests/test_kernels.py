@@ -235,3 +235,15 @@ def test_false_alarms_come_as_rarely_as_wanted(spark, sf001):
     from maskloop.plans import drift
     rates = {r.feature: r for r in drift.drift_false_alarm_run(spark, sf001).collect()}
     assert rates["any"].mean_run == pytest.approx(300, rel=0.1)
+
+
+def test_rows_of_one_row_group_reach_several_tasks(spark, out_dir):
+    from maskloop.session import spread_for_cpu
+
+    spark.range(0, 400, 1, 1).selectExpr("id", "repeat(uuid(), 3000) AS text").write.parquet(out_dir + "/rows")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")
+    try:
+        rows = spread_for_cpu(spark.read.parquet(out_dir + "/rows")).selectExpr("spark_partition_id() AS task").distinct()
+        assert rows.count() >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
