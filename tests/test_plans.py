@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from maskloop.operators.feedback import ready_rows
 from maskloop.plans import corpus, datasets, evaluation, feedback, monitoring
+from maskloop.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -25,6 +27,11 @@ def test_no_cross_products(spark, sf001, query):
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
 
 
+def test_ready_feedback_sends_no_ids_through_the_driver(spark, sf001):
+    t = Tables(spark, sf001)
+    assert "Broadcast" not in plan_text(ready_rows(t.generations, t.app_users, t.assets))
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(corpus.scan_objects(spark, sf001))
     assert "content" not in text.split("ReadSchema:")[1].split("\n")[0]
