@@ -7,7 +7,8 @@ probability that rises with their edit similarity, not only with their common vo
 that share a sketch are a bucket.  First all meet a few leaders of their bucket, which joins most copies into
 classes.  Then every text meets all texts of other classes in its buckets.  A bucket that holds too many
 of them, such as pages around one template, is split by further sketches until its parts are small.
-A banded alignment of the labelled shingles decides on every pair, and verified links are joined into classes.
+Two texts whose shingle sets surely differ too much, by a bound from their parity bits, need no further look.
+A banded alignment of the labelled shingles decides on every other pair, and verified links are joined into classes.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ class Similarity:
     least: float = 0.8
     sketches: int = 20
     minima: int = 3
-    strays: int = 128
+    strays: int = 4096
     splits: int = 8
     depth: int = 4
 
@@ -92,6 +93,38 @@ def order_sketches(shingles: np.ndarray, count: int, minima: int, seed: int) ->
     return mix(total + multipliers)
 
 
+#: Words of 64 parity bits that a text gets.
+PARITY_WORDS = 16
+
+
+def parity_bits(different: np.ndarray) -> np.ndarray:
+    """For each of 1,024 groups of all shingles, whether a text has an odd number of them.
+
+    Every bit in which two texts differ stands for at least one shingle that only one of them has, so
+    the number of such bits never exceeds the number of such shingles.
+    """
+    groups = (different >> np.uint64(32)) % np.uint64(64 * PARITY_WORDS)
+    odd = np.bincount(groups.astype(np.int64), minlength=64 * PARITY_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+#: What a comparison needs to know of a text: its number of different shingles and its parity bits.  Plain columns
+#: keep the test of a pair cheap inside a join.
+CONTENT = ["different", *(f"parity_{i}" for i in range(PARITY_WORDS))]
+
+
+def content_of(contents: DataFrame, key: str) -> DataFrame:
+    """``contents`` (text_key and ``CONTENT``) with the key renamed and put before the name of each other column."""
+    return contents.select(F.col("text_key").alias(key), *(F.col(name).alias(f"{key}_{name}") for name in CONTENT))
+
+
+def may_be_similar(one: str, other: str, least: float) -> F.Column:
+    """Condition on the columns of two :func:`content_of`: false only if the similarity of the texts is surely below ``least``."""
+    apart = sum((F.bit_count(F.col(f"{one}_{name}").bitwiseXOR(F.col(f"{other}_{name}"))) for name in CONTENT[1:]), F.lit(0))
+    # A little slack keeps rounding from deciding.
+    return apart <= (F.col(f"{one}_different") + F.col(f"{other}_different")) * F.lit((1 - least) / (1 + least)) + F.lit(1e-6)
+
+
 def rising_chain(values: np.ndarray) -> np.ndarray:
     """Places of a longest strictly rising subsequence."""
     if (values[1:] > values[:-1]).all():
@@ -145,17 +178,17 @@ def text_key(text: str = "text") -> F.Column:
 
 def _sketch(settings: Similarity, count: int, seed: int):
     def sketch(texts: pd.Series) -> pd.DataFrame:
-        sizes, keys = [], []
+        sizes, parities, keys = [], [], []
         for text in texts:
-            shingles = label_occurrences(shingle_hashes(text, settings.words))
-            sizes.append(len(shingles))
-            if not len(shingles):
-                keys.append(np.zeros(0, np.int64))
-                continue
-            keys.append(order_sketches(shingles, count, settings.minima, seed).view(np.int64))
-        return pd.DataFrame({"n_shingles": sizes, "sketches": keys})
+            shingles = shingle_hashes(text, settings.words)
+            different = np.unique(shingles)
+            sizes.append(len(different))
+            parities.append(parity_bits(different))
+            keys.append(order_sketches(label_occurrences(shingles), count, settings.minima, seed).view(np.int64)
+                        if len(shingles) else np.zeros(0, np.int64))
+        return pd.DataFrame({"different": sizes, "parity": parities, "sketches": keys})
 
-    return F.pandas_udf(sketch, "n_shingles int, sketches array<bigint>")
+    return F.pandas_udf(sketch, "different int, parity array<bigint>, sketches array<bigint>")
 
 
 def _verify(settings: Similarity):
@@ -194,6 +227,12 @@ def leader_pairs(placed: DataFrame, *draws: int) -> DataFrame:
                   .select("text_key", F.col("leader.key").alias("leader")), "text_key", "leader")
 
 
+def possible_pairs(pairs: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """``pairs`` (a, b) without those that are surely not similar by the ``contents`` of their texts."""
+    return (pairs.join(content_of(contents, "a"), "a").join(content_of(contents, "b"), "b")
+            .where(may_be_similar("a", "b", least)).select("a", "b"))
+
+
 def with_roots(shared: DataFrame, links: DataFrame) -> DataFrame:
     """``shared`` (bucket, text_key) with ``root``, the class that ``links`` (a, b) give each text."""
     roots = connected_components(links)
@@ -209,12 +248,15 @@ def mixed_buckets(placed: DataFrame) -> DataFrame:
                                         (F.sum("n") - F.max("n")).alias("strays")).where("strays > 0"))
 
 
-def stray_pairs(placed: DataFrame, buckets: DataFrame) -> DataFrame:
-    """All pairs of texts in different classes that share one of ``buckets``: those outside the
-    largest class with everyone else, so a large class costs its size and not its square."""
-    strays = (placed.join(buckets, "bucket").where(F.col("root") != F.col("common"))
-              .select("bucket", F.col("text_key").alias("stray"), F.col("root").alias("stray_root")))
-    return _pairs(placed.join(strays, "bucket").where(F.col("root") != F.col("stray_root")), "text_key", "stray")
+def stray_pairs(placed: DataFrame, buckets: DataFrame, contents: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts in different classes that share one of ``buckets`` and may be similar by their ``contents``:
+    those outside the largest class with everyone else, so a large class costs its size and not its square."""
+    within = placed.join(buckets, "bucket")
+    members = within.withColumnRenamed("text_key", "member").join(content_of(contents, "member"), "member")
+    strays = (within.where(F.col("root") != F.col("common")).select("bucket", F.col("text_key").alias("stray"), F.col("root").alias("stray_root"))
+              .join(content_of(contents, "stray"), "stray"))
+    return _pairs(members.join(strays, "bucket").where(
+        (F.col("root") != F.col("stray_root")) & may_be_similar("member", "stray", least)), "member", "stray")
 
 
 def _shared_texts(docs: DataFrame, shared: DataFrame, text: str) -> DataFrame:
@@ -249,15 +291,20 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similar
     spark = docs.sparkSession
     shared = stage(spark, shared_sketches(sketched), "near_duplicate_buckets")
     texts = _shared_texts(docs, shared, text)
+    contents = stage(spark, sketched.join(texts.select("text_key"), "text_key", "left_semi").dropDuplicates(["text_key"])
+                     .select("text_key", "different", *(F.get("parity", F.lit(i)).alias(f"parity_{i}") for i in range(PARITY_WORDS))),
+                     "near_duplicate_contents")
     similar = F.col("similarity") >= settings.least
-    compared = _compared(leader_pairs(shared.withColumn("root", F.col("text_key")), 1), texts, settings)
+    first = leader_pairs(shared.withColumn("root", F.col("text_key")), 1)
+    compared = _compared(possible_pairs(first, contents, settings.least), texts, settings)
     more = leader_pairs(with_roots(shared, compared.where(similar).select("a", "b")), 2, 3, 4, 5)
+    more = possible_pairs(more, contents, settings.least)
     compared = compared.union(_compared(more.join(compared, ["a", "b"], "left_anti"), texts, settings))
     for level in range(settings.depth + 1):
         placed = with_roots(shared, compared.where(similar).select("a", "b"))
         mixed = stage(spark, mixed_buckets(placed), "near_duplicate_mixed")
         small = F.col("strays") <= settings.strays if level < settings.depth else F.lit(True)
-        pairs = stray_pairs(placed, mixed.where(small)).join(compared, ["a", "b"], "left_anti")
+        pairs = stray_pairs(placed, mixed.where(small), contents, settings.least).join(compared, ["a", "b"], "left_anti")
         compared = compared.union(_compared(pairs, texts, settings))
         if mixed.where(~small).isEmpty():
             return compared.where(similar)
@@ -266,7 +313,7 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similar
 
 
 def sketch_documents(docs: DataFrame, settings: Similarity, text: str = "text", *keep: str) -> DataFrame:
-    """``text_key``, number of shingles and sketches of every row, with the columns ``keep``."""
+    """``text_key``, number of different shingles, parity bits and sketches of every row, with the columns ``keep``."""
     bound_batches(docs.sparkSession)
     sketch = docs.select(*keep, text_key(text).alias("text_key"), _sketch(settings, settings.sketches, 1)(F.col(text)).alias("s"))
     return stage(docs.sparkSession, sketch.select(*keep, "text_key", "s.*"), "near_duplicate_sketches")

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from maskloop.llm import near_duplicates
 from maskloop.llm.components import connected_components
 from maskloop.llm.near_duplicates import (aligned_similarity, keep_one_per_class, near_duplicate_classes,
                                           rising_chain, shingle_hashes)
@@ -56,6 +59,33 @@ def test_copies_among_pages_of_one_template_are_found(spark, make_docs):
     assert got == {i: (i - i % 2, 2) for i in range(len(texts))}
 
 
+def test_loosely_alike_pages_are_not_all_aligned(make_docs, monkeypatch):
+    rng = random.Random(22)
+    # Made-up pages around one template, below the least similarity; only the last is a near copy, of the first.
+    template = sentence(rng, 200)
+    texts = [f"{template} {sentence(rng, 50)}" for _ in range(150)]
+    texts.append(texts[0] + " tail")
+    compare, compared = near_duplicates._compared, []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_compared", counted)
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(make_docs(texts)).collect()}
+    assert got == {**{i: i for i in range(150)}, 150: 0}
+    assert sum(compared) < len(texts)
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(23)
+    for size in (0, 1, 50, 5000):
+        stock = rng.integers(0, 2**64, 2 * size + 2, dtype=np.uint64)
+        a, b = np.unique(stock[:size]), np.unique(stock[size // 4:size + size // 4])
+        bits = near_duplicates.parity_bits(a) ^ near_duplicates.parity_bits(b)
+        assert sum(int(word).bit_count() for word in bits.view(np.uint64)) <= len(np.setxor1d(a, b))
+
+
 def test_different_texts_under_one_id_both_stay(spark):
     rows = [(1, sentence(random.Random(i), 50)) for i in range(2)] + [(None, sentence(random.Random(i), 50)) for i in range(2, 4)]
     assert keep_one_per_class(spark.createDataFrame(rows, "doc_id long, text string")).count() == 4
