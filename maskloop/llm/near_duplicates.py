@@ -118,11 +118,11 @@ def content_of(contents: DataFrame, key: str) -> DataFrame:
     return contents.select(F.col("text_key").alias(key), *(F.col(name).alias(f"{key}_{name}") for name in CONTENT))
 
 
-def may_be_similar(one: str, other: str, least: float) -> F.Column:
-    """Condition on the columns of two :func:`content_of`: false only if the similarity of the texts is surely below ``least``."""
-    apart = sum((F.bit_count(F.col(f"{one}_{name}").bitwiseXOR(F.col(f"{other}_{name}"))) for name in CONTENT[1:]), F.lit(0))
+def may_be_similar(one: list[F.Column], other: list[F.Column], least: float) -> F.Column:
+    """Condition on the ``CONTENT`` of two texts: false only if their similarity is surely below ``least``."""
+    apart = sum((F.bit_count(a.bitwiseXOR(b)) for a, b in zip(one[1:], other[1:])), F.lit(0))
     # A little slack keeps rounding from deciding.
-    return apart <= (F.col(f"{one}_different") + F.col(f"{other}_different")) * F.lit((1 - least) / (1 + least)) + F.lit(1e-6)
+    return apart <= (one[0] + other[0]) * F.lit((1 - least) / (1 + least)) + F.lit(1e-6)
 
 
 def rising_chain(values: np.ndarray) -> np.ndarray:
@@ -213,24 +213,25 @@ def _pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
     return rows.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).where("a < b").distinct()
 
 
-def leader_pairs(placed: DataFrame, *draws: int) -> DataFrame:
-    """Pairs of each text of ``placed`` (bucket, text_key, root) with the leaders of its buckets that are in other classes.
+def leader_pairs(placed: DataFrame, contents: DataFrame, least: float, *draws: int) -> DataFrame:
+    """Pairs of each text of ``placed`` (bucket, text_key, root) with the leaders of its buckets that are in other classes
+    and may be similar to it by their ``contents``.
 
     Each draw ranks all texts by a hash and elects the first and the last of a bucket.  A text ranks alike
-    everywhere, so texts that share many buckets meet the same few leaders.
+    everywhere, so texts that share many buckets meet the same few leaders.  A text looks at its leaders where it
+    stands: only pairs that are worth a comparison become rows.
     """
-    text = F.struct("root", F.col("text_key").alias("key"))
+    text = F.struct("root", "text_key")
     elected = [choose(text, F.xxhash64("text_key", F.lit(draw))) for draw in draws for choose in (F.min_by, F.max_by)]
-    leaders = placed.groupBy("bucket").agg(F.array_distinct(F.array(*elected)).alias("leaders"))
-    others = F.filter("leaders", lambda leader: leader["root"] != F.col("root"))
-    return _pairs(placed.join(leaders, "bucket").select("text_key", F.explode(others).alias("leader"))
-                  .select("text_key", F.col("leader.key").alias("leader")), "text_key", "leader")
-
-
-def possible_pairs(pairs: DataFrame, contents: DataFrame, least: float) -> DataFrame:
-    """``pairs`` (a, b) without those that are surely not similar by the ``contents`` of their texts."""
-    return (pairs.join(content_of(contents, "a"), "a").join(content_of(contents, "b"), "b")
-            .where(may_be_similar("a", "b", least)).select("a", "b"))
+    leaders = (placed.groupBy("bucket").agg(F.array_distinct(F.array(*elected)).alias("leaders"))
+               .select("bucket", F.inline("leaders")).join(contents, "text_key")
+               .groupBy("bucket").agg(F.collect_list(F.struct("root", "text_key", *CONTENT)).alias("leaders")))
+    own = [F.col(name) for name in CONTENT]
+    others = F.filter("leaders", lambda leader: (leader["root"] != F.col("root")) & may_be_similar(
+        own, [leader[name] for name in CONTENT], least))
+    return _pairs(placed.join(contents, "text_key").join(leaders, "bucket")
+                  .select("text_key", F.explode(F.transform(others, lambda leader: leader["text_key"])).alias("leader")),
+                  "text_key", "leader")
 
 
 def with_roots(shared: DataFrame, links: DataFrame) -> DataFrame:
@@ -255,8 +256,9 @@ def stray_pairs(placed: DataFrame, buckets: DataFrame, contents: DataFrame, leas
     members = within.withColumnRenamed("text_key", "member").join(content_of(contents, "member"), "member")
     strays = (within.where(F.col("root") != F.col("common")).select("bucket", F.col("text_key").alias("stray"), F.col("root").alias("stray_root"))
               .join(content_of(contents, "stray"), "stray"))
+    member, stray = ([F.col(f"{side}_{name}") for name in CONTENT] for side in ("member", "stray"))
     return _pairs(members.join(strays, "bucket").where(
-        (F.col("root") != F.col("stray_root")) & may_be_similar("member", "stray", least)), "member", "stray")
+        (F.col("root") != F.col("stray_root")) & may_be_similar(member, stray, least)), "member", "stray")
 
 
 def _shared_texts(docs: DataFrame, shared: DataFrame, text: str) -> DataFrame:
@@ -295,10 +297,9 @@ def near_duplicate_links(docs: DataFrame, sketched: DataFrame, settings: Similar
                      .select("text_key", "different", *(F.get("parity", F.lit(i)).alias(f"parity_{i}") for i in range(PARITY_WORDS))),
                      "near_duplicate_contents")
     similar = F.col("similarity") >= settings.least
-    first = leader_pairs(shared.withColumn("root", F.col("text_key")), 1)
-    compared = _compared(possible_pairs(first, contents, settings.least), texts, settings)
-    more = leader_pairs(with_roots(shared, compared.where(similar).select("a", "b")), 2, 3, 4, 5)
-    more = possible_pairs(more, contents, settings.least)
+    first = leader_pairs(shared.withColumn("root", F.col("text_key")), contents, settings.least, 1)
+    compared = _compared(first, texts, settings)
+    more = leader_pairs(with_roots(shared, compared.where(similar).select("a", "b")), contents, settings.least, 2, 3, 4, 5)
     compared = compared.union(_compared(more.join(compared, ["a", "b"], "left_anti"), texts, settings))
     for level in range(settings.depth + 1):
         placed = with_roots(shared, compared.where(similar).select("a", "b"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from maskloop.llm import near_duplicates
 from maskloop.llm.components import connected_components
@@ -77,6 +78,22 @@ def test_loosely_alike_pages_are_not_all_aligned(make_docs, monkeypatch):
     assert sum(compared) < len(texts)
 
 
+def test_leaders_are_paired_only_with_texts_that_may_be_similar(make_docs):
+    rng = random.Random(24)
+    # Made-up pages around one template, below the least similarity; only the last is a near copy, of the first.
+    template = sentence(rng, 200)
+    texts = [f"{template} {sentence(rng, 50)}" for _ in range(150)]
+    texts.append(texts[0] + " tail")
+    sketched = near_duplicates.sketch_documents(make_docs(texts), near_duplicates.Similarity())
+    contents = sketched.select("text_key", "different", *(
+        F.get("parity", F.lit(i)).alias(name) for i, name in enumerate(near_duplicates.CONTENT[1:])))
+    placed = near_duplicates.shared_sketches(sketched).withColumn("root", F.col("text_key"))
+    found = near_duplicates.leader_pairs(placed, contents, 0.8, *range(8))
+    assert near_duplicates.leader_pairs(placed, contents, 0.0, *range(8)).count() > 5 * len(texts)
+    ends = {r.key for r in make_docs([texts[0], texts[-1]]).select(near_duplicates.text_key().alias("key")).collect()}
+    assert [{r.a, r.b} for r in found.collect()] == [ends]
+
+
 def test_parity_bits_never_exceed_the_difference():
     rng = np.random.default_rng(23)
     for size in (0, 1, 50, 5000):
