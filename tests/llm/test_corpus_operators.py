@@ -226,6 +226,16 @@ def test_removed_lines_equal_a_plain_search(make_docs):
         assert found[i].removed_chunks == sum(at - 1 not in places for at in places)
 
 
+def test_passages_with_equal_hashes_are_compared_as_text(make_docs, monkeypatch):
+    rng = random.Random(20)
+    texts = ["\n".join(sentence(rng, 12) for _ in range(6)) for _ in range(4)]
+    texts.append(f"{texts[1]}\n{sentence(rng, 12)}")
+    # As if all hashes met by chance.
+    monkeypatch.setattr(repeated_lines.F, "xxhash64", lambda *columns: F.lit(7).cast("long"))
+    found = repeated_lines.repeated_passages(make_docs(texts)).collect()
+    assert [(r.doc_id, r.clean_text) for r in found] == [(4, texts[4].split("\n")[-1])]
+
+
 def test_notices_with_errors():
     words = notices.normal_words("x. Licenced under the Apache  License, and (CC-BY 4.0)! All rights reserved")
     exact = notices.exact_places(words, notices.PHRASES)
