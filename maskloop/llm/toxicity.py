op1_toxicity: hash the word pieces of a whole text at once

Symptom: Scoring texts for toxicity took 942 CPU seconds for each GB of documents, nearly all of it in Python.
Evidence: Words that a worker had not met yet were cut into runs of three to five bytes and hashed run by run; this took 1.4 core seconds for every thousand documents in the scoring stage alone (351 s for 256,410).
Fix: A CRC is the exclusive or of what each byte adds to it, so NumPy now hashes all runs of a text together from a small table; the hashes, the model and the scores are the same, and workers no longer keep a cache of words.
Effect: at 0.6 GB of input CPU 1057 -> 493 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 54 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 6058 -> 1967 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.21 GB, longest task 123 -> 41 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 440 -> 338 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -49,62 +49,55 @@ PIECE_BITS = 20
 _PIECES = (1 << PIECE_BITS) - 1
 _EDGES = ".,;:!?()[]{}\"'`*_|"
 
+#: A CRC is the exclusive or of what each byte adds to it, which depends only on how many bytes follow.  So the
+#: hashes of all pieces of a text are looked up here byte by byte, by bytes that follow and value.
+_ADDED = np.array([[crc32(bytes([value]) + bytes(behind)) ^ crc32(bytes(1 + behind)) for value in range(256)]
+                   for behind in range(5)], np.int64) & _PIECES
+#: Bytes that are cut into pieces at a time, since single texts can be very long.
+_STEP = 16_384
 
-#: Longer runs without white space are seldom words that come again, so nothing is kept of them.
-_LONG_WORD = 40
-#: Bytes of a run that are cut into pieces at a time.
-_STEP = 4_096
 
-
-def word_pieces(word: str) -> set[int]:
-    """Hashes of a lower-case word and its runs of three to five letters, with marks at its ends.
-
-    Where no spaces stand between words, the word can be a whole text.
+def word_pieces(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the lower-case words of a text and of their runs of three to five bytes, with marks at
+    the ends of words.  Each comes once, in order; ``wanted`` tells for each hash whether to look for it.
     """
-    whole = f"^{word}$".encode()
-    found = {crc32(whole) & _PIECES}
-    for start in range(0, len(whole), _STEP):
-        part = whole[start:start + _STEP + 4]
-        found.update([crc32(piece) & _PIECES for piece in {part[i:i + n] for n in (3, 4, 5) for i in range(len(part) - n + 1)}])
+    if wanted is None:
+        wanted = np.ones(1 << PIECE_BITS, bool)
+    words = set((text or "").lower().split())
+    if not words:
+        return np.zeros(0, np.int64)
+    marked = f"^{'$ ^'.join([word.strip(_EDGES) for word in words])}$".encode()
+    whole = np.fromiter(map(crc32, marked.split(b" ")), np.int64) & _PIECES
+    found = whole[wanted[whole]]
+    for start in range(0, len(marked), _STEP):
+        part = np.frombuffer(marked, np.uint8)[start:start + _STEP + 4].astype(np.int64)
+        in_word = part != ord(" ")
+        hashes, inside, hits = _ADDED[0][part], in_word, [found]
+        for size in range(2, 6):
+            # One more byte on the left of every run.
+            hashes = hashes[1:] ^ _ADDED[size - 1][part[:1 - size]]
+            inside = inside[1:] & in_word[:1 - size]
+            if size >= 3:
+                pieces = hashes ^ (crc32(bytes(size)) & _PIECES)
+                hits.append(pieces[wanted[pieces] & inside])
+        found = np.unique(np.concatenate(hits))
     return found
 
 
-class _Known(dict):
-    """Word → its pieces, of those in ``wanted`` if given; forgets all when it grows too large and
-    never keeps long words."""
-
-    def __init__(self, wanted: frozenset[int] | None = None, most: int = 200_000):
-        super().__init__()
-        self.wanted, self.most = wanted, most
-
-    def __missing__(self, word: str):
-        pieces = word_pieces(word.strip(_EDGES))
-        if self.wanted is not None:
-            pieces = tuple(self.wanted.intersection(pieces))
-        if len(word) <= _LONG_WORD:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = pieces
-        return pieces
-
-
-def present_pieces(text: str | None, known: _Known) -> set[int]:
-    """The wanted word pieces of a text."""
-    found: set[int] = set()
-    for word in set((text or "").lower().split()):
-        if pieces := known[word]:
-            found.update(pieces)
-    return found
+def _marked(pieces) -> np.ndarray:
+    """For each possible hash, whether it is among ``pieces``."""
+    wanted = np.zeros(1 << PIECE_BITS, bool)
+    wanted[list(pieces)] = True
+    return wanted
 
 
 def _count_pieces(batches):
     """Per task: in how many confirmed and unlabelled documents each piece stands."""
-    known = _Known(most=20_000)
     counts = np.zeros((2, 1 << PIECE_BITS), np.int32)
+    every = np.ones(1 << PIECE_BITS, bool)
     for batch in batches:
         for text, confirmed in zip(batch["text"], batch["confirmed"]):
-            pieces = present_pieces(text, known)
-            counts[int(confirmed), np.fromiter(pieces, np.int64, len(pieces))] += 1
+            counts[int(confirmed), word_pieces(text, every)] += 1
     used = np.flatnonzero(counts.any(axis=0))
     yield pd.DataFrame({"piece": used, "unlabelled": counts[0, used], "confirmed": counts[1, used]})
 
@@ -179,11 +172,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, how: Learning = Learning())
     pieces = chosen["piece"].to_numpy()
     # Pieces of toxic text only are as frequent among all texts as the toxic share lets them be.
     prior = min(prior, max(1 / m, float((chosen["u"] / chosen["p"]).median())))
-    wanted = frozenset(pieces.tolist())
 
     def present(texts: pd.Series) -> pd.Series:
-        words = _Known(wanted)
-        return pd.Series([sorted(present_pieces(text, words)) for text in texts], dtype=object)
+        wanted = _marked(pieces)
+        return pd.Series([word_pieces(text, wanted) for text in texts], dtype=object)
 
     rows = sample.select("confirmed", F.pandas_udf(present, "array<bigint>")("text").alias("pieces")).toPandas()
     weights, bias = learn_from_unlabelled([np.searchsorted(pieces, r) for r in rows["pieces"]],
@@ -195,12 +187,12 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", nam
     """``docs`` with the estimated probability ``name`` that the text is toxic.  Null and empty
     texts score like any text without a known piece."""
     bound_batches(docs.sparkSession)
-    # Workers keep what they learn about words in the shared object from task to task.
-    shared = docs.sparkSession.sparkContext.broadcast((model, _Known(frozenset(model.weights))))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pd.Series) -> pd.Series:
-        model, known = shared.value
-        margins = np.array([sum(map(model.weights.__getitem__, sorted(present_pieces(text, known)))) for text in texts])
+        model = shared.value
+        wanted = _marked(model.weights)
+        margins = np.array([sum(map(model.weights.__getitem__, word_pieces(text, wanted).tolist())) for text in texts])
         return pd.Series(1 / (1 + np.exp(-np.clip(margins + model.bias, -30, 30))))
 
     return docs.withColumn(name, F.pandas_udf(score, "double")(F.col(text)))

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -287,6 +288,19 @@ def test_classifiers_on_held_out_documents(spark):
     assert np.mean(right) > 0.97
 
 
+def test_word_pieces_of_a_text_equal_those_cut_one_by_one():
+    def cut(text):
+        words = [f"^{word.strip(toxicity._EDGES)}$".encode() for word in (text or "").lower().split()]
+        pieces = words + [w[i:i + n] for w in words for n in (3, 4, 5) for i in range(len(w) - n + 1)]
+        return sorted({crc32(piece) % 2**toxicity.PIECE_BITS for piece in pieces})
+
+    rng = random.Random(4)
+    texts = [None, "", " \n ", "a", "...", "It's (fine), ÉTÉ\u00a0été\x1cÜber. ^$ $", "今天天气" * 5_000, sentence(rng, 6_000), "x" * 16_383 + "yz end"]
+    assert [toxicity.word_pieces(text).tolist() for text in texts] == [cut(text) for text in texts]
+    wanted = np.arange(2**toxicity.PIECE_BITS) % 3 == 0
+    assert toxicity.word_pieces(texts[7], wanted).tolist() == [piece for piece in cut(texts[7]) if piece % 3 == 0]
+
+
 def test_insults_are_seen_anywhere_in_text_without_spaces(make_docs):
     # Made-up insult behind harmless text; the long one is cut into pieces in several steps.
     insult, harmless = "zzgrub", "今天天气很好我们去公园散步"
