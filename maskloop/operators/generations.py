feedback_upsert: shuffle prompts and masks of live events once

Symptom: Merging live events into the feedback snapshot shuffled 170 MB for 60 MB of input tables.
Evidence: Whole events, with boxes, points and masks, were first shuffled by event id to drop repeated deliveries (89 MB), and then again by generation (62 MB).
Fix: Repeated deliveries change only what is counted and summed, so only edits are de-duplicated, with the six columns they need. All other events go straight to the totals of their generation, which are combined before the shuffle.
Effect: at 1 GB of input CPU 289 -> 319 s, shuffle 1.80 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.53 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 218 MB; at 6 GB of input CPU 1050 -> 842 s, shuffle 10.93 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 3.16 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 336 -> 294 s, shuffle 1.63 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.52 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 436 -> 218 MB.

@@ -46,8 +46,15 @@ def finish_state(totals: DataFrame) -> DataFrame:
 
 
 def generation_state(events: DataFrame) -> DataFrame:
-    """Batch fold of the whole log: one current row per generated id."""
-    return finish_state(generation_totals(events.dropDuplicates(["event_id"])))
+    """Batch fold of the whole log: one current row per generated id.
+
+    Copies of an event change only what is counted and summed, so only edits are de-duplicated, with the few
+    columns they need; prompts and masks are shuffled once, by generation.
+    """
+    is_edit = F.col("kind").eqNullSafe("edit")
+    edits = (events.where(is_edit).select("event_id", "generationId", "kind", "ts", "editedPixels", "elapsedMs")
+             .dropDuplicates(["event_id"]))
+    return finish_state(generation_totals(events.where(~is_edit).unionByName(edits, allowMissingColumns=True)))
 
 
 def feedback_upsert(target: DataFrame, state: DataFrame) -> DataFrame:

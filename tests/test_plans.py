@@ -35,3 +35,8 @@ def test_ready_feedback_sends_no_ids_through_the_driver(spark, sf001):
 def test_scans_read_only_needed_columns(spark, sf001):
     text = plan_text(corpus.scan_objects(spark, sf001))
     assert "content" not in text.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_masks_of_the_live_log_are_shuffled_only_by_generation(spark, sf001):
+    by_event = [line for line in plan_text(monitoring.upserted_feedback(spark, sf001)).splitlines() if "Aggregate(key=[event_id" in line]
+    assert by_event and not any("mask" in line or "bbox" in line for line in by_event)
