@@ -56,6 +56,21 @@ def test_one_changed_number_does_not_hide_a_copy(spark, make_docs):
     assert found == {(0, 1), (1, 2), (2, 3)}
 
 
+def test_texts_searched_together_keep_to_themselves(spark, make_docs):
+    # Made-up texts: an item cut in two by the end of a text, short items alone and inside texts, names at the beginning.
+    item = "Seven red boats left the old harbour before Anna woke"
+    texts = ["Seven red boats left the old", "harbour before Anna woke", None, "", "two words", "two words more", item, " \n", "5", "km Élan. North 5 km of Élan", "two", "words"]
+    split = [decontamination.split_words(text) for text in texts]
+    words = [word for some in split for word in some]
+    begins = np.cumsum([0] + [len(some) for some in split if some])[:-1]
+    apart = [decontamination.template(some) for some in split]
+    for together, parts in zip(decontamination.template(words, begins), zip(*apart)):
+        assert together.tolist() == np.concatenate(parts).tolist()
+    bench = spark.createDataFrame([(1, item), (2, "two words"), (3, "5 km")], "item_id long, text string")
+    leaks = decontamination.leaked_items(make_docs(texts).coalesce(1), bench)
+    assert {(r.doc_id, r.item_id) for r in leaks.collect()} == {(4, 2), (6, 1)}
+
+
 def test_leaks_equal_a_direct_search(spark, tmp_path):
     rng = random.Random(32)
     items = [sentence(rng, rng.randint(8, 30)) for _ in range(20)]
